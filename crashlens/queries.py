@@ -9,8 +9,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crashlens.plans import asked, coded
-from crashlens.sources.readers import open_tables
+from crashlens.plans import approx, asked, coded, etl, outcomes, profiling, report
+from crashlens.runtime import new_output_dir
+from crashlens.schemas import TABLE_NAMES
+from crashlens.sources.readers import open_tables, scan_format, table_paths
+from crashlens.sources.writers import sink_format
 
 
 def _tables(spark: SparkSession, root: str, *names: str):
@@ -109,3 +112,200 @@ def insured_severe_no_property_count(spark: SparkSession, root: str) -> DataFram
 
 def speeding_makes_by_driver(spark: SparkSession, root: str) -> DataFrame:
     return asked.speeding_makes_by_driver(_tables(spark, root, "units", "charges", "persons"))
+
+
+# Profiles and referential checks.
+
+
+def column_value_domains(spark: SparkSession, root: str) -> DataFrame:
+    return profiling.column_value_domains(_tables(spark, root, "units", "persons"))
+
+
+def null_profile(spark: SparkSession, root: str) -> DataFrame:
+    return profiling.null_profile(_tables(spark, root, *TABLE_NAMES))
+
+
+def damage_scale_levels(spark: SparkSession, root: str) -> DataFrame:
+    return profiling.damage_scale_levels(_tables(spark, root, "units"))
+
+
+def state_code_integer_values(spark: SparkSession, root: str) -> DataFrame:
+    return profiling.state_code_integer_values(_tables(spark, root, "units"))
+
+
+def person_key_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    return profiling.person_key_duplicates(_tables(spark, root, "persons"))
+
+
+def unit_key_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    return profiling.unit_key_duplicates(_tables(spark, root, "units"))
+
+
+def orphan_persons(spark: SparkSession, root: str) -> DataFrame:
+    return profiling.orphan_persons(_tables(spark, root, "persons", "units"))
+
+
+def orphan_charges(spark: SparkSession, root: str) -> DataFrame:
+    return profiling.orphan_charges(_tables(spark, root, "charges", "persons"))
+
+
+def invalid_person_values(spark: SparkSession, root: str) -> DataFrame:
+    return profiling.invalid_person_values(_tables(spark, root, "persons"))
+
+
+def unit_total_injury_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    return profiling.unit_total_injury_mismatch(_tables(spark, root, "units"))
+
+
+def unit_deaths_below_persons_killed(spark: SparkSession, root: str) -> DataFrame:
+    return profiling.unit_deaths_below_persons_killed(_tables(spark, root, "units", "persons"))
+
+
+def charge_category_counts(spark: SparkSession, root: str) -> DataFrame:
+    return profiling.charge_category_counts(_tables(spark, root, "charges"))
+
+
+def damage_property_categories(spark: SparkSession, root: str) -> DataFrame:
+    return profiling.damage_property_categories(_tables(spark, root, "damages"))
+
+
+def contributing_factor_crashes(spark: SparkSession, root: str) -> DataFrame:
+    return profiling.contributing_factor_crashes(_tables(spark, root, "units"))
+
+
+def repeat_vehicles_by_vin(spark: SparkSession, root: str) -> DataFrame:
+    return profiling.repeat_vehicles_by_vin(_tables(spark, root, "units"))
+
+
+def model_year_by_make(spark: SparkSession, root: str) -> DataFrame:
+    return profiling.model_year_by_make(_tables(spark, root, "units"))
+
+
+def person_casualty_totals(spark: SparkSession, root: str) -> DataFrame:
+    return profiling.person_casualty_totals(_tables(spark, root, "persons"))
+
+
+# Outcome rates and breakdowns.
+
+
+def endorsement_mix_by_licence_class(spark: SparkSession, root: str) -> DataFrame:
+    return outcomes.endorsement_mix_by_licence_class(_tables(spark, root, "endorsements", "persons"))
+
+
+def restriction_injury_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    return outcomes.restriction_injury_outcomes(_tables(spark, root, "restrictions", "persons"))
+
+
+def ethnicity_body_style_counts(spark: SparkSession, root: str) -> DataFrame:
+    return outcomes.ethnicity_body_style_counts(_tables(spark, root, "units", "persons"))
+
+
+def fatal_crashes_by_first_harm(spark: SparkSession, root: str) -> DataFrame:
+    return outcomes.fatal_crashes_by_first_harm(_tables(spark, root, "units", "persons"))
+
+
+def hit_and_run_by_state(spark: SparkSession, root: str) -> DataFrame:
+    return outcomes.hit_and_run_by_state(_tables(spark, root, "units"))
+
+
+def insured_share_by_make(spark: SparkSession, root: str) -> DataFrame:
+    return outcomes.insured_share_by_make(_tables(spark, root, "units"))
+
+
+def killed_by_make_and_body_style(spark: SparkSession, root: str) -> DataFrame:
+    return outcomes.killed_by_make_and_body_style(_tables(spark, root, "units", "persons"))
+
+
+def top_makes_per_state(spark: SparkSession, root: str) -> DataFrame:
+    return outcomes.top_makes_per_state(_tables(spark, root, "units"))
+
+
+def restraint_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    return outcomes.restraint_outcomes(_tables(spark, root, "persons"))
+
+
+def helmet_outcomes_motorcycles(spark: SparkSession, root: str) -> DataFrame:
+    return outcomes.helmet_outcomes_motorcycles(_tables(spark, root, "persons", "units"))
+
+
+def age_band_severity(spark: SparkSession, root: str) -> DataFrame:
+    return outcomes.age_band_severity(_tables(spark, root, "persons"))
+
+
+def alcohol_positive_drivers_by_state(spark: SparkSession, root: str) -> DataFrame:
+    return outcomes.alcohol_positive_drivers_by_state(_tables(spark, root, "persons"))
+
+
+def unlicensed_driver_share_by_plate_state(spark: SparkSession, root: str) -> DataFrame:
+    return outcomes.unlicensed_driver_share_by_plate_state(_tables(spark, root, "units", "persons"))
+
+
+# Approximate aggregates.
+
+
+def approx_distinct_crashes_by_state(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_distinct_crashes_by_state(_tables(spark, root, "persons"))
+
+
+def approx_make_distinct_vins(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_make_distinct_vins(_tables(spark, root, "units"))
+
+
+def approx_age_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_age_quantiles(_tables(spark, root, "persons"))
+
+
+def approx_top_driver_zips(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_top_driver_zips(_tables(spark, root, "persons"))
+
+
+# Cleaning and shaping jobs. Jobs that write put their output in a fresh folder under the
+# session's shared output folder (see crashlens.runtime) and return what was written.
+
+
+def load_crash_tables(spark: SparkSession, root: str) -> DataFrame:
+    return etl.table_row_counts(open_tables(spark, root, "parquet"))
+
+
+def crash_summary(spark: SparkSession, root: str) -> DataFrame:
+    return etl.crash_summary(_tables(spark, root, "units", "persons"))
+
+
+def zip_code_normalized(spark: SparkSession, root: str) -> DataFrame:
+    return etl.zip_code_normalized(_tables(spark, root, "persons"))
+
+
+def person_unit_wide(spark: SparkSession, root: str) -> DataFrame:
+    out = new_output_dir(spark, "person_unit_wide")
+    sink_format(etl.person_unit_wide(_tables(spark, root, "persons", "units")), out, "parquet")
+    return spark.read.parquet(out)
+
+
+def units_deduplicated(spark: SparkSession, root: str) -> DataFrame:
+    out = new_output_dir(spark, "units_deduplicated")
+    sink_format(etl.units_deduplicated(_tables(spark, root, "units")), out, "parquet")
+    return scan_format(spark, out, "parquet", "units")
+
+
+def quarantine_bad_units(spark: SparkSession, root: str) -> DataFrame:
+    out = new_output_dir(spark, "quarantine_bad_units")
+    etl.quarantine_units(_tables(spark, root, "units")["units"], f"{out}/clean", f"{out}/quarantine")
+    return etl.reason_counts(spark.read.parquet(f"{out}/clean"), spark.read.parquet(f"{out}/quarantine"))
+
+
+def _report_settings(spark: SparkSession, root: str, variant: str) -> dict:
+    return {
+        "inputs": table_paths(root, "parquet"),
+        "input_format": "parquet",
+        "output": new_output_dir(spark, f"crash_report_{variant}") + "/report",
+        "output_format": "csv",
+        "variant": variant,
+    }
+
+
+def crash_report_coded(spark: SparkSession, root: str) -> DataFrame:
+    return report.run_report(spark, _report_settings(spark, root, "coded"))
+
+
+def crash_report_asked(spark: SparkSession, root: str) -> DataFrame:
+    return report.run_report(spark, _report_settings(spark, root, "asked"))

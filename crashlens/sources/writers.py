@@ -17,24 +17,40 @@ from crashlens.sources.readers import CSV_OPTIONS, check_format
 def _write(df: DataFrame, path: str, fmt: str, mode: str, header: bool) -> None:
     writer = df.write.format(fmt).mode(mode)
     if fmt == "csv":
-        writer = writer.options(header="true" if header else "false", **CSV_OPTIONS)
+        # Spark's CSV writer trims blanks around values by default; keep text exactly.
+        writer = writer.options(
+            header="true" if header else "false",
+            ignoreLeadingWhiteSpace="false",
+            ignoreTrailingWhiteSpace="false",
+            **CSV_OPTIONS,
+        )
     try:
         writer.save(path)
     except Exception as err:
         raise ValueError(f"cannot write {fmt} output to {path!r}: {err}") from err
 
 
-def sink_single_csv(df: DataFrame, path: str, order: Sequence[Column] = ()) -> None:
-    """Replace the folder ``path`` with exactly one CSV file that starts with a header line.
+def one_partition(df: DataFrame, order: Sequence[Column | str] = (), keep: Sequence[str] | None = None) -> DataFrame:
+    """``df`` in a single partition, sorted by ``order``, then projected to ``keep``.
 
-    For small results only: all rows meet in one task. ``repartition(1)`` (not
-    ``coalesce``) keeps the work that produces ``df`` parallel; ``order`` sorts the single
-    file's rows.
+    ``repartition(1)`` (not ``coalesce``) keeps the work that produces ``df`` parallel; the
+    projection after the sort is narrow, so the order survives into the written file.
     """
     one = df.repartition(1)
     if order:
         one = one.sortWithinPartitions(*order)
-    _write(one, path, "csv", "overwrite", header=True)
+    return one.select(*keep) if keep else one
+
+
+def sink_single_csv(
+    df: DataFrame, path: str, order: Sequence[Column | str] = (), keep: Sequence[str] | None = None
+) -> None:
+    """Replace the folder ``path`` with exactly one CSV file that starts with a header line.
+
+    For small results only: all rows meet in one task. ``order`` sorts the file's rows and
+    ``keep`` names the columns written (default: all).
+    """
+    _write(one_partition(df, order, keep), path, "csv", "overwrite", header=True)
 
 
 def sink_format(df: DataFrame, path: str, fmt: str, single_file: bool = False) -> None:
@@ -45,7 +61,7 @@ def sink_format(df: DataFrame, path: str, fmt: str, single_file: bool = False) -
     ``ValueError`` before anything is written.
     """
     fmt = check_format(fmt)
-    out = df.repartition(1) if single_file else df
+    out = one_partition(df) if single_file else df
     _write(out, path, fmt, "overwrite", header=True)
 
 
