@@ -167,3 +167,8 @@ def convert_to_parquet(
         sink_format(scan_csv(spark, src, name), parquet_paths[name], "parquet")
     written = {name: scan_format(spark, parquet_paths[name], "parquet", name) for name in csv_paths}
     return table_row_counts(written)
+
+
+LOAD_CRASH_TABLES_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, CAST(count(*) AS BIGINT) AS n FROM {t}" for t in TABLE_COLUMNS
+)

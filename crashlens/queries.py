@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crashlens.plans import approx, asked, coded, etl, outcomes, profiling, report
+from crashlens.plans import approx, asked, clusters, coded, etl, outcomes, profiling, report, risk_model
 from crashlens.runtime import new_output_dir
 from crashlens.schemas import TABLE_NAMES
 from crashlens.sources.readers import open_tables, scan_format, table_paths
@@ -309,3 +309,14 @@ def crash_report_coded(spark: SparkSession, root: str) -> DataFrame:
 
 def crash_report_asked(spark: SparkSession, root: str) -> DataFrame:
     return report.run_report(spark, _report_settings(spark, root, "asked"))
+
+
+# Graph and model jobs.
+
+
+def vehicle_crash_clusters(spark: SparkSession, root: str) -> DataFrame:
+    return clusters.vehicle_crash_clusters(_tables(spark, root, "units"))
+
+
+def fatality_risk_model(spark: SparkSession, root: str) -> DataFrame:
+    return risk_model.fatality_risk_model(_tables(spark, root, "persons", "units"))
