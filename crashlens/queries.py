@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from crashlens.plans import approx, asked, clusters, coded, etl, outcomes, profiling, report, risk_model
-from crashlens.runtime import new_output_dir
+from crashlens.runtime import job_output_dir
 from crashlens.schemas import TABLE_NAMES
 from crashlens.sources.readers import open_tables, scan_format, table_paths
 from crashlens.sources.writers import sink_format
@@ -259,8 +259,8 @@ def approx_top_driver_zips(spark: SparkSession, root: str) -> DataFrame:
     return approx.approx_top_driver_zips(_tables(spark, root, "persons"))
 
 
-# Cleaning and shaping jobs. Jobs that write put their output in a fresh folder under the
-# session's shared output folder (see crashlens.runtime) and return what was written.
+# Cleaning and shaping jobs. Jobs that write replace their own folder under the session's
+# shared output folder (see crashlens.runtime) and return what was written.
 
 
 def load_crash_tables(spark: SparkSession, root: str) -> DataFrame:
@@ -276,19 +276,19 @@ def zip_code_normalized(spark: SparkSession, root: str) -> DataFrame:
 
 
 def person_unit_wide(spark: SparkSession, root: str) -> DataFrame:
-    out = new_output_dir(spark, "person_unit_wide")
+    out = job_output_dir(spark, "person_unit_wide")
     sink_format(etl.person_unit_wide(_tables(spark, root, "persons", "units")), out, "parquet")
     return spark.read.parquet(out)
 
 
 def units_deduplicated(spark: SparkSession, root: str) -> DataFrame:
-    out = new_output_dir(spark, "units_deduplicated")
+    out = job_output_dir(spark, "units_deduplicated")
     sink_format(etl.units_deduplicated(_tables(spark, root, "units")), out, "parquet")
     return scan_format(spark, out, "parquet", "units")
 
 
 def quarantine_bad_units(spark: SparkSession, root: str) -> DataFrame:
-    out = new_output_dir(spark, "quarantine_bad_units")
+    out = job_output_dir(spark, "quarantine_bad_units")
     etl.quarantine_units(_tables(spark, root, "units")["units"], f"{out}/clean", f"{out}/quarantine")
     return etl.reason_counts(spark.read.parquet(f"{out}/clean"), spark.read.parquet(f"{out}/quarantine"))
 
@@ -297,7 +297,7 @@ def _report_settings(spark: SparkSession, root: str, variant: str) -> dict:
     return {
         "inputs": table_paths(root, "parquet"),
         "input_format": "parquet",
-        "output": new_output_dir(spark, f"crash_report_{variant}") + "/report",
+        "output": job_output_dir(spark, f"crash_report_{variant}"),
         "output_format": "csv",
         "variant": variant,
     }

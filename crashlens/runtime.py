@@ -43,6 +43,11 @@ def new_output_dir(spark: SparkSession, name: str) -> str:
     return f"{output_root(spark)}/{name}-{uuid.uuid4().hex}"
 
 
+def job_output_dir(spark: SparkSession, name: str) -> str:
+    """The fixed folder path of a named job under :func:`output_root`; reruns replace it."""
+    return f"{output_root(spark)}/{name}"
+
+
 def remove_own_path(spark: SparkSession, path: str) -> None:
     """Delete a folder that the calling job created itself earlier in the same run.
 
