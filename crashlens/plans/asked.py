@@ -278,6 +278,20 @@ def top_offence_states(tables: Tables, k: int = 25) -> DataFrame:
     return top_k_by_measure(counts, "n", "VEH_LIC_STATE_ID", k)
 
 
+TOP_OFFENCE_STATES_SQL = f"""
+WITH us AS (
+  SELECT DISTINCT CRASH_ID, UNIT_NBR, VEH_LIC_STATE_ID FROM units
+  WHERE VEH_LIC_STATE_ID <> 'NA' AND {SQL_SAFE_INT.format(c="VEH_LIC_STATE_ID")} IS NULL
+), c AS (
+  SELECT us.VEH_LIC_STATE_ID, count(*) AS n
+  FROM charges ch JOIN us ON ch.CRASH_ID = us.CRASH_ID AND ch.UNIT_NBR = us.UNIT_NBR
+  GROUP BY 1
+), r AS (SELECT CAST(row_number() OVER (ORDER BY n DESC, VEH_LIC_STATE_ID ASC NULLS LAST) AS INTEGER) AS rank,
+                VEH_LIC_STATE_ID, CAST(n AS BIGINT) AS n FROM c)
+SELECT * FROM r WHERE rank <= 25 ORDER BY rank
+"""
+
+
 def speeding_makes_by_driver(tables: Tables, k: int = 5, n_colors: int = 10, n_states: int = 25) -> DataFrame:
     """Top makes by units whose own licensed driver has a speed charge.
 

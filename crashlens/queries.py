@@ -320,3 +320,7 @@ def vehicle_crash_clusters(spark: SparkSession, root: str) -> DataFrame:
 
 def fatality_risk_model(spark: SparkSession, root: str) -> DataFrame:
     return risk_model.fatality_risk_model(_tables(spark, root, "persons", "units"))
+
+
+def top_offence_states(spark: SparkSession, root: str) -> DataFrame:
+    return asked.top_offence_states(_tables(spark, root, "units", "charges"))
