@@ -9,7 +9,8 @@ computed with DataFrame joins and aggregations:
    of its VINs (two grouped ``min`` aggregates, combined map-side);
 3. a pointer-jumping step replaces each label by the label of that label's crash, which
    halves the remaining path lengths;
-4. repeat until no label changes.
+4. repeat until no label changes (labels only decrease, so an unchanged sum of labels
+   means an unchanged labelling).
 
 Labels only ever decrease and stay inside the component, so the fixed point labels every
 crash with the smallest crash id of its cluster. Each round's labels are written with a
@@ -54,17 +55,23 @@ def crash_cluster_labels(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     spark = edges.sparkSession
     if not checkpoint_dir(spark):
         raise ValueError("crash clustering checkpoints each round: set spark.checkpoint.dir on the session")
+    edges = edges.checkpoint()
     labels = edges.select("CRASH_ID").distinct().withColumn("cluster_id", F.col("CRASH_ID")).checkpoint()
+    total = _label_total(labels)
     for _ in range(max_rounds):
-        new = _propagate(edges, labels).checkpoint()
-        old = labels.select("CRASH_ID", F.col("cluster_id").alias("_old"))
-        changed = new.join(old, "CRASH_ID").where(F.col("cluster_id") != F.col("_old"))
-        labels = new
-        if changed.isEmpty():
+        labels = _propagate(edges, labels).checkpoint()
+        # Every label only ever decreases, so an unchanged total means no label changed.
+        new_total = _label_total(labels)
+        if new_total == total:
             return labels
+        total = new_total
     raise RuntimeError(f"crash clusters did not converge in {max_rounds} rounds")
 
 
+def _label_total(labels: DataFrame):
+    return labels.agg(F.sum(F.col("cluster_id").cast("decimal(38,0)"))).first()[0]
+
+
 def vehicle_crash_clusters(tables: Tables, max_rounds: int = 64) -> DataFrame:
     """One row per crash with a valid VIN: its cluster id (smallest crash id of the cluster),
     the number of crashes in the cluster and the number of distinct valid VINs linking them."""
