@@ -81,8 +81,14 @@ def fatal_no_airbag_makes_by_vehicle(tables: Tables, k: int = 5) -> DataFrame:
         .select("CRASH_ID")
         .distinct()
     )
-    units = tables["units"].where(F.col("VEH_MAKE_ID") != "NA").join(fatal, "CRASH_ID", "left_semi")
-    counts = count_distinct_rows(units, UNIT, by=["VEH_MAKE_ID"])
+    units = (
+        tables["units"]
+        .where(F.col("VEH_MAKE_ID") != "NA")
+        .select("VEH_MAKE_ID", *UNIT)
+        .distinct()
+        .join(fatal, "CRASH_ID", "left_semi")
+    )
+    counts = units.groupBy("VEH_MAKE_ID").agg(F.count(F.lit(1)).alias("n"))
     return top_k_by_measure(counts, "n", "VEH_MAKE_ID", k)
 
 
@@ -123,8 +129,11 @@ def top_state_female_free_crashes(tables: Tables) -> DataFrame:
     """Licence state (not NULL, not ``'NA'``) with most distinct crashes that have no female."""
     persons = tables["persons"]
     with_female = persons.where(F.col("PRSN_GNDR_ID") == "FEMALE").select("CRASH_ID").distinct()
-    rows = persons.where(F.col("DRVR_LIC_STATE_ID") != "NA").join(with_female, "CRASH_ID", "left_anti")
-    counts = count_distinct_rows(rows, ["CRASH_ID"], by=["DRVR_LIC_STATE_ID"])
+    # Reduce to distinct (state, crash) before the anti join, so a crash with thousands of
+    # persons reaches the join as a handful of rows.
+    pairs = persons.where(F.col("DRVR_LIC_STATE_ID") != "NA").select("DRVR_LIC_STATE_ID", "CRASH_ID").distinct()
+    free = pairs.join(with_female, "CRASH_ID", "left_anti")
+    counts = free.groupBy("DRVR_LIC_STATE_ID").agg(F.count(F.lit(1)).alias("n"))
     return top_one(counts, "n", "DRVR_LIC_STATE_ID")
 
 
@@ -246,8 +255,8 @@ def insured_severe_no_property_count(tables: Tables, min_level_exclusive: int =
         & (damage_level("VEH_DMAG_SCL_2_ID") > min_level_exclusive)
     )
     damaged = tables["damages"].where(F.col("DAMAGED_PROPERTY") != "NONE").select("CRASH_ID")
-    crashes = units.select("CRASH_ID").join(damaged, "CRASH_ID", "left_anti")
-    return count_distinct_rows(crashes, ["CRASH_ID"])
+    crashes = units.select("CRASH_ID").distinct().join(damaged.distinct(), "CRASH_ID", "left_anti")
+    return crashes.agg(F.count(F.lit(1)).alias("n"))
 
 
 INSURED_SEVERE_NO_PROPERTY_COUNT_SQL = f"""

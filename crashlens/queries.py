@@ -324,3 +324,8 @@ def fatality_risk_model(spark: SparkSession, root: str) -> DataFrame:
 
 def top_offence_states(spark: SparkSession, root: str) -> DataFrame:
     return asked.top_offence_states(_tables(spark, root, "units", "charges"))
+
+
+def report_table_coded(spark: SparkSession, root: str) -> DataFrame:
+    """The ten-row report as the original job codes it, without writing it."""
+    return report.report_table(open_tables(spark, root, "parquet")).select("analysis_no", "result")
