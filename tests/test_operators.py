@@ -103,6 +103,17 @@ def test_count_pairs_weighted_sum_keeps_null_semantics(spark):
     assert {r["n"] for r in nulls.collect()} == {None}
 
 
+def test_count_pairs_on_a_hot_key_never_materialises_pairs(spark):
+    # One crash holds most rows of both sides: 3,000 x 2,000 pairs in a single key.
+    units = spark.range(3000).selectExpr("CAST(7 AS BIGINT) AS k", "CAST(id % 3 AS STRING) AS make")
+    persons = spark.range(2000).selectExpr("CAST(CASE WHEN id < 1990 THEN 7 ELSE id END AS BIGINT) AS k")
+    got = {r["make"]: r["n"] for r in count_pairs([units, persons], on=["k"], by=["make"]).collect()}
+    assert got == {"0": 1000 * 1990, "1": 1000 * 1990, "2": 1000 * 1990}
+    plan = count_pairs([units, persons], on=["k"], by=["make"])._jdf.queryExecution().optimizedPlan().toString()
+    # Both sides are aggregated to one row per key before they meet.
+    assert plan.count("Aggregate") >= 3
+
+
 def test_rank_slice_is_top_five_minus_top_two(spark):
     counts = spark.createDataFrame([(m, n) for m, n in zip("ABCDEFG", [9, 9, 7, 7, 5, 3, 1])], "make string, n long")
     band = [r["make"] for r in rank_slice(counts, "n", "make", 3, 5).orderBy("rank").collect()]

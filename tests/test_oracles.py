@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from crashlens import queries
+from crashlens import operator_queries, queries
 from crashlens.plans import asked, coded, etl, outcomes, profiling
 
 from .conftest import data_dir, duck, normalise, sql_rows
@@ -18,6 +18,18 @@ CASES = sorted(
 )
 
 
+def _operator_query(name):
+    base = name[: -len("_SQL")].lower()
+    return getattr(operator_queries, f"{base}_query", None) or getattr(operator_queries, base, None)
+
+
+OPERATOR_CASES = sorted(
+    (name, getattr(operator_queries, name))
+    for name in dir(operator_queries)
+    if name.endswith("_SQL") and _operator_query(name) is not None
+)
+
+
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
 def scale(request):
     return request.param
@@ -37,5 +49,15 @@ def test_query_matches_reference_sql(spark, scale, con, name, sql):
     assert normalise(got) == normalise(expected)
 
 
+@pytest.mark.parametrize("name,sql", OPERATOR_CASES, ids=[c[0] for c in OPERATOR_CASES])
+def test_operator_query_matches_reference_sql(spark, scale, con, name, sql):
+    df = _operator_query(name)(spark, data_dir(scale))
+    got = [tuple(r) for r in df.collect()]
+    cols, expected = sql_rows(con, sql)
+    assert df.columns == cols
+    assert normalise(got) == normalise(expected)
+
+
 def test_every_reference_query_is_covered():
     assert len(CASES) >= 55
+    assert len(OPERATOR_CASES) >= 25
