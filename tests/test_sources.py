@@ -78,7 +78,7 @@ def test_every_format_round_trips_units(spark, scratch, fmt):
     src = table(spark, "units", [unit(crash=i, VEH_MAKE_ID=t, VEH_MOD_YEAR=2000 + i) for i, t in enumerate(ODD_TEXT)]
                 + [unit(crash=50, unit_nbr=None)] * 2)
     path = os.path.join(scratch, fmt)
-    sink_format(src.limit(1), path, fmt)
+    sink_format(table(spark, "damages", [{"CRASH_ID": 1, "DAMAGED_PROPERTY": "FENCE"}]), path, fmt)
     sink_format(src, path, fmt, single_file=True)
     assert len(list_data_files(spark, path)) == 1
     got = scan_format(spark, path, fmt, "units")
@@ -101,7 +101,8 @@ def test_single_csv_sink_overwrites_with_one_file_and_header(spark, scratch):
     path = os.path.join(scratch, "report")
     charges = table(spark, "charges", [{"CRASH_ID": i, "CHARGE": t} for i, t in enumerate(ODD_TEXT)])
     sink_single_csv(charges, path)
-    sink_single_csv(charges.limit(2), path)
+    first_two = table(spark, "charges", [{"CRASH_ID": i, "CHARGE": t} for i, t in enumerate(ODD_TEXT[:2])])
+    sink_single_csv(first_two, path)
     files = list_data_files(spark, path)
     assert len(files) == 1
     with open(os.path.join(path, files[0]), encoding="utf-8") as f:
