@@ -5,6 +5,7 @@ from crashlens.functions.scalar import (
     damage_level,
     is_integer_text,
     is_valid_vin,
+    is_zip5,
     join_ranked,
     label_pair,
     normalise_text,
@@ -18,6 +19,7 @@ __all__ = [
     "damage_level",
     "is_integer_text",
     "is_valid_vin",
+    "is_zip5",
     "join_ranked",
     "label_pair",
     "normalise_text",

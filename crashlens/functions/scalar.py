@@ -50,7 +50,12 @@ def damage_level(c: str | Column) -> Column:
 
 def is_valid_vin(c: str | Column) -> Column:
     """True for a well-formed 17-character VIN; NULL input gives NULL."""
-    return _col(c).rlike(VIN_PATTERN)
+    return (F.length(_col(c)) == 17) & _col(c).rlike(VIN_PATTERN)
+
+
+def is_zip5(c: str | Column) -> Column:
+    """True for exactly five ASCII digits; NULL input gives NULL."""
+    return (F.length(_col(c)) == 5) & _col(c).rlike(ZIP5_PATTERN)
 
 
 def normalise_text(c: str | Column) -> Column:

@@ -14,7 +14,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crashlens.functions.scalar import damage_level, is_valid_vin, normalise_text, safe_int
+from crashlens.functions.scalar import damage_level, is_valid_vin, is_zip5, normalise_text, safe_int
 from crashlens.operators import distinct_values
 from crashlens.schemas import FACTOR_COLUMNS, PERSON_KEY, TABLE_COLUMNS, UNIT_KEY
 
@@ -206,7 +206,7 @@ def invalid_person_values(tables: Tables) -> DataFrame:
         "age_range": age.isNotNull() & ((age < 1) | (age > 120)),
         "death_count": deaths > 1,
         "death_severity": (deaths >= 1) & ~F.coalesce(sev == "KILLED", F.lit(False)),
-        "zip_format": zip_.isNotNull() & ~zip_.rlike(r"^[0-9]{5}$"),
+        "zip_format": zip_.isNotNull() & ~is_zip5(zip_),
     }
     counts = p.agg(*[F.count_if(F.coalesce(rules[r], F.lit(False))).alias(r) for r in PERSON_RULES])
     packed = F.array(*[F.struct(F.lit(r).alias("rule"), F.col(r).alias("n")) for r in PERSON_RULES])

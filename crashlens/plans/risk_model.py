@@ -95,19 +95,20 @@ def _pipeline(categories: Sequence[str], numeric: Sequence[str]) -> Pipeline:
             StringIndexer(inputCols=list(categories), outputCols=idx, handleInvalid="keep"),
             OneHotEncoder(inputCols=idx, outputCols=vec, handleInvalid="keep"),
             VectorAssembler(inputCols=vec + list(numeric), outputCol="features"),
-            LogisticRegression(featuresCol="features", labelCol="label", regParam=0.001, maxIter=60),
+            LogisticRegression(featuresCol="features", labelCol="label", regParam=0.001, maxIter=40),
         ]
     )
 
 
 def fatality_risk_model(tables: Tables) -> DataFrame:
     """Scores of held-out persons: ``CRASH_ID, UNIT_NBR, PRSN_NBR, label, score``."""
-    rows = person_features(tables)
+    # The feature rows are built once (a distinct over persons and a join with per-unit
+    # features) and reused by the indexer, every optimiser pass and the scoring; on loss of
+    # an executor the missing blocks are recomputed from lineage.
+    rows = person_features(tables).persist(StorageLevel.MEMORY_AND_DISK)
     held_out = (F.col("CRASH_ID") % HOLDOUT_MODULUS) == 0
-    train = rows.where(~held_out).persist(StorageLevel.MEMORY_AND_DISK)
     numeric = ["f_age", "f_age2", "f_age_missing", "f_year", "f_motorcycle", "f_alcohol", "f_speed"]
-    model = _pipeline(PERSON_CATEGORIES + UNIT_CATEGORIES, numeric).fit(train)
-    train.unpersist()
+    model = _pipeline(PERSON_CATEGORIES + UNIT_CATEGORIES, numeric).fit(rows.where(~held_out))
     scored = model.transform(rows.where(held_out))
     return scored.select(
         "CRASH_ID",

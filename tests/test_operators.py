@@ -51,9 +51,10 @@ def test_damage_level(spark, label, level):
 
 
 def test_vin_rule(spark):
-    vins = ["1HGCM82633A004352", "1HGCM82633A00435", "1HGCM82633A00435I", "1hgcm82633a004352", "UNKNOWN", "0"]
+    vins = ["1HGCM82633A004352", "1HGCM82633A00435", "1HGCM82633A00435I", "1hgcm82633a004352", "UNKNOWN", "0",
+            "1HGCM82633A004352\n"]
     got = [r[0] for r in one_column(spark, vins).select(is_valid_vin("v")).collect()]
-    assert got == [True, False, False, False, False, False]
+    assert got == [True, False, False, False, False, False, False]
 
 
 def test_normalise_text_folds_case_and_spacing(spark):

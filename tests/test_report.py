@@ -52,7 +52,7 @@ def test_id_list_is_cut_after_the_limit(spark):
     assert crash_id_list(ids, 10).first()[0] == "1,2,2,2,3,3,4"
     assert crash_id_list(ids, 5).first()[0] == "1,2,2,2,3,..."
     assert crash_id_list(ids, 7).first()[0] == "1,2,2,2,3,3,4"
-    assert crash_id_list(ids.limit(0), 5).first()[0] == ""
+    assert crash_id_list(ids.where("n < 0"), 5).first()[0] == ""
 
 
 def test_run_report_writes_one_ordered_csv_and_overwrites(spark, scratch):
