@@ -185,8 +185,10 @@ def top_ethnicity_by_own_body_style(tables: Tables) -> DataFrame:
         .select(*UNIT, "VEH_BODY_STYL_ID")
         .distinct()
     )
+    # Both sides are distinct on (key, label), so each joined row is a distinct
+    # (person, ethnicity, body style): counting rows counts distinct persons.
     matched = persons.join(units, UNIT, "inner")
-    counts = count_distinct_rows(matched, PERSON, by=["VEH_BODY_STYL_ID", "PRSN_ETHNICITY_ID"])
+    counts = matched.groupBy("VEH_BODY_STYL_ID", "PRSN_ETHNICITY_ID").agg(F.count(F.lit(1)).alias("n"))
     return most_frequent_per_group(counts, "VEH_BODY_STYL_ID", "PRSN_ETHNICITY_ID")
 
 

@@ -49,13 +49,10 @@ def endorsement_mix_by_licence_class(tables: Tables) -> DataFrame:
     """Distinct units per (driver licence class, endorsement) of the unit's own drivers."""
     endorsements = tables["endorsements"].select(*UNIT_KEY, "DRVR_LIC_ENDORS_ID").distinct()
     drivers = tables["persons"].where(starts_with_driver()).select(*UNIT_KEY, "DRVR_LIC_CLS_ID").distinct()
+    # Both sides are distinct on (unit key, label), so each joined row is a distinct
+    # (unit, class, endorsement).
     matched = endorsements.join(drivers, UNIT_KEY, "inner")
-    return (
-        matched.select("DRVR_LIC_CLS_ID", "DRVR_LIC_ENDORS_ID", *UNIT_KEY)
-        .distinct()
-        .groupBy("DRVR_LIC_CLS_ID", "DRVR_LIC_ENDORS_ID")
-        .agg(F.count(F.lit(1)).alias("n_units"))
-    )
+    return matched.groupBy("DRVR_LIC_CLS_ID", "DRVR_LIC_ENDORS_ID").agg(F.count(F.lit(1)).alias("n_units"))
 
 
 ENDORSEMENT_MIX_BY_LICENCE_CLASS_SQL = """
@@ -96,13 +93,10 @@ def ethnicity_body_style_counts(tables: Tables) -> DataFrame:
     """Distinct persons per (own vehicle body style, ethnicity), placeholders and NULLs included."""
     persons = tables["persons"].select(*PERSON_KEY, "PRSN_ETHNICITY_ID").distinct()
     units = tables["units"].select(*UNIT_KEY, "VEH_BODY_STYL_ID").distinct()
+    # Both sides are distinct on (key, label), so each joined row is a distinct
+    # (person, body style, ethnicity).
     matched = persons.join(units, UNIT_KEY, "inner")
-    return (
-        matched.select("VEH_BODY_STYL_ID", "PRSN_ETHNICITY_ID", *PERSON_KEY)
-        .distinct()
-        .groupBy("VEH_BODY_STYL_ID", "PRSN_ETHNICITY_ID")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
+    return matched.groupBy("VEH_BODY_STYL_ID", "PRSN_ETHNICITY_ID").agg(F.count(F.lit(1)).alias("n"))
 
 
 ETHNICITY_BODY_STYLE_COUNTS_SQL = """
