@@ -83,3 +83,27 @@ def test_run_report_names_missing_inputs_and_writes_nothing(spark, scratch):
     with pytest.raises(ValueError, match="missing_charges"):
         run_report(spark, {"inputs": inputs, "input_format": "parquet", "output": out})
     assert not os.path.exists(out)
+
+
+def test_failed_analysis_leaves_previous_report(spark, scratch, monkeypatch):
+    from pyspark.sql import functions as F
+
+    from crashlens.plans import report as report_module
+
+    root = data_dir("sf0.001")
+    settings = {"inputs": {t: f"{root}/{t}.parquet" for t in TABLE_NAMES}, "input_format": "parquet",
+                "output": os.path.join(scratch, "out")}
+    before = run_report(spark, settings).collect()
+    real = report_module.report_table
+
+    def failing(tables, variant="coded", id_limit=10_000):
+        good = real(tables, variant, id_limit)
+        return good.withColumn("result", F.when(F.col("analysis_order") == 7, F.raise_error("analysis failed"))
+                               .otherwise(F.col("result")))
+
+    monkeypatch.setattr(report_module, "report_table", failing)
+    with pytest.raises(Exception):
+        run_report(spark, settings)
+    monkeypatch.setattr(report_module, "report_table", real)
+    assert report_module.read_report(spark, settings["output"]).collect() == before
+    assert not [p for p in os.listdir(scratch) if "staging" in p]
