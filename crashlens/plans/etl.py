@@ -32,9 +32,14 @@ def table_row_counts(tables: Tables) -> DataFrame:
 
 def crash_summary(tables: Tables) -> DataFrame:
     """One row per crash in units or persons: units, persons, killed persons, hit-and-run flag."""
-    units = tables["units"].groupBy("CRASH_ID").agg(
-        F.count_distinct("UNIT_NBR").alias("n_units"),
-        F.max(F.coalesce(F.col("VEH_HNR_FL") == "Y", F.lit(False))).alias("hit_and_run"),
+    # Two plain aggregation levels (per unit, then per crash) instead of a distinct count
+    # mixed with other aggregates, which would make Spark expand every row.
+    units = (
+        tables["units"]
+        .groupBy("CRASH_ID", "UNIT_NBR")
+        .agg(F.max(F.coalesce(F.col("VEH_HNR_FL") == "Y", F.lit(False))).alias("_h"))
+        .groupBy("CRASH_ID")
+        .agg(F.count("UNIT_NBR").alias("n_units"), F.max("_h").alias("hit_and_run"))
     )
     killed = F.coalesce(F.col("PRSN_INJRY_SEV_ID") == "KILLED", F.lit(False)).cast("int")
     persons = (
