@@ -1,7 +1,7 @@
 """The ten road-safety questions answered as they are stated.
 
-Where the original job counts row combinations of a crash, these count what the question
-names: crashes, vehicles or people. A *unit* is a distinct ``(CRASH_ID, UNIT_NBR)``; its
+Where the crash-level analyses count row combinations of a crash, these count what each
+question names: crashes, vehicles or people. A *unit* is a distinct ``(CRASH_ID, UNIT_NBR)``; its
 own persons share both values. A *driver* is a person whose ``PRSN_TYPE_ID`` starts with
 ``DRIVER`` (drivers of motorcycles included). Repeated rows count once.
 

@@ -1,10 +1,9 @@
-"""The ten road-safety analyses exactly as the original batch job computes them.
+"""The ten road-safety analyses in their crash-level form (the report's ``coded`` variant).
 
-These keep the job's own semantics, quirks included, so that its users get the same
-answers: every join is on ``CRASH_ID`` alone, so counts after a join count *row
-combinations* (a unit paired with every person of its crash), repeated rows count, and
-placeholder labels are removed only where the job removes them. Ties, which the job
-leaves to chance, are broken by label in code-point order.
+Every join here is on ``CRASH_ID`` alone, so a count after a join counts *row
+combinations* within a crash (a unit paired with every person of its crash), repeated
+rows count, and placeholder labels are removed only where each analysis says so. Ties are
+broken by label in code-point order, NULL last, so every answer is deterministic.
 
 Row combinations are never materialised: :func:`crashlens.operators.count_pairs` reduces
 each side to a count per crash and multiplies, which keeps the mass-event crash (thousands
@@ -226,7 +225,7 @@ def insured_severe_no_property(tables: Tables) -> DataFrame:
     """Crash ids pairing insured units damaged above ``'DAMAGED 4'`` (text order) with ``'NONE'`` notes.
 
     One row per crash with n, its number of (unit, damages) pairs; the report repeats each
-    id n times, as the original job lists one id per pair.
+    id n times, once per pair.
     """
     units = _insured_severe_by_label(tables["units"]).select("CRASH_ID")
     damages = tables["damages"].where(F.col("DAMAGED_PROPERTY") == "NONE").select("CRASH_ID")
@@ -261,7 +260,7 @@ SELECT * FROM r WHERE rank <= 10 ORDER BY rank
 def top_states_by_name(tables: Tables, k: int = 25) -> DataFrame:
     """The k alphabetically last non-numeric plate state codes, with their units row counts.
 
-    Counts do not affect the choice: the original job orders states by name.
+    Counts do not affect the choice: states are chosen by name alone.
     """
     units = tables["units"].where(F.col("VEH_LIC_STATE_ID").isNotNull() & ~is_integer_text("VEH_LIC_STATE_ID"))
     return top_k_by_key(group_count(units, "VEH_LIC_STATE_ID"), "VEH_LIC_STATE_ID", k, extra=["n"])

@@ -101,8 +101,8 @@ def _asked_answers(tables: Tables) -> list[DataFrame]:
 def report_table(tables: Tables, variant: str = "coded", id_limit: int = ID_LIST_LIMIT) -> DataFrame:
     """Ten rows ``(analysis_no, result)``, ``'Analysis 1'`` to ``'Analysis 10'``.
 
-    ``variant`` is ``'coded'`` (the original job's semantics) or ``'asked'`` (the questions
-    as stated). The frame also carries ``analysis_order`` (1 to 10) for ordering output.
+    ``variant`` is ``'coded'`` (crash-level definitions, :mod:`crashlens.plans.coded`) or
+    ``'asked'`` (per-entity definitions, :mod:`crashlens.plans.asked`). The frame also carries ``analysis_order`` (1 to 10) for ordering output.
     """
     if variant == "coded":
         cells = _coded_answers(tables, id_limit)

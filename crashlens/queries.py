@@ -20,7 +20,7 @@ def _tables(spark: SparkSession, root: str, *names: str):
     return open_tables(spark, root, "parquet", names)
 
 
-# The ten analyses as the original job codes them.
+# The ten analyses in their crash-level form.
 
 
 def male_death_records(spark: SparkSession, root: str) -> DataFrame:
@@ -370,12 +370,14 @@ def _report_settings(spark: SparkSession, root: str, variant: str) -> dict:
 
 
 def crash_report_coded(spark: SparkSession, root: str) -> DataFrame:
-    """The whole report job over the folder's tables, as the original job codes them; returns the written report."""
+    """The whole report job over the folder's tables with crash-level definitions; returns the
+    written report."""
     return report.run_report(spark, _report_settings(spark, root, "coded"))
 
 
 def crash_report_asked(spark: SparkSession, root: str) -> DataFrame:
-    """The whole report job over the folder's tables, as the questions are stated; returns the written report."""
+    """The whole report job over the folder's tables with per-entity definitions; returns the
+    written report."""
     return report.run_report(spark, _report_settings(spark, root, "asked"))
 
 
@@ -399,5 +401,5 @@ def top_offence_states(spark: SparkSession, root: str) -> DataFrame:
 
 
 def report_table_coded(spark: SparkSession, root: str) -> DataFrame:
-    """The ten-row report as the original job codes it, without writing it."""
+    """The ten-row report with crash-level definitions, without writing it."""
     return report.report_table(open_tables(spark, root, "parquet")).select("analysis_no", "result")

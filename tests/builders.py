@@ -1,4 +1,7 @@
-"""Small crash tables built row by row for unit tests; unspecified columns are NULL."""
+"""Small crash tables built row by row for unit tests; unspecified columns are NULL.
+
+Every row built here is made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Hand-worked cases, each separating the original job's answer from the stated question's."""
+"""Hand-worked cases, each separating the crash-level answer from the per-entity one."""
 
 from __future__ import annotations
 
