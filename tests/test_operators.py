@@ -16,7 +16,7 @@ from crashlens.operators import (
     rank_slice,
     top_k_by_measure,
 )
-from crashlens import queries
+from crashlens import operator_queries, queries
 from crashlens.schemas import TABLE_NAMES
 
 from .conftest import data_dir
@@ -139,20 +139,31 @@ def test_results_do_not_depend_on_partitioning(spark):
         spark.conf.set("spark.sql.shuffle.partitions", "8")
 
 
-PLAN_QUERIES = [
-    "fatal_no_airbag_makes", "speeding_makes", "injury_makes_3rd_to_5th", "top_ethnicity_by_body_style",
-    "speeding_makes_by_driver", "top_ethnicity_by_own_body_style", "crash_summary", "null_profile",
-    "column_value_domains", "hit_and_run_by_state", "top_makes_per_state", "alcohol_zip_codes",
-]
+# Queries that run jobs while they are built (they write, checkpoint or fit a model).
+EAGER = {
+    "person_unit_wide", "units_deduplicated", "quarantine_bad_units", "crash_report_coded", "crash_report_asked",
+    "vehicle_crash_clusters", "fatality_risk_model",
+}
+PLAN_QUERIES = sorted(
+    [("queries", n) for n, f in vars(queries).items() if callable(f) and not n.startswith("_")
+     and getattr(f, "__module__", "") == queries.__name__ and n not in EAGER]
+    + [("operator_queries", n) for n, f in vars(operator_queries).items() if callable(f) and not n.startswith("_")
+       and getattr(f, "__module__", "") == operator_queries.__name__]
+)
 
 
-@pytest.mark.parametrize("name", PLAN_QUERIES)
-def test_plans_have_no_python_udf_or_cartesian_product(spark, name):
-    plan = getattr(queries, name)(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+@pytest.mark.parametrize("module,name", PLAN_QUERIES, ids=[f"{m}.{n}" for m, n in PLAN_QUERIES])
+def test_plans_have_no_python_udf_or_cartesian_product(spark, module, name):
+    fn = getattr(queries if module == "queries" else operator_queries, name)
+    plan = fn(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
     for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert bad not in plan, f"{name} plans {bad}"
 
 
+def test_plan_check_covers_the_read_only_queries():
+    assert len(PLAN_QUERIES) >= 85
+
+
 def test_scans_prune_columns_and_push_filters(spark):
     df = queries.two_wheeler_units(spark, data_dir("sf0.001"))
     plan = df._jdf.queryExecution().executedPlan().toString()
