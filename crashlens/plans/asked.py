@@ -112,9 +112,9 @@ def _licensed_drivers(persons: DataFrame) -> DataFrame:
 
 def licensed_hit_and_run_vehicles(tables: Tables) -> DataFrame:
     """Number of hit-and-run units whose own driver holds a valid licence."""
-    hnr = tables["units"].where(F.col("VEH_HNR_FL") == "Y").select(*UNIT)
-    drivers = _licensed_drivers(tables["persons"]).select(*UNIT)
-    return count_distinct_rows(hnr.join(drivers, UNIT, "left_semi"), UNIT)
+    hnr = tables["units"].where(F.col("VEH_HNR_FL") == "Y").select(*UNIT).distinct()
+    drivers = _licensed_drivers(tables["persons"]).select(*UNIT).distinct()
+    return hnr.join(drivers, UNIT, "left_semi").agg(F.count(F.lit(1)).alias("n"))
 
 
 LICENSED_HIT_AND_RUN_VEHICLES_SQL = f"""
@@ -218,11 +218,12 @@ def alcohol_zip_codes_by_crash(
     for c in factor_columns:
         term = F.col(c).contains("ALCOHOL")
         cond = term if cond is None else (cond | term)
-    flagged = tables["units"].where(cond).select(*UNIT)
+    flagged = tables["units"].where(cond).select(*UNIT).distinct()
     drivers = (
         tables["persons"]
         .where(starts_with_driver() & F.col("DRVR_ZIP").isNotNull())
         .select(*UNIT, "DRVR_ZIP")
+        .distinct()
         .join(flagged, UNIT, "left_semi")
     )
     counts = count_distinct_rows(drivers, ["CRASH_ID"], by=["DRVR_ZIP"])
@@ -315,10 +316,17 @@ def speeding_makes_by_driver(tables: Tables, k: int = 5, n_colors: int = 10, n_s
     states = top_offence_states(tables, n_states)
     chosen = filter_by_top_values(units, "VEH_COLOR_ID", colors, n_colors)
     chosen = filter_by_top_values(chosen, "VEH_LIC_STATE_ID", states, n_states)
-    speed = tables["charges"].where(F.col("CHARGE").contains("SPEED")).select(*PERSON)
-    drivers = _licensed_drivers(tables["persons"]).select(*PERSON).join(speed, PERSON, "left_semi").select(*UNIT)
-    counted = chosen.select(*UNIT, "VEH_MAKE_ID").join(drivers, UNIT, "left_semi")
-    counts = count_distinct_rows(counted, UNIT, by=["VEH_MAKE_ID"])
+    # Every join input is first reduced to distinct keys, so repeated rows never pile up
+    # in one task.
+    speed = tables["charges"].where(F.col("CHARGE").contains("SPEED")).select(*PERSON).distinct()
+    drivers = (
+        _licensed_drivers(tables["persons"]).select(*PERSON).distinct()
+        .join(speed, PERSON, "left_semi")
+        .select(*UNIT)
+        .distinct()
+    )
+    counted = chosen.select(*UNIT, "VEH_MAKE_ID").distinct().join(drivers, UNIT, "left_semi")
+    counts = counted.groupBy("VEH_MAKE_ID").agg(F.count(F.lit(1)).alias("n"))
     return top_k_by_measure(counts, "n", "VEH_MAKE_ID", k)
 
 

@@ -258,8 +258,13 @@ FROM p GROUP BY PRSN_REST_ID
 
 def helmet_outcomes_motorcycles(tables: Tables) -> DataFrame:
     """Per helmet use of people on motorcycles: distinct persons, killed persons and the rate."""
-    motorcycles = tables["units"].where(F.col("VEH_BODY_STYL_ID").contains("MOTORCYCLE")).select(*UNIT_KEY)
-    riders = tables["persons"].join(motorcycles, UNIT_KEY, "left_semi")
+    motorcycles = tables["units"].where(F.col("VEH_BODY_STYL_ID").contains("MOTORCYCLE")).select(*UNIT_KEY).distinct()
+    riders = (
+        tables["persons"]
+        .select(*PERSON_KEY, "PRSN_HELMET_ID", "PRSN_INJRY_SEV_ID")
+        .distinct()
+        .join(motorcycles, UNIT_KEY, "left_semi")
+    )
     counts = _entity_rates(
         riders, "PRSN_HELMET_ID", PERSON_KEY, {"n_killed": F.col("PRSN_INJRY_SEV_ID") == "KILLED"}, "n_persons"
     )

@@ -170,8 +170,9 @@ FROM v GROUP BY CRASH_ID, UNIT_NBR HAVING sum(copies) >= 2
 
 def orphan_persons(tables: Tables) -> DataFrame:
     """Persons whose (CRASH_ID, UNIT_NBR) matches no units row, counted per person key."""
-    orphans = tables["persons"].join(tables["units"].select(*UNIT_KEY), UNIT_KEY, "left_anti")
-    return orphans.groupBy(*PERSON_KEY).agg(F.count(F.lit(1)).alias("n"))
+    # Count per person key first, so repeated rows reach the anti join as one row.
+    per_key = tables["persons"].groupBy(*PERSON_KEY).agg(F.count(F.lit(1)).alias("n"))
+    return per_key.join(tables["units"].select(*UNIT_KEY).distinct(), UNIT_KEY, "left_anti")
 
 
 ORPHAN_PERSONS_SQL = """
@@ -183,8 +184,8 @@ GROUP BY CRASH_ID, UNIT_NBR, PRSN_NBR
 
 def orphan_charges(tables: Tables) -> DataFrame:
     """Charges whose person key matches no persons row, counted per person key."""
-    orphans = tables["charges"].join(tables["persons"].select(*PERSON_KEY), PERSON_KEY, "left_anti")
-    return orphans.groupBy(*PERSON_KEY).agg(F.count(F.lit(1)).alias("n"))
+    per_key = tables["charges"].groupBy(*PERSON_KEY).agg(F.count(F.lit(1)).alias("n"))
+    return per_key.join(tables["persons"].select(*PERSON_KEY).distinct(), PERSON_KEY, "left_anti")
 
 
 ORPHAN_CHARGES_SQL = """
