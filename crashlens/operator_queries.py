@@ -43,7 +43,7 @@ from crashlens.operators import (
     top_k_by_measure,
 )
 from crashlens.plans import coded
-from crashlens.plans.coded import _sql_list
+from crashlens.plans.sqltext import SQL_SAFE_INT, sql_list
 from crashlens.schemas import ETHNICITY_PLACEHOLDERS, LICENSED, PERSON_KEY, UNIT_KEY
 from crashlens.sources.readers import open_tables
 
@@ -73,7 +73,7 @@ FROM persons
 
 
 def drop_columns_query(spark: SparkSession, root: str) -> DataFrame:
-    """Per-unit ranking helpers removed again: units numbered within crash, helper dropped."""
+    """Units with a helper column added for a later step and dropped again."""
     u = _t(spark, root, "units").select(*UNIT_KEY, "VEH_MAKE_ID").withColumn("_helper", F.lit(1))
     return drop_columns(u, ["_helper"])
 
@@ -120,7 +120,7 @@ def filter_in_query(spark: SparkSession, root: str) -> DataFrame:
 
 
 FILTER_IN_SQL = f"""
-SELECT CRASH_ID, UNIT_NBR, PRSN_NBR, DRVR_LIC_TYPE_ID FROM persons WHERE DRVR_LIC_TYPE_ID IN ({_sql_list(LICENSED)})
+SELECT CRASH_ID, UNIT_NBR, PRSN_NBR, DRVR_LIC_TYPE_ID FROM persons WHERE DRVR_LIC_TYPE_ID IN ({sql_list(LICENSED)})
 """
 
 
@@ -132,7 +132,7 @@ def filter_not_in_query(spark: SparkSession, root: str) -> DataFrame:
 
 FILTER_NOT_IN_SQL = f"""
 SELECT CRASH_ID, UNIT_NBR, PRSN_NBR, PRSN_ETHNICITY_ID FROM persons
-WHERE PRSN_ETHNICITY_ID NOT IN ({_sql_list(ETHNICITY_PLACEHOLDERS)})
+WHERE PRSN_ETHNICITY_ID NOT IN ({sql_list(ETHNICITY_PLACEHOLDERS)})
 """
 
 
@@ -191,7 +191,7 @@ def filter_non_numeric_query(spark: SparkSession, root: str) -> DataFrame:
 
 
 FILTER_NON_NUMERIC_SQL = f"""
-SELECT CRASH_ID, UNIT_NBR, VEH_LIC_STATE_ID FROM units WHERE {coded.SQL_SAFE_INT.format(c="VEH_LIC_STATE_ID")} IS NULL
+SELECT CRASH_ID, UNIT_NBR, VEH_LIC_STATE_ID FROM units WHERE {SQL_SAFE_INT.format(c="VEH_LIC_STATE_ID")} IS NULL
 """
 
 

@@ -28,7 +28,8 @@ from crashlens.operators import (
     top_k_by_measure,
     top_one,
 )
-from crashlens.plans.coded import SQL_SAFE_INT, _sql_list, top_vehicle_colors
+from crashlens.plans.coded import top_vehicle_colors
+from crashlens.plans.sqltext import SQL_DAMAGE_LEVEL, SQL_SAFE_INT, sql_list
 from crashlens.schemas import BODY_STYLE_PLACEHOLDERS, ETHNICITY_PLACEHOLDERS, INSURED, LICENSED, UNIT_KEY
 
 Tables = Mapping[str, DataFrame]
@@ -120,7 +121,7 @@ def licensed_hit_and_run_vehicles(tables: Tables) -> DataFrame:
 LICENSED_HIT_AND_RUN_VEHICLES_SQL = f"""
 WITH h AS (SELECT DISTINCT CRASH_ID, UNIT_NBR FROM units WHERE VEH_HNR_FL = 'Y'),
 d AS (SELECT DISTINCT CRASH_ID, UNIT_NBR FROM persons
-      WHERE starts_with(PRSN_TYPE_ID, 'DRIVER') AND DRVR_LIC_TYPE_ID IN ({_sql_list(LICENSED)}))
+      WHERE starts_with(PRSN_TYPE_ID, 'DRIVER') AND DRVR_LIC_TYPE_ID IN ({sql_list(LICENSED)}))
 SELECT CAST(count(*) AS BIGINT) AS n FROM h JOIN d USING (CRASH_ID, UNIT_NBR)
 """
 
@@ -196,8 +197,8 @@ TOP_ETHNICITY_BY_OWN_BODY_STYLE_SQL = f"""
 WITH m AS (
   SELECT DISTINCT u.VEH_BODY_STYL_ID, p.PRSN_ETHNICITY_ID, p.CRASH_ID, p.UNIT_NBR, p.PRSN_NBR
   FROM persons p JOIN units u ON p.CRASH_ID = u.CRASH_ID AND p.UNIT_NBR = u.UNIT_NBR
-  WHERE p.PRSN_ETHNICITY_ID NOT IN ({_sql_list(ETHNICITY_PLACEHOLDERS)})
-    AND u.VEH_BODY_STYL_ID NOT IN ({_sql_list(BODY_STYLE_PLACEHOLDERS)})
+  WHERE p.PRSN_ETHNICITY_ID NOT IN ({sql_list(ETHNICITY_PLACEHOLDERS)})
+    AND u.VEH_BODY_STYL_ID NOT IN ({sql_list(BODY_STYLE_PLACEHOLDERS)})
 ), c AS (SELECT VEH_BODY_STYL_ID, PRSN_ETHNICITY_ID, count(*) AS n FROM m GROUP BY 1, 2),
 r AS (SELECT *, row_number() OVER (PARTITION BY VEH_BODY_STYL_ID ORDER BY n DESC, PRSN_ETHNICITY_ID ASC) AS rn FROM c)
 SELECT VEH_BODY_STYL_ID, PRSN_ETHNICITY_ID, CAST(n AS BIGINT) AS n FROM r WHERE rn = 1
@@ -265,9 +266,9 @@ def insured_severe_no_property_count(tables: Tables, min_level_exclusive: int =
 INSURED_SEVERE_NO_PROPERTY_COUNT_SQL = f"""
 WITH u AS (
   SELECT DISTINCT CRASH_ID FROM units
-  WHERE FIN_RESP_TYPE_ID IN ({_sql_list(INSURED)})
-    AND TRY_CAST(NULLIF(regexp_extract(VEH_DMAG_SCL_1_ID, '^DAMAGED ([0-9]+)', 1), '') AS INTEGER) > 4
-    AND TRY_CAST(NULLIF(regexp_extract(VEH_DMAG_SCL_2_ID, '^DAMAGED ([0-9]+)', 1), '') AS INTEGER) > 4
+  WHERE FIN_RESP_TYPE_ID IN ({sql_list(INSURED)})
+    AND {SQL_DAMAGE_LEVEL.format(c="VEH_DMAG_SCL_1_ID")} > 4
+    AND {SQL_DAMAGE_LEVEL.format(c="VEH_DMAG_SCL_2_ID")} > 4
 ), d AS (SELECT DISTINCT CRASH_ID FROM damages WHERE DAMAGED_PROPERTY <> 'NONE')
 SELECT CAST(count(*) AS BIGINT) AS n FROM u WHERE CRASH_ID NOT IN (SELECT CRASH_ID FROM d)
 """
@@ -343,7 +344,7 @@ WITH colors AS (
 ), d AS (
   SELECT DISTINCT p.CRASH_ID, p.UNIT_NBR FROM persons p
   JOIN charges ch ON p.CRASH_ID = ch.CRASH_ID AND p.UNIT_NBR = ch.UNIT_NBR AND p.PRSN_NBR = ch.PRSN_NBR
-  WHERE starts_with(p.PRSN_TYPE_ID, 'DRIVER') AND p.DRVR_LIC_TYPE_ID IN ({_sql_list(LICENSED)})
+  WHERE starts_with(p.PRSN_TYPE_ID, 'DRIVER') AND p.DRVR_LIC_TYPE_ID IN ({sql_list(LICENSED)})
     AND contains(ch.CHARGE, 'SPEED')
 ), u AS (
   SELECT DISTINCT u.VEH_MAKE_ID, u.CRASH_ID, u.UNIT_NBR FROM units u

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crashlens.functions.scalar import is_integer_text
+from crashlens.plans.sqltext import SQL_SAFE_INT, sql_list
 from crashlens.operators import (
     count_pairs,
     count_rows,
@@ -44,14 +45,6 @@ from crashlens.schemas import (
 
 Tables = Mapping[str, DataFrame]
 
-# DuckDB spelling of "reads as a 32-bit integer" (see crashlens.functions.safe_int).
-SQL_SAFE_INT = "TRY_CAST(NULLIF(regexp_extract({c}, '^ *([+-]?[0-9]+)([.][0-9]*)? *$', 1), '') AS INTEGER)"
-
-
-def _sql_list(values) -> str:
-    return ", ".join("'" + v.replace("'", "''") + "'" for v in values)
-
-
 def male_death_records(tables: Tables, min_deaths_exclusive: int = 2) -> DataFrame:
     """Number of persons rows of males whose death counter exceeds two."""
     p = tables["persons"]
@@ -115,7 +108,7 @@ def licensed_hit_and_run(tables: Tables) -> DataFrame:
 LICENSED_HIT_AND_RUN_SQL = f"""
 SELECT CAST(count(*) AS BIGINT) AS n
 FROM persons p JOIN units u ON p.CRASH_ID = u.CRASH_ID
-WHERE p.DRVR_LIC_TYPE_ID IN ({_sql_list(LICENSED)}) AND u.VEH_HNR_FL = 'Y'
+WHERE p.DRVR_LIC_TYPE_ID IN ({sql_list(LICENSED)}) AND u.VEH_HNR_FL = 'Y'
 """
 
 
@@ -173,8 +166,8 @@ TOP_ETHNICITY_BY_BODY_STYLE_SQL = f"""
 WITH c AS (
   SELECT u.VEH_BODY_STYL_ID, p.PRSN_ETHNICITY_ID, count(*) AS n
   FROM persons p JOIN units u ON p.CRASH_ID = u.CRASH_ID
-  WHERE p.PRSN_ETHNICITY_ID NOT IN ({_sql_list(ETHNICITY_PLACEHOLDERS)})
-    AND u.VEH_BODY_STYL_ID NOT IN ({_sql_list(BODY_STYLE_PLACEHOLDERS)})
+  WHERE p.PRSN_ETHNICITY_ID NOT IN ({sql_list(ETHNICITY_PLACEHOLDERS)})
+    AND u.VEH_BODY_STYL_ID NOT IN ({sql_list(BODY_STYLE_PLACEHOLDERS)})
   GROUP BY 1, 2
 ), r AS (
   SELECT *, row_number() OVER (PARTITION BY VEH_BODY_STYL_ID ORDER BY n DESC, PRSN_ETHNICITY_ID ASC) AS rn FROM c
@@ -235,9 +228,9 @@ def insured_severe_no_property(tables: Tables) -> DataFrame:
 INSURED_SEVERE_NO_PROPERTY_SQL = f"""
 SELECT u.CRASH_ID, CAST(count(*) AS BIGINT) AS n
 FROM units u JOIN damages d ON u.CRASH_ID = d.CRASH_ID
-WHERE u.FIN_RESP_TYPE_ID IN ({_sql_list(INSURED)})
-  AND u.VEH_DMAG_SCL_1_ID > 'DAMAGED 4' AND u.VEH_DMAG_SCL_1_ID NOT IN ({_sql_list(DAMAGE_SCALE_PLACEHOLDERS)})
-  AND u.VEH_DMAG_SCL_2_ID > 'DAMAGED 4' AND u.VEH_DMAG_SCL_2_ID NOT IN ({_sql_list(DAMAGE_SCALE_PLACEHOLDERS)})
+WHERE u.FIN_RESP_TYPE_ID IN ({sql_list(INSURED)})
+  AND u.VEH_DMAG_SCL_1_ID > 'DAMAGED 4' AND u.VEH_DMAG_SCL_1_ID NOT IN ({sql_list(DAMAGE_SCALE_PLACEHOLDERS)})
+  AND u.VEH_DMAG_SCL_2_ID > 'DAMAGED 4' AND u.VEH_DMAG_SCL_2_ID NOT IN ({sql_list(DAMAGE_SCALE_PLACEHOLDERS)})
   AND d.DAMAGED_PROPERTY = 'NONE'
 GROUP BY u.CRASH_ID
 """
@@ -314,7 +307,7 @@ WITH colors AS (
 ), c AS (
   SELECT u.VEH_MAKE_ID, count(*) AS n
   FROM u JOIN charges ch ON u.CRASH_ID = ch.CRASH_ID JOIN persons p ON u.CRASH_ID = p.CRASH_ID
-  WHERE contains(ch.CHARGE, 'SPEED') AND p.DRVR_LIC_TYPE_ID IN ({_sql_list(LICENSED)})
+  WHERE contains(ch.CHARGE, 'SPEED') AND p.DRVR_LIC_TYPE_ID IN ({sql_list(LICENSED)})
   GROUP BY u.VEH_MAKE_ID
 ), r AS (
   SELECT CAST(row_number() OVER (ORDER BY n DESC, VEH_MAKE_ID ASC NULLS LAST) AS INTEGER) AS rank,

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from crashlens.functions.scalar import starts_with_driver
 from crashlens.operators import top_k_per_group
+from crashlens.plans.sqltext import sql_list
 from crashlens.schemas import INSURED, PERSON_KEY, UNIT_KEY
 
 Tables = Mapping[str, DataFrame]
@@ -168,10 +169,8 @@ def insured_share_by_make(tables: Tables) -> DataFrame:
     return counts.withColumn("share", _share("n_insured", "n_units"))
 
 
-INSURED_SHARE_BY_MAKE_SQL = """
-WITH f AS (SELECT CRASH_ID, UNIT_NBR, max(CASE WHEN FIN_RESP_TYPE_ID IN ('INSURANCE BINDER',
-             'LIABILITY INSURANCE POLICY', 'CERTIFICATE OF SELF-INSURANCE', 'CERTIFICATE OF DEPOSIT WITH COUNTY JUDGE',
-             'CERTIFICATE OF DEPOSIT WITH COMPTROLLER', 'SURETY BOND', 'PROOF OF LIABILITY INSURANCE')
+INSURED_SHARE_BY_MAKE_SQL = f"""
+WITH f AS (SELECT CRASH_ID, UNIT_NBR, max(CASE WHEN FIN_RESP_TYPE_ID IN ({sql_list(INSURED)})
              THEN 1 ELSE 0 END) AS h FROM units GROUP BY 1, 2),
 s AS (SELECT DISTINCT VEH_MAKE_ID, CRASH_ID, UNIT_NBR FROM units)
 SELECT s.VEH_MAKE_ID, CAST(count(*) AS BIGINT) AS n_units, CAST(sum(f.h) AS BIGINT) AS n_insured,

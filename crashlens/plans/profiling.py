@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from crashlens.functions.scalar import damage_level, is_valid_vin, is_zip5, normalise_text, safe_int
 from crashlens.operators import distinct_values
+from crashlens.plans.sqltext import SQL_DAMAGE_LEVEL, SQL_SAFE_INT
 from crashlens.schemas import FACTOR_COLUMNS, PERSON_KEY, TABLE_COLUMNS, UNIT_KEY
 
 Tables = Mapping[str, DataFrame]
@@ -102,13 +103,13 @@ def damage_scale_levels(tables: Tables) -> DataFrame:
     return counts.select("label", damage_level("label").alias("level"), "n_scale_1", "n_scale_2")
 
 
-DAMAGE_SCALE_LEVELS_SQL = """
+DAMAGE_SCALE_LEVELS_SQL = f"""
 WITH l AS (
   SELECT VEH_DMAG_SCL_1_ID AS label, 1 AS scale FROM units
   UNION ALL SELECT VEH_DMAG_SCL_2_ID, 2 FROM units
 )
 SELECT label,
-       TRY_CAST(NULLIF(regexp_extract(label, '^DAMAGED ([0-9]+)', 1), '') AS INTEGER) AS level,
+       {SQL_DAMAGE_LEVEL.format(c="label")} AS level,
        CAST(count(*) FILTER (WHERE scale = 1) AS BIGINT) AS n_scale_1,
        CAST(count(*) FILTER (WHERE scale = 2) AS BIGINT) AS n_scale_2
 FROM l GROUP BY label
@@ -123,10 +124,8 @@ def state_code_integer_values(tables: Tables) -> DataFrame:
     )
 
 
-STATE_CODE_INTEGER_VALUES_SQL = """
-SELECT VEH_LIC_STATE_ID,
-       TRY_CAST(NULLIF(regexp_extract(VEH_LIC_STATE_ID, '^ *([+-]?[0-9]+)([.][0-9]*)? *$', 1), '') AS INTEGER) AS as_int,
-       CAST(count(*) AS BIGINT) AS n
+STATE_CODE_INTEGER_VALUES_SQL = f"""
+SELECT VEH_LIC_STATE_ID, {SQL_SAFE_INT.format(c="VEH_LIC_STATE_ID")} AS as_int, CAST(count(*) AS BIGINT) AS n
 FROM units WHERE VEH_LIC_STATE_ID IS NOT NULL GROUP BY VEH_LIC_STATE_ID
 """
 
