@@ -17,6 +17,7 @@ from collections.abc import Mapping, Sequence
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -117,3 +118,9 @@ def fatality_risk_model(tables: Tables) -> DataFrame:
         F.col("label").cast("int").alias("label"),
         vector_to_array("probability")[1].cast("double").alias("score"),
     )
+
+
+def held_out_auc(scored: DataFrame) -> float:
+    """Area under the ROC curve of ``score`` against ``label`` over scored rows (distributed)."""
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="label", metricName="areaUnderROC")
+    return float(evaluator.evaluate(scored.select(F.col("score"), F.col("label").cast("double").alias("label"))))

@@ -6,9 +6,11 @@ Sinks are exactly-once: the Parquet file sink commits each micro-batch through i
 metadata log, and the running-count jobs rewrite their complete (small) result table per
 micro-batch, which is idempotent when a batch is replayed after a failure.
 
-Each ``start_*`` function starts the stream and returns the ``StreamingQuery``; each
-``run_*`` function processes everything available now (``trigger(availableNow=True)``),
-waits, and returns the target table, which suits scheduled incremental runs.
+Each ``start_*`` function starts the stream and returns the ``StreamingQuery``: with
+``available_now`` it processes what has landed and stops, otherwise it keeps running with
+micro-batches every ``interval`` (for example ``"1 minute"``). Each ``run_*`` function
+processes everything available now, waits, and returns the target table, which suits
+scheduled incremental runs.
 """
 
 from __future__ import annotations
@@ -36,6 +38,12 @@ def _read_stream(spark: SparkSession, landing: str, table: str, fmt: str, max_fi
     return reader.schema(schema_of(table)).load(landing)
 
 
+def _trigger(writer, available_now: bool, interval: str | None):
+    if available_now:
+        return writer.trigger(availableNow=True)
+    return writer.trigger(processingTime=interval) if interval else writer
+
+
 def _available_now(query: StreamingQuery) -> None:
     query.awaitTermination()
     err = query.exception()
@@ -45,12 +53,12 @@ def _available_now(query: StreamingQuery) -> None:
 
 def start_charge_ingest(
     spark: SparkSession, landing: str, target: str, checkpoint: str, fmt: str = "csv",
-    available_now: bool = True, max_files: int | None = None,
+    available_now: bool = True, max_files: int | None = None, interval: str | None = None,
 ) -> StreamingQuery:
     """Append every charges row of every landed file, typed as declared, to a Parquet table."""
     charges = _read_stream(spark, landing, "charges", fmt, max_files)
     writer = charges.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
-    writer = writer.trigger(availableNow=True) if available_now else writer
+    writer = _trigger(writer, available_now, interval)
     return writer.start(target)
 
 
@@ -62,7 +70,7 @@ def run_charge_ingest(spark: SparkSession, landing: str, target: str, checkpoint
 
 def start_units_dedup_ingest(
     spark: SparkSession, landing: str, target: str, checkpoint: str, fmt: str = "parquet",
-    available_now: bool = True, max_files: int | None = None,
+    available_now: bool = True, max_files: int | None = None, interval: str | None = None,
 ) -> StreamingQuery:
     """Append each distinct units row once, however many files repeat it, to a Parquet table.
 
@@ -73,7 +81,7 @@ def start_units_dedup_ingest(
     """
     units = _read_stream(spark, landing, "units", fmt, max_files).dropDuplicates()
     writer = units.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
-    writer = writer.trigger(availableNow=True) if available_now else writer
+    writer = _trigger(writer, available_now, interval)
     return writer.start(target)
 
 
@@ -92,7 +100,7 @@ def _overwrite_each_batch(target: str, fmt: str = "parquet"):
 
 def start_deaths_by_state(
     spark: SparkSession, landing: str, target: str, checkpoint: str, fmt: str = "parquet",
-    available_now: bool = True, max_files: int | None = None,
+    available_now: bool = True, max_files: int | None = None, interval: str | None = None,
 ) -> StreamingQuery:
     """Keep a running count of killed persons rows per driver licence state in ``target``."""
     persons = _read_stream(spark, landing, "persons", fmt, max_files)
@@ -106,7 +114,7 @@ def start_deaths_by_state(
         .option("checkpointLocation", checkpoint)
         .foreachBatch(_overwrite_each_batch(target))
     )
-    writer = writer.trigger(availableNow=True) if available_now else writer
+    writer = _trigger(writer, available_now, interval)
     return writer.start()
 
 
@@ -118,7 +126,7 @@ def run_deaths_by_state(spark: SparkSession, landing: str, target: str, checkpoi
 
 def start_speeding_charges_by_make(
     spark: SparkSession, landing: str, units: DataFrame, target: str, checkpoint: str, fmt: str = "csv",
-    available_now: bool = True, max_files: int | None = None,
+    available_now: bool = True, max_files: int | None = None, interval: str | None = None,
 ) -> StreamingQuery:
     """Keep a running count of speed-related charges per vehicle make in ``target``.
 
@@ -135,7 +143,7 @@ def start_speeding_charges_by_make(
         .option("checkpointLocation", checkpoint)
         .foreachBatch(_overwrite_each_batch(target))
     )
-    writer = writer.trigger(availableNow=True) if available_now else writer
+    writer = _trigger(writer, available_now, interval)
     return writer.start()
 
 

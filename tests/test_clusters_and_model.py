@@ -72,3 +72,11 @@ def test_risk_model_ranks_held_out_people(spark):
     assert scored and all(r["CRASH_ID"] % 5 == 0 for r in scored)
     assert all(0.0 <= r["score"] <= 1.0 for r in scored)
     assert auc([r["label"] for r in scored], [r["score"] for r in scored]) >= 0.70
+
+
+def test_held_out_auc_matches_brute_force(spark):
+    from crashlens.plans.risk_model import held_out_auc
+
+    rows = [(1, 0.9), (0, 0.8), (1, 0.7), (0, 0.3), (0, 0.2), (1, 0.2)]
+    df = spark.createDataFrame(rows, "label int, score double")
+    assert abs(held_out_auc(df) - auc([r[0] for r in rows], [r[1] for r in rows])) < 1e-9

@@ -78,3 +78,18 @@ def test_running_speeding_charges_by_make(spark, scratch):
     got = jobs.run_speeding_charges_by_make(spark, landing, units, target, ckpt)
     # Seven unit-1 speed charges (one repeated) on make X; six unit-2 ones on a NULL make.
     assert sorted(map(tuple, got.collect()), key=repr) == sorted([("X", 7), (None, 6)], key=repr)
+
+
+def test_continuous_charge_ingest_picks_up_new_files(spark, scratch):
+    src = table(spark, "charges", charges_rows())
+    landing, target, ckpt = (os.path.join(scratch, d) for d in ("landing", "target", "ckpt"))
+    land(src.where(F.col("CRASH_ID") <= 3), landing, "csv")
+    query = jobs.start_charge_ingest(spark, landing, target, ckpt, available_now=False, interval="1 second")
+    try:
+        query.processAllAvailable()
+        land(src.where(F.col("CRASH_ID") > 3), landing, "csv")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = spark.read.schema(src.schema).parquet(target)
+    assert multiset(got) == multiset(src)
