@@ -369,3 +369,81 @@ SELECT s.VEH_LIC_STATE_ID, CAST(count(*) AS BIGINT) AS n_units, CAST(sum(d.x) AS
 FROM s JOIN d ON s.CRASH_ID = d.CRASH_ID AND s.UNIT_NBR = d.UNIT_NBR
 GROUP BY s.VEH_LIC_STATE_ID
 """
+
+
+# A death time is 'HH:MM' or 'HHMM' (one- or two-digit hour).
+DEATH_TIME_PATTERN = r"^([0-9]{1,2}):?([0-9]{2})$"
+
+
+def death_hour(c: str | Column = "PRSN_DEATH_TIME") -> Column:
+    """Hour of day (0-23) of a death time text, NULL when missing or not a valid time."""
+    t = F.col(c) if isinstance(c, str) else c
+    hour = F.regexp_extract(t, DEATH_TIME_PATTERN, 1)
+    minute = F.regexp_extract(t, DEATH_TIME_PATTERN, 2)
+    h, m = hour.try_cast("int"), minute.try_cast("int")
+    return F.when((hour != "") & h.between(0, 23) & m.between(0, 59), h)
+
+
+def deaths_by_hour_of_day(tables: Tables) -> DataFrame:
+    """Killed persons per hour of day of death; hour NULL when the time is missing or invalid."""
+    killed = tables["persons"].where(F.col("PRSN_INJRY_SEV_ID") == "KILLED")
+    per_person = killed.select(death_hour().alias("hour"), *PERSON_KEY).distinct()
+    return per_person.groupBy("hour").agg(F.count(F.lit(1)).alias("n_killed"))
+
+
+DEATHS_BY_HOUR_OF_DAY_SQL = """
+WITH t AS (
+  SELECT TRY_CAST(NULLIF(regexp_extract(PRSN_DEATH_TIME, '^([0-9]{1,2}):?([0-9]{2})$', 1), '') AS INTEGER) AS h,
+         TRY_CAST(NULLIF(regexp_extract(PRSN_DEATH_TIME, '^([0-9]{1,2}):?([0-9]{2})$', 2), '') AS INTEGER) AS m,
+         CRASH_ID, UNIT_NBR, PRSN_NBR
+  FROM persons WHERE PRSN_INJRY_SEV_ID = 'KILLED'
+), k AS (
+  SELECT DISTINCT CASE WHEN h BETWEEN 0 AND 23 AND m BETWEEN 0 AND 59 THEN h END AS hour, CRASH_ID, UNIT_NBR, PRSN_NBR
+  FROM t
+)
+SELECT hour, CAST(count(*) AS BIGINT) AS n_killed FROM k GROUP BY hour
+"""
+
+# Blood-alcohol bands as (label, lower bound inclusive, upper bound exclusive); 0.08 is the
+# usual legal driving limit.
+BAC_BANDS = [("zero", 0.0, 1e-12), ("below_0.08", 1e-12, 0.08), ("0.08_to_0.15", 0.08, 0.15), ("0.15_plus", 0.15, None)]
+
+
+def bac_band(c: str | Column = "PRSN_BAC_TEST_RSLT") -> Column:
+    """Band of a blood-alcohol test result text such as '0.134' or '.134'; 'unreadable' otherwise."""
+    t = F.col(c) if isinstance(c, str) else c
+    x = t.try_cast("double")
+    expr = None
+    for label, lo, hi in BAC_BANDS:
+        cond = (x >= lo) if hi is None else ((x >= lo) & (x < hi))
+        expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))
+    return expr.otherwise(F.lit("unreadable"))
+
+
+def bac_level_outcomes(tables: Tables) -> DataFrame:
+    """Per blood-alcohol band of tested persons: distinct persons, those killed, and the rate."""
+    tested = tables["persons"].where(F.col("PRSN_BAC_TEST_RSLT").isNotNull())
+    rows = tested.select(bac_band().alias("bac_band"), *PERSON_KEY, "PRSN_INJRY_SEV_ID")
+    counts = _entity_rates(rows, "bac_band", PERSON_KEY, {"n_killed": F.col("PRSN_INJRY_SEV_ID") == "KILLED"}, "n_persons")
+    return counts.withColumn("killed_rate", _share("n_killed", "n_persons"))
+
+
+BAC_LEVEL_OUTCOMES_SQL = """
+WITH b AS (
+  SELECT CASE WHEN TRY_CAST(PRSN_BAC_TEST_RSLT AS DOUBLE) >= 0 AND TRY_CAST(PRSN_BAC_TEST_RSLT AS DOUBLE) < 1e-12 THEN 'zero'
+              WHEN TRY_CAST(PRSN_BAC_TEST_RSLT AS DOUBLE) >= 1e-12 AND TRY_CAST(PRSN_BAC_TEST_RSLT AS DOUBLE) < 0.08
+                THEN 'below_0.08'
+              WHEN TRY_CAST(PRSN_BAC_TEST_RSLT AS DOUBLE) >= 0.08 AND TRY_CAST(PRSN_BAC_TEST_RSLT AS DOUBLE) < 0.15
+                THEN '0.08_to_0.15'
+              WHEN TRY_CAST(PRSN_BAC_TEST_RSLT AS DOUBLE) >= 0.15 THEN '0.15_plus'
+              ELSE 'unreadable' END AS bac_band,
+         CRASH_ID, UNIT_NBR, PRSN_NBR, PRSN_INJRY_SEV_ID
+  FROM persons WHERE PRSN_BAC_TEST_RSLT IS NOT NULL
+), p AS (
+  SELECT bac_band, CRASH_ID, UNIT_NBR, PRSN_NBR, max(CASE WHEN PRSN_INJRY_SEV_ID = 'KILLED' THEN 1 ELSE 0 END) AS k
+  FROM b GROUP BY 1, 2, 3, 4
+)
+SELECT bac_band, CAST(count(*) AS BIGINT) AS n_persons, CAST(sum(k) AS BIGINT) AS n_killed,
+       CAST(sum(k) AS DOUBLE) / count(*) AS killed_rate
+FROM p GROUP BY bac_band
+"""

@@ -403,3 +403,13 @@ def top_offence_states(spark: SparkSession, root: str) -> DataFrame:
 def report_table_coded(spark: SparkSession, root: str) -> DataFrame:
     """The ten-row report with crash-level definitions, without writing it."""
     return report.report_table(open_tables(spark, root, "parquet")).select("analysis_no", "result")
+
+
+def deaths_by_hour_of_day(spark: SparkSession, root: str) -> DataFrame:
+    """Killed persons per hour of day of death; hour NULL when the time is missing or invalid."""
+    return outcomes.deaths_by_hour_of_day(_tables(spark, root, "persons"))
+
+
+def bac_level_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """Per blood-alcohol band of tested persons: distinct persons, those killed, and the rate."""
+    return outcomes.bac_level_outcomes(_tables(spark, root, "persons"))

@@ -72,6 +72,28 @@ def test_zip5(spark, text, expected):
     assert one_column(spark, [text]).select(zip5("v")).first()[0] == expected
 
 
+@pytest.mark.parametrize(
+    "text,hour",
+    [("09:30", 9), ("0930", 9), ("9:05", 9), ("23:59", 23), ("00:00", 0), ("24:00", None), ("12:60", None),
+     ("930", 9), ("abc", None), ("", None), (None, None), ("1:2", None)],
+)
+def test_death_hour(spark, text, hour):
+    from crashlens.plans.outcomes import death_hour
+
+    assert one_column(spark, [text]).select(death_hour("v")).first()[0] == hour
+
+
+@pytest.mark.parametrize(
+    "text,band",
+    [("0.000", "zero"), (".000", "zero"), ("0.05", "below_0.08"), (".080", "0.08_to_0.15"), ("0.149", "0.08_to_0.15"),
+     ("0.15", "0.15_plus"), ("0.3", "0.15_plus"), ("POS", "unreadable"), ("-0.1", "unreadable")],
+)
+def test_bac_band(spark, text, band):
+    from crashlens.plans.outcomes import bac_band
+
+    assert one_column(spark, [text]).select(bac_band("v")).first()[0] == band
+
+
 def _random_side(spark, rng, n, keys, labels):
     rows = [(rng.choice(keys), rng.choice(labels), rng.choice([None, 0, 1, 2, 5])) for _ in range(n)]
     return spark.createDataFrame(rows, "k long, label string, w int")
