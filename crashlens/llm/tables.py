@@ -2,8 +2,37 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
+
+
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """The rows, computed now and kept in the shared folder that `spark.checkpoint.dir` names.
+
+    Where neither it nor a checkpoint folder of the session is set, the warehouse is used, which is shared too.
+    """
+    context = rows.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        conf = rows.sparkSession.conf
+        context.setCheckpointDir(conf.get("spark.checkpoint.dir", None) or conf.get("spark.sql.warehouse.dir") + "/_checkpoints")
+    return rows.checkpoint()
+
+
+def number_within(rows: DataFrame, keys: list[str], order: list[str], name: str) -> DataFrame:
+    """Add `name`: numbers from 0 without gaps within each value of `keys`.
+
+    Rows of a key are dealt by a hash of `order` over as many parts as the session shuffles to, and each part is
+    numbered from the sum of the parts before it, so a key that holds most rows is no single task. `order` should
+    tell rows apart; equal rows are numbered in any order. `rows` is computed twice and must not change between.
+    """
+    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = rows.withColumn("_part", F.pmod(F.xxhash64(*order), F.lit(parts)))
+    counts = dealt.groupBy(*keys, "_part").agg(F.count("*").alias("_n"))
+    before = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = counts.select(*keys, "_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
+    within = F.row_number().over(Window.partitionBy(*keys, "_part").orderBy(*order)) - 1
+    return dealt.withColumn("_at", within).join(starts, [*keys, "_part"]).withColumn(name, F.col("_start") + F.col("_at")).drop("_part", "_at", "_start")
