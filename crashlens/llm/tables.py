@@ -36,3 +36,13 @@ def number_within(rows: DataFrame, keys: list[str], order: list[str], name: str)
     starts = counts.select(*keys, "_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
     within = F.row_number().over(Window.partitionBy(*keys, "_part").orderBy(*order)) - 1
     return dealt.withColumn("_at", within).join(starts, [*keys, "_part"]).withColumn(name, F.col("_start") + F.col("_at")).drop("_part", "_at", "_start")
+
+
+#: Rows of a narrow table that are sent to every task. A table with more is joined by a shuffle.
+MOST_BROADCAST = 200_000
+
+
+def small_if_counted(rows: DataFrame) -> DataFrame:
+    """The rows, computed and counted; marked for broadcast if there are at most `MOST_BROADCAST`."""
+    rows = checkpointed(rows)
+    return F.broadcast(rows) if rows.count() <= MOST_BROADCAST else rows
