@@ -8,7 +8,8 @@ places up in the plan. The driver sees no more than a count for each length and
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from array import array
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -21,16 +22,27 @@ from pyspark.sql import types as T
 from crashlens.llm.chunks import distinct_chunks, slices, text_bytes
 from crashlens.llm.pack_plan import plan_packing
 from crashlens.llm.tables import checkpointed, number_within, read_table
+from crashlens.llm.vocabulary import END_OF_TEXT, RANKS_FILE, encoding
 
-TOKENIZER_FILE = "byte_bpe_50k.json"
+#: Chunks whose ids a worker remembers; beyond that it starts afresh, with equal results.
+MOST_CHUNKS = 400_000
 
 
 @lru_cache(maxsize=1)
-def _tokenizer(file: str):
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    from tokenizers import Tokenizer
+def _ids_of_chunk(ranks_file: str) -> Callable[[str], bytes]:
+    """The ids of a chunk as unsigned 32-bit numbers. An end-of-text mark in a text is its own token."""
+    vocabulary, known = encoding(ranks_file), {}
 
-    return Tokenizer.from_file(file)
+    def ids(chunk: str) -> bytes:
+        if (found := known.get(chunk)) is None:
+            if len(known) > MOST_CHUNKS:
+                known.clear()
+            plain = END_OF_TEXT not in chunk
+            found = vocabulary.encode_ordinary(chunk) if plain else vocabulary.encode(chunk, allowed_special="all")
+            found = known[chunk] = array("I", found).tobytes()
+        return found
+
+    return ids
 
 
 def _word_starts(data: np.ndarray) -> np.ndarray:
@@ -41,19 +53,19 @@ def _word_starts(data: np.ndarray) -> np.ndarray:
     return marks
 
 
-def token_ids(texts: pa.Array, tokenizer_file: str) -> tuple[np.ndarray, np.ndarray]:
+def token_ids(texts: pa.Array, ranks_file: str) -> tuple[np.ndarray, np.ndarray]:
     """The token ids of all texts in one array, and the n + 1 offsets that part them."""
     chunks, codes, cuts = distinct_chunks(*text_bytes(texts), _word_starts)
-    found = [x.ids for x in _tokenizer(tokenizer_file).encode_batch_fast(chunks.to_pylist(), add_special_tokens=False)]
-    sizes = np.fromiter(map(len, found), np.int64, len(found))
-    pool = np.fromiter((i for ids in found for i in ids), np.uint32, sizes.sum())
+    own = list(map(_ids_of_chunk(ranks_file), chunks.to_pylist()))
+    sizes = np.fromiter(map(len, own), np.int64, len(own)) // 4
+    pool = np.frombuffer(b"".join(own), np.uint32)
     starts = np.cumsum(sizes) - sizes
     ends = np.concatenate(([0], np.cumsum(sizes[codes])))
     at = np.repeat(starts[codes] - ends[:-1], sizes[codes]) + np.arange(ends[-1])
     return pool[at], ends[cuts]
 
 
-def tokenised_pieces(docs: DataFrame, capacity: int = 2048, tokenizer_file: str | None = None, end_id: int = 0) -> DataFrame:
+def tokenised_pieces(docs: DataFrame, capacity: int = 2048, ranks_file: str | None = None, end_id: int = 0) -> DataFrame:
     """Documents as pieces of at most `capacity` tokens: doc_id, piece, start, length, ids, in document order.
 
     A document is its token ids and `end_id`. Only longer ones are cut, so that all pieces but the first are full.
@@ -61,7 +73,7 @@ def tokenised_pieces(docs: DataFrame, capacity: int = 2048, tokenizer_file: str
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+        file = ranks_file or os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE)
         for batch in (part for whole in batches for part in slices(whole, "text")):
             ids, cuts = token_ids(batch.column("text"), file)
             rows = []
@@ -115,10 +127,10 @@ def packed_sequences(placed: DataFrame, pieces: DataFrame) -> DataFrame:
     return both.groupBy("sequence_id").agg(joined.alias("ids"))
 
 
-def pack_documents(docs: DataFrame, capacity: int = 2048, tokenizer_file: str | None = None) -> DataFrame:
+def pack_documents(docs: DataFrame, capacity: int = 2048, ranks_file: str | None = None) -> DataFrame:
     """A place in a training sequence for every piece of every document: doc_id, piece, start, length, ids_crc32,
     sequence_id, offset. The checksum lets a later step that tokenises again prove that it has the same ids."""
-    pieces = tokenised_pieces(docs, capacity, tokenizer_file)
+    pieces = tokenised_pieces(docs, capacity, ranks_file)
     return pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")), capacity)
 
 

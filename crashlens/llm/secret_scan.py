@@ -7,20 +7,16 @@ is therefore reported, unless it is a digest, a UUID, a number or letters in one
 
 from __future__ import annotations
 
-import base64
 import os
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlens.llm.tables import read_table
-
-RANKS_FILE = "byte_bpe_50k.tiktoken"
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+from crashlens.llm.vocabulary import RANKS_FILE, encoding
 
 #: Kinds of spans, in the order in which spans with the same start are listed.
 KINDS = ("assign", "access", "hex", "random")
@@ -36,15 +32,6 @@ HARMLESS = re.compile(r"[0-9_=/+-]+|[A-Za-z]?[a-z=/_+-]+|[A-Z=/_+-]+|[0-9A-Fa-f]
 ALL_HEX = re.compile(r"[0-9a-f]+|[0-9A-F]+")
 
 
-@lru_cache(maxsize=1)
-def _encoding(ranks_file: str):
-    import tiktoken
-
-    with open(ranks_file, "rb") as lines:
-        ranks = {base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-
-
 def find_spans(text: str, ranks_file: str, most_per_token: float) -> list[tuple[int, int, int]]:
     """(start, kind, end) of every secret in a text, in code points, sorted."""
     spans = []
@@ -63,7 +50,7 @@ def find_spans(text: str, ranks_file: str, most_per_token: float) -> list[tuple[
             continue
         if len(m[0]) in DIGEST_LENGTHS and ALL_HEX.fullmatch(m[0]):
             continue
-        if len(m[0]) <= most_per_token * len(_encoding(ranks_file).encode_ordinary(m[0])):
+        if len(m[0]) <= most_per_token * len(encoding(ranks_file).encode_ordinary(m[0])):
             spans.append((m.start(), 3, m.end()))
     return sorted(spans)
 

@@ -12,13 +12,13 @@ import pytest
 from tokenizers import Tokenizer
 
 from crashlens.llm.pack_plan import plan_packing
-from crashlens.llm.packing import TOKENIZER_FILE, document_packing, pack_documents, packed_sequences, tokenised_pieces
+from crashlens.llm.packing import document_packing, pack_documents, packed_sequences, tokenised_pieces
 from tests.conftest import data_dir
 
 
 @pytest.fixture(scope="module")
 def tokenizer():
-    return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+    return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
 def check(rows, texts, tokenizer, capacity):
