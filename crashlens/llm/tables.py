@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -10,15 +12,22 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def checkpointed(rows: DataFrame) -> DataFrame:
-    """The rows, computed now and kept in the shared folder that `spark.checkpoint.dir` names.
+def _shared_root(spark: SparkSession) -> str:
+    """The folder in `spark.checkpoint.dir`, else the session's checkpoint folder, else one in the warehouse."""
+    named = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return named or spark.conf.get("spark.sql.warehouse.dir") + "/_checkpoints"
 
-    Where neither it nor a checkpoint folder of the session is set, the warehouse is used, which is shared too.
-    """
+
+def shared_folder(spark: SparkSession, name: str) -> str:
+    """The path of a new folder that all executors see."""
+    return f"{_shared_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """The rows, computed now and kept in the shared folder."""
     context = rows.sparkSession.sparkContext
     if not context.getCheckpointDir():
-        conf = rows.sparkSession.conf
-        context.setCheckpointDir(conf.get("spark.checkpoint.dir", None) or conf.get("spark.sql.warehouse.dir") + "/_checkpoints")
+        context.setCheckpointDir(_shared_root(rows.sparkSession))
     return rows.checkpoint()
 
 
@@ -46,3 +55,8 @@ def small_if_counted(rows: DataFrame) -> DataFrame:
     """The rows, computed and counted; marked for broadcast if there are at most `MOST_BROADCAST`."""
     rows = checkpointed(rows)
     return F.broadcast(rows) if rows.count() <= MOST_BROADCAST else rows
+
+
+def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of `docs` whose doc_id is not among `ids`. Rows without a doc_id stay."""
+    return docs.join(small_if_counted(ids.select("doc_id").distinct()), "doc_id", "left_anti").select(docs.columns)
