@@ -16,7 +16,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashlens.llm.tables import checkpointed, read_table
+from crashlens.llm.tables import checkpointed, read_table, small_if_counted
 
 SPACES = r"[\x20\x09-\x0D]+"
 SPACE_CHARACTERS = " \t\n\x0b\x0c\r"
@@ -91,11 +91,11 @@ def judge(docs: DataFrame, line_limit: int = 20, most_boilerplate: float = 0.7)
     read = checkpointed(read.withColumn("row", F.monotonically_increasing_id()))
     chars = F.aggregate("lines", F.lit(0).cast("long"), lambda n, x: n + x["chars"])
     lines = read.select("row", "source", chars.alias("all_chars"), F.explode("lines").alias("l")).select("row", "source", "all_chars", "l.*")
-    common = lines.groupBy("source", "line").count().filter(F.col("count") > line_limit).select("source", "line")
+    common = small_if_counted(lines.groupBy("source", "line").count().filter(F.col("count") > line_limit).select("source", "line"))
     found = checkpointed(lines.join(common, ["source", "line"]))  # few lines are common
     shares = found.groupBy("row").agg((F.sum("chars") > F.max("all_chars") / 2).alias("mostly_common"))
     others = found.join(shares.filter(~F.col("mostly_common")), "row", "left_semi")
-    boilerplate = others.groupBy("source", "line").count().filter(F.col("count") > line_limit).select("source", "line")
+    boilerplate = small_if_counted(others.groupBy("source", "line").count().filter(F.col("count") > line_limit).select("source", "line"))
     removed = found.join(boilerplate, ["source", "line"], "left_semi").groupBy("row").agg(F.sum("chars").alias("n_boilerplate"), F.max("all_chars").alias("all_chars"))
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     depleted = F.coalesce(F.col("n_boilerplate") > most_boilerplate * F.col("all_chars"), F.lit(False))
