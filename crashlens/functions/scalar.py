@@ -6,6 +6,8 @@ code generation: there is no Python UDF anywhere on these paths.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -63,6 +65,11 @@ def normalise_text(c: str | Column) -> Column:
     return F.upper(F.trim(F.regexp_replace(_col(c), r"\s+", " ")))
 
 
+def row_digest(columns: Sequence[str]) -> Column:
+    """SHA-256 of the values of ``columns`` in order; NULL differs from every value and equals NULL."""
+    return F.sha2(F.to_json(F.struct(*columns), {"ignoreNullFields": "false"}), 256)
+
+
 def as_text(c: str | Column) -> Column:
     """A value as report text; NULL is written ``'None'``."""
     return F.coalesce(_col(c).cast("string"), F.lit("None"))
@@ -87,14 +94,14 @@ def zip5(c: str | Column) -> Column:
     """Read a five-digit ZIP code from stored ZIP text, NULL when none can be read.
 
     ``'75067'`` stays, ``'4410'`` regains its lost leading zero (``'04410'``), and ZIP+4
-    text such as ``'31840-0917'`` or ``'318400917'`` keeps its first five digits. All-zero
-    codes and text with letters give NULL.
+    text such as ``'31840-0917'`` keeps its first five digits. All-zero codes and anything
+    else give NULL.
     """
     t = F.trim(_col(c))
     five = (
         F.when(t.rlike(r"^[0-9]{5}$"), t)
         .when(t.rlike(r"^[0-9]{3,4}$"), F.lpad(t, 5, "0"))
-        .when(t.rlike(r"^[0-9]{5}[- ]?[0-9]{4}$"), F.substring(t, 1, 5))
+        .when(t.rlike(r"^[0-9]{5}-[0-9]{4}$"), F.substring(t, 1, 5))
     )
     return F.when(five != "00000", five)
 

@@ -242,7 +242,7 @@ def filter_by_top_values_query(spark: SparkSession, root: str) -> DataFrame:
     """Units rows whose colour is among the ten commonest."""
     units = _t(spark, root, "units")
     top = coded.top_vehicle_colors({"units": units}, 10)
-    return filter_by_top_values(units, "VEH_COLOR_ID", top, 10).select(*UNIT_KEY, "VEH_COLOR_ID")
+    return filter_by_top_values(units, "VEH_COLOR_ID", top).select(*UNIT_KEY, "VEH_COLOR_ID")
 
 
 FILTER_BY_TOP_VALUES_SQL = """

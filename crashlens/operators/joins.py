@@ -16,9 +16,6 @@ from operator import mul
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest number of rows a top-N set may have and still be broadcast to every task.
-BROADCAST_ROW_LIMIT = 100_000
-
 
 def join_inner(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     """Many-to-many inner equi-join; the key columns appear once and NULL keys never match."""
@@ -30,18 +27,13 @@ def join_multiway(frames: Sequence[DataFrame], on: Sequence[str]) -> DataFrame:
     return reduce(lambda a, b: a.join(b, list(on), "inner"), frames)
 
 
-def filter_by_top_values(df: DataFrame, col: str, top: DataFrame, max_rows: int) -> DataFrame:
+def filter_by_top_values(df: DataFrame, col: str, top: DataFrame) -> DataFrame:
     """Keep rows of ``df`` whose ``col`` is among the values of ``top`` (one column, ``col``).
 
-    ``max_rows`` is the caller's proven bound on the size of ``top`` (it comes from a
-    ``limit``). Within :data:`BROADCAST_ROW_LIMIT` the set is broadcast, so the big side is
-    never shuffled; beyond it a shuffled semi join is used. The whole stays one plan: the
-    set is never collected to the driver.
+    ``top`` comes from a ``limit``, which bounds its size, so it is broadcast and the big side
+    is never shuffled. The whole stays one plan: the set is never collected to the driver.
     """
-    values = top.select(col)
-    if max_rows <= BROADCAST_ROW_LIMIT:
-        values = F.broadcast(values)
-    return df.join(values, col, "left_semi")
+    return df.join(F.broadcast(top.select(col)), col, "left_semi")
 
 
 def count_pairs(

@@ -315,8 +315,8 @@ def speeding_makes_by_driver(tables: Tables, k: int = 5, n_colors: int = 10, n_s
     units = tables["units"]
     colors = top_vehicle_colors(tables, n_colors)
     states = top_offence_states(tables, n_states)
-    chosen = filter_by_top_values(units, "VEH_COLOR_ID", colors, n_colors)
-    chosen = filter_by_top_values(chosen, "VEH_LIC_STATE_ID", states, n_states)
+    chosen = filter_by_top_values(units, "VEH_COLOR_ID", colors)
+    chosen = filter_by_top_values(chosen, "VEH_LIC_STATE_ID", states)
     # Every join input is first reduced to distinct keys, so repeated rows never pile up
     # in one task.
     speed = tables["charges"].where(F.col("CHARGE").contains("SPEED")).select(*PERSON).distinct()

@@ -1,23 +1,7 @@
 """Crashes linked through shared vehicles.
 
-Crashes that share a valid VIN, directly or through a chain of other crashes, form one
-cluster. This is connected components on the bipartite graph of (VIN, crash) edges,
-computed with DataFrame joins and aggregations:
-
-1. every crash starts labelled with its own id;
-2. each VIN takes the smallest label of its crashes, and each crash the smallest label
-   of its VINs (two grouped ``min`` aggregates, combined map-side);
-3. a pointer-jumping step replaces each label by the label of that label's crash, which
-   halves the remaining path lengths;
-4. repeat until no label changes (labels only decrease, so an unchanged sum of labels
-   means an unchanged labelling).
-
-Labels only ever decrease and stay inside the component, so the fixed point labels every
-crash with the smallest crash id of its cluster. Each round's labels are written with a
-reliable ``checkpoint()`` (to the cluster's shared ``spark.checkpoint.dir``), which cuts
-the lineage so the plan stays small and a lost executor recomputes one round, not all.
-A VIN found in a huge number of crashes is a skewed join key on the edge side only; the
-label side has one row per VIN, so adaptive execution can split the hot partition.
+Crashes that share a valid VIN, directly or through a chain of other crashes, form one cluster: the
+connected components of a graph in which every crash is linked to the first crash of each of its vehicles.
 """
 
 from __future__ import annotations
@@ -28,61 +12,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crashlens.functions.scalar import is_valid_vin
-from crashlens.runtime import checkpoint_dir
+from crashlens.operators.components import connected_components
 
 Tables = Mapping[str, DataFrame]
 
 
-def vin_crash_edges(units: DataFrame) -> DataFrame:
-    """Distinct (VIN, CRASH_ID) pairs of valid VINs: the edges of the crash-vehicle graph."""
-    return units.where(is_valid_vin("VIN")).select("VIN", "CRASH_ID").distinct()
-
-
-def _propagate(edges: DataFrame, labels: DataFrame) -> DataFrame:
-    vin_label = edges.join(labels, "CRASH_ID").groupBy("VIN").agg(F.min("cluster_id").alias("_vl"))
-    crash_label = edges.join(vin_label, "VIN").groupBy("CRASH_ID").agg(F.min("_vl").alias("cluster_id"))
-    hop = crash_label.select(F.col("CRASH_ID").alias("_via"), F.col("cluster_id").alias("_jump"))
-    jumped = crash_label.join(hop, crash_label["cluster_id"] == hop["_via"], "left")
-    return jumped.select("CRASH_ID", F.least("cluster_id", F.coalesce("_jump", "cluster_id")).alias("cluster_id"))
-
+def vehicle_crash_clusters(tables: Tables) -> DataFrame:
+    """One row per crash with a valid VIN and its cluster id, the smallest crash id of the cluster.
 
-def crash_cluster_labels(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
-    """``(CRASH_ID, cluster_id)`` for every crash in ``edges``: its component's smallest id.
-
-    Requires a checkpoint folder on the session; raises ``RuntimeError`` if ``max_rounds``
-    pass without convergence.
+    A crash that shares no vehicle is its own cluster. Needs a checkpoint folder on the session.
     """
-    spark = edges.sparkSession
-    if not checkpoint_dir(spark):
-        raise ValueError("crash clustering checkpoints each round: set spark.checkpoint.dir on the session")
-    edges = edges.checkpoint()
-    labels = edges.select("CRASH_ID").distinct().withColumn("cluster_id", F.col("CRASH_ID")).checkpoint()
-    total = _label_total(labels)
-    for _ in range(max_rounds):
-        labels = _propagate(edges, labels).checkpoint()
-        # Every label only ever decreases, so an unchanged total means no label changed.
-        new_total = _label_total(labels)
-        if new_total == total:
-            return labels
-        total = new_total
-    raise RuntimeError(f"crash clusters did not converge in {max_rounds} rounds")
-
-
-def _label_total(labels: DataFrame):
-    return labels.agg(F.sum(F.col("cluster_id").cast("decimal(38,0)"))).first()[0]
-
-
-def vehicle_crash_clusters(tables: Tables, max_rounds: int = 64) -> DataFrame:
-    """One row per crash with a valid VIN: its cluster id (smallest crash id of the cluster),
-    the number of crashes in the cluster and the number of distinct valid VINs linking them."""
-    edges = vin_crash_edges(tables["units"])
-    labels = crash_cluster_labels(edges, max_rounds)
-    sizes = labels.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("n_crashes"))
-    vins = (
-        edges.join(labels, "CRASH_ID")
-        .select("cluster_id", "VIN")
-        .distinct()
-        .groupBy("cluster_id")
-        .agg(F.count(F.lit(1)).alias("n_vins"))
-    )
-    return labels.join(sizes, "cluster_id").join(vins, "cluster_id").select("CRASH_ID", "cluster_id", "n_crashes", "n_vins")
+    seen = tables["units"].where(is_valid_vin("VIN")).select("VIN", "CRASH_ID").distinct().checkpoint()
+    first = seen.groupBy("VIN").agg(F.min("CRASH_ID").alias("first")).checkpoint()
+    links = seen.join(first, "VIN").select(F.col("CRASH_ID").alias("a"), F.col("first").alias("b"))
+    return connected_components(links).toDF("CRASH_ID", "cluster_id")

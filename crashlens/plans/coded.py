@@ -282,8 +282,8 @@ def speeding_makes(tables: Tables, k: int = 5, n_colors: int = 10, n_states: int
     units = tables["units"]
     colors = top_vehicle_colors(tables, n_colors)
     states = top_states_by_name(tables, n_states)
-    chosen = filter_by_top_values(units, "VEH_COLOR_ID", colors, n_colors)
-    chosen = filter_by_top_values(chosen, "VEH_LIC_STATE_ID", states, n_states)
+    chosen = filter_by_top_values(units, "VEH_COLOR_ID", colors)
+    chosen = filter_by_top_values(chosen, "VEH_LIC_STATE_ID", states)
     charges = tables["charges"].where(F.col("CHARGE").contains("SPEED")).select("CRASH_ID")
     persons = tables["persons"].where(F.col("DRVR_LIC_TYPE_ID").isin(LICENSED)).select("CRASH_ID")
     triples = count_pairs(

@@ -14,7 +14,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crashlens.functions.scalar import damage_level, is_valid_vin, is_zip5, normalise_text, safe_int
+from crashlens.functions.scalar import damage_level, is_valid_vin, is_zip5, normalise_text, row_digest, safe_int
 from crashlens.operators import distinct_values
 from crashlens.plans.sqltext import SQL_DAMAGE_LEVEL, SQL_SAFE_INT
 from crashlens.schemas import FACTOR_COLUMNS, PERSON_KEY, TABLE_COLUMNS, UNIT_KEY
@@ -131,8 +131,8 @@ FROM units WHERE VEH_LIC_STATE_ID IS NOT NULL GROUP BY VEH_LIC_STATE_ID
 
 
 def _key_duplicates(df: DataFrame, key: Sequence[str]) -> DataFrame:
-    # Distinct full rows with their multiplicity, then per key: rows and versions.
-    versions = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    # Versions of a row are told apart by a digest, so full rows are not shuffled.
+    versions = df.select(*key, row_digest(df.columns).alias("_row")).groupBy(*key, "_row").agg(F.count(F.lit(1)).alias("_copies"))
     per_key = versions.groupBy(*key).agg(
         F.sum("_copies").alias("n_rows"), F.count(F.lit(1)).alias("n_versions")
     )
@@ -226,54 +226,43 @@ UNION ALL SELECT 'zip_format', CAST(count(*) FILTER (WHERE DRVR_ZIP IS NOT NULL
 def unit_total_injury_mismatch(tables: Tables) -> DataFrame:
     """Units rows whose total-injury counter differs from its three injury-class counters.
 
-    The total is meant to be incapacitating + non-incapacitating + possible injuries. Rows
-    with any of the four counters NULL cannot be checked and are left out. One row per
-    distinct (unit key, four counters) with n, its number of rows.
+    ``parts_sum`` is incapacitating + non-incapacitating + possible injuries. Rows with any of
+    the four counters NULL cannot be checked and are left out. One row per distinct (unit key,
+    total, parts_sum) with n, its number of rows.
     """
-    u = tables["units"]
     parts = F.col("INCAP_INJRY_CNT") + F.col("NONINCAP_INJRY_CNT") + F.col("POSS_INJRY_CNT")
-    bad = u.where(F.col("TOT_INJRY_CNT") != parts)
-    return bad.groupBy(
-        *UNIT_KEY, "INCAP_INJRY_CNT", "NONINCAP_INJRY_CNT", "POSS_INJRY_CNT", "TOT_INJRY_CNT"
-    ).agg(F.count(F.lit(1)).alias("n")).withColumn("expected_total", parts)
+    units = tables["units"].select(*UNIT_KEY, "TOT_INJRY_CNT", parts.alias("parts_sum"))
+    bad = units.where(F.col("TOT_INJRY_CNT") != F.col("parts_sum"))
+    return bad.groupBy(*bad.columns).agg(F.count(F.lit(1)).alias("n"))
 
 
 UNIT_TOTAL_INJURY_MISMATCH_SQL = """
-SELECT CRASH_ID, UNIT_NBR, INCAP_INJRY_CNT, NONINCAP_INJRY_CNT, POSS_INJRY_CNT, TOT_INJRY_CNT,
-       CAST(count(*) AS BIGINT) AS n, INCAP_INJRY_CNT + NONINCAP_INJRY_CNT + POSS_INJRY_CNT AS expected_total
+SELECT CRASH_ID, UNIT_NBR, TOT_INJRY_CNT, INCAP_INJRY_CNT + NONINCAP_INJRY_CNT + POSS_INJRY_CNT AS parts_sum,
+       CAST(count(*) AS BIGINT) AS n
 FROM units WHERE TOT_INJRY_CNT <> INCAP_INJRY_CNT + NONINCAP_INJRY_CNT + POSS_INJRY_CNT
 GROUP BY ALL
 """
 
 
 def unit_deaths_below_persons_killed(tables: Tables) -> DataFrame:
-    """Units whose recorded death count is below the number of their own persons killed.
+    """Units whose recorded death count is missing or below the number of their own persons killed.
 
-    A unit's recorded deaths are the largest ``DEATH_CNT`` over its rows (NULL read as 0);
-    its killed persons are the distinct person keys with a ``KILLED`` row under the unit.
+    A unit's recorded deaths are the largest ``DEATH_CNT`` over its rows, NULL if none has one;
+    its killed persons are the distinct person numbers with a ``KILLED`` row under the unit.
     """
-    units = tables["units"].groupBy(*UNIT_KEY).agg(F.max("DEATH_CNT").alias("_d"))
-    killed = (
-        tables["persons"]
-        .where(F.col("PRSN_INJRY_SEV_ID") == "KILLED")
-        .select(*PERSON_KEY)
-        .distinct()
-        .groupBy(*UNIT_KEY)
-        .agg(F.count(F.lit(1)).alias("n_killed"))
-    )
-    joined = units.join(killed, UNIT_KEY, "inner").select(
-        *UNIT_KEY, F.coalesce(F.col("_d"), F.lit(0)).alias("recorded_deaths"), "n_killed"
-    )
-    return joined.where(F.col("recorded_deaths") < F.col("n_killed"))
+    units = tables["units"].groupBy(*UNIT_KEY).agg(F.max("DEATH_CNT").alias("unit_deaths"))
+    persons = tables["persons"].where((F.col("PRSN_INJRY_SEV_ID") == "KILLED") & F.col("PRSN_NBR").isNotNull())
+    killed = persons.select(*PERSON_KEY).distinct().groupBy(*UNIT_KEY).agg(F.count(F.lit(1)).alias("killed"))
+    return units.join(killed, UNIT_KEY).where(F.col("unit_deaths").isNull() | (F.col("unit_deaths") < F.col("killed")))
 
 
 UNIT_DEATHS_BELOW_PERSONS_KILLED_SQL = """
-WITH u AS (SELECT CRASH_ID, UNIT_NBR, coalesce(max(DEATH_CNT), 0) AS recorded_deaths FROM units GROUP BY 1, 2),
-k AS (SELECT CRASH_ID, UNIT_NBR, count(*) AS n_killed FROM
-      (SELECT DISTINCT CRASH_ID, UNIT_NBR, PRSN_NBR FROM persons WHERE PRSN_INJRY_SEV_ID = 'KILLED') GROUP BY 1, 2)
-SELECT u.CRASH_ID, u.UNIT_NBR, u.recorded_deaths, CAST(k.n_killed AS BIGINT) AS n_killed
+WITH u AS (SELECT CRASH_ID, UNIT_NBR, max(DEATH_CNT) AS unit_deaths FROM units GROUP BY 1, 2),
+k AS (SELECT CRASH_ID, UNIT_NBR, count(DISTINCT PRSN_NBR) AS killed FROM persons
+      WHERE PRSN_INJRY_SEV_ID = 'KILLED' GROUP BY 1, 2)
+SELECT u.CRASH_ID, u.UNIT_NBR, u.unit_deaths, CAST(k.killed AS BIGINT) AS killed
 FROM u JOIN k ON u.CRASH_ID = k.CRASH_ID AND u.UNIT_NBR = k.UNIT_NBR
-WHERE u.recorded_deaths < k.n_killed
+WHERE k.killed >= 1 AND (u.unit_deaths IS NULL OR u.unit_deaths < k.killed)
 """
 
 

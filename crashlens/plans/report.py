@@ -9,7 +9,6 @@ items ordered by style; a NULL label is ``'None'`` and an answer with no rows is
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -18,7 +17,6 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from crashlens.functions.scalar import join_ranked, label_pair
 from crashlens.plans import asked, coded
-from crashlens.runtime import remove_own_path
 from crashlens.schemas import TABLE_NAMES
 from crashlens.sources.readers import check_format, load_tables, scan_csv, scan_format
 from crashlens.sources.writers import one_partition, sink_format, sink_single_csv
@@ -27,6 +25,8 @@ Tables = Mapping[str, DataFrame]
 
 # Crash ids listed in the as-coded answer 9 before the list is cut with ',...'.
 ID_LIST_LIMIT = 10_000
+# The whole list is written as a Parquet table in a folder named like the report's, with this at its end.
+ID_TABLE_SUFFIX = "-analysis-9-crashes"
 
 
 def _count_cell(df: DataFrame) -> Column:
@@ -141,11 +141,11 @@ def run_report(spark: SparkSession, settings: Mapping) -> DataFrame:
     ``settings`` holds ``inputs`` (table name to path), ``output`` (a folder),
     ``input_format`` and ``output_format`` (csv by default), and optionally ``variant``
     (``'coded'`` or ``'asked'``) and ``id_limit``. A missing input raises ``ValueError``
-    naming every missing path before any work starts. All ten answers are computed into a
-    staging folder first, so if any analysis fails nothing is written and an earlier report
-    stays; the report then replaces the output folder as one CSV file with a header line
-    (``overwrite``), so a rerun after a stop leaves one complete report. Returns the report
-    as read back from the output folder.
+    naming every missing path before any work starts. All ten answers are computed before the
+    output folder is touched, so if any analysis fails an earlier report stays; the report then
+    replaces it as one CSV file with a header line. Variant ``'coded'`` also writes every crash id
+    of answer 9, whose cell in the report may be cut, beside the report. Returns the report as read
+    back from the output folder.
     """
     inputs = dict(settings["inputs"])
     absent = [t for t in TABLE_NAMES if t not in inputs]
@@ -158,19 +158,16 @@ def run_report(spark: SparkSession, settings: Mapping) -> DataFrame:
         raise ValueError(f"missing input paths: {', '.join(missing)}")
     output = str(settings["output"]).rstrip("/")
     tables = load_tables(spark, {t: inputs[t] for t in TABLE_NAMES}, in_fmt)
-    report = report_table(tables, settings.get("variant", "coded"), int(settings.get("id_limit", ID_LIST_LIMIT)))
-
-    staging = f"{output}.staging-{uuid.uuid4().hex}"
-    try:
-        sink_format(report, staging, "parquet")
-        staged = spark.read.parquet(staging)
-        keep = ["analysis_no", "result"]
-        if out_fmt == "csv":
-            sink_single_csv(staged, output, order=["analysis_order"], keep=keep)
-        else:
-            sink_format(one_partition(staged, ["analysis_order"], keep), output, out_fmt)
-    finally:
-        remove_own_path(spark, staging)
+    variant = settings.get("variant", "coded")
+    report = report_table(tables, variant, int(settings.get("id_limit", ID_LIST_LIMIT)))
+
+    keep = ["analysis_no", "result"]
+    if out_fmt == "csv":
+        sink_single_csv(report, output, order=["analysis_order"], keep=keep)
+    else:
+        sink_format(one_partition(report, ["analysis_order"], keep), output, out_fmt)
+    if variant == "coded":
+        sink_format(coded.insured_severe_no_property(tables), f"{output}{ID_TABLE_SUFFIX}", "parquet")
     return read_report(spark, output, out_fmt)
 
 

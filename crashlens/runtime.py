@@ -66,25 +66,3 @@ def list_data_files(spark: SparkSession, path: str) -> list[str]:
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     names = [s.getPath().getName() for s in fs.listStatus(hpath) if s.isFile()]
     return sorted(n for n in names if not n.startswith(("_", ".")))
-
-
-def scale_settings(input_bytes: int, total_cores: int) -> dict[str, str]:
-    """Session settings sized for a given input volume and cluster core count.
-
-    Shuffles here run after partial aggregation, so they are much smaller than the input:
-    the initial shuffle width is one partition per GiB of input, at least two waves of
-    tasks over all cores and at most 100,000 (beyond that the number of shuffle blocks,
-    mappers times reducers, dominates). Adaptive execution then coalesces small partitions
-    and splits skewed ones at run time. Scan splits grow to 512 MB for
-    inputs over 10 TiB to keep the task count manageable. At 100 TB on 8,000 cores this
-    gives 100,000 shuffle partitions and 512 MB splits.
-    """
-    shuffle = min(100_000, max(2 * total_cores, -(-input_bytes // 1024**3)))
-    split = 512 * 1024 * 1024 if input_bytes > 10 * 1024**4 else 128 * 1024 * 1024
-    return {
-        "spark.sql.shuffle.partitions": str(shuffle),
-        "spark.sql.files.maxPartitionBytes": str(split),
-        "spark.sql.adaptive.enabled": "true",
-        "spark.sql.adaptive.coalescePartitions.enabled": "true",
-        "spark.sql.adaptive.skewJoin.enabled": "true",
-    }

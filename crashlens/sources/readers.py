@@ -98,13 +98,6 @@ def scan_format(spark: SparkSession, path: str, fmt: str, table: str | None = No
         except Exception as err:
             raise ValueError(f"cannot read json input at {path!r}: {err}") from err
         return conform(df, schema_of(table))
-    if table and fmt in ("parquet", "orc"):
-        # Typed columnar files: bind the declared schema up front. Columns are matched by
-        # name, and Spark skips the footer-reading job it would run to infer a schema.
-        try:
-            return spark.read.schema(schema_of(table)).format(fmt).load(path)
-        except Exception as err:
-            raise ValueError(f"cannot read {fmt} input at {path!r}: {err}") from err
     df = _load(spark, path, fmt)
     return conform(df, schema_of(table)) if table else df
 

@@ -1,16 +1,19 @@
 """Sinks: one-file CSV reports, any named format, and parallel headerless CSV.
 
-Writes go through Spark's file commit protocol: task output is staged and only moved into
-place when the job commits, so a job that fails part way leaves no data files behind and
-a rerun with ``overwrite`` leaves exactly one copy.
+Replacing a folder has two steps: all rows are computed and written to a staging folder beside
+the target, and only then copied over what the target held. A job that fails while it computes
+leaves the earlier copy whole. If the copying itself fails, the staging folder stays and the
+error names it.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 
+from crashlens.runtime import remove_own_path
 from crashlens.sources.readers import CSV_OPTIONS, check_format
 
 
@@ -30,6 +33,22 @@ def _write(df: DataFrame, path: str, fmt: str, mode: str, header: bool) -> None:
         raise ValueError(f"cannot write {fmt} output to {path!r}: {err}") from err
 
 
+def _replace(df: DataFrame, path: str, fmt: str, order: Sequence[Column | str] = (), keep: Sequence[str] | None = None, single_file: bool = False) -> None:
+    spark = df.sparkSession
+    staging = f"{path.rstrip('/')}.staging-{uuid.uuid4().hex}"
+    try:
+        _write(df, staging, "parquet", "errorifexists", header=True)
+    except Exception:
+        remove_own_path(spark, staging)
+        raise
+    staged = spark.read.schema(df.schema).parquet(staging)
+    try:
+        _write(one_partition(staged, order, keep) if single_file else staged, path, fmt, "overwrite", header=True)
+    except Exception as err:
+        raise ValueError(f"cannot replace {path!r}; the new rows are in {staging!r}: {err}") from err
+    remove_own_path(spark, staging)
+
+
 def one_partition(df: DataFrame, order: Sequence[Column | str] = (), keep: Sequence[str] | None = None) -> DataFrame:
     """``df`` in a single partition, sorted by ``order``, then projected to ``keep``.
 
@@ -50,7 +69,7 @@ def sink_single_csv(
     For small results only: all rows meet in one task. ``order`` sorts the file's rows and
     ``keep`` names the columns written (default: all).
     """
-    _write(one_partition(df, order, keep), path, "csv", "overwrite", header=True)
+    _replace(df, path, "csv", order, keep, single_file=True)
 
 
 def sink_format(df: DataFrame, path: str, fmt: str, single_file: bool = False) -> None:
@@ -61,8 +80,7 @@ def sink_format(df: DataFrame, path: str, fmt: str, single_file: bool = False) -
     ``ValueError`` before anything is written.
     """
     fmt = check_format(fmt)
-    out = one_partition(df) if single_file else df
-    _write(out, path, fmt, "overwrite", header=True)
+    _replace(df, path, fmt, single_file=single_file)
 
 
 def sink_plain_csv(df: DataFrame, path: str) -> None:

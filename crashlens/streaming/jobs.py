@@ -19,13 +19,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from crashlens.functions.scalar import row_digest
 from crashlens.schemas import UNIT_KEY, schema_of, text_schema_of
 from crashlens.sources.readers import CSV_OPTIONS, check_format, conform
+from crashlens.sources.writers import sink_format
 
 
 def _read_stream(spark: SparkSession, landing: str, table: str, fmt: str, max_files: int | None) -> DataFrame:
     fmt = check_format(fmt)
-    reader = spark.readStream.format(fmt)
+    # By default Spark skips files dated more than a week before the newest one seen. Extracts may arrive late.
+    reader = spark.readStream.format(fmt).option("maxFileAge", "36500d")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
     if fmt == "csv":
@@ -74,12 +77,13 @@ def start_units_dedup_ingest(
 ) -> StreamingQuery:
     """Append each distinct units row once, however many files repeat it, to a Parquet table.
 
-    The rows already written are remembered in the stream's state store (keyed by the full
-    row, NULL equal to NULL), which lives in the checkpoint and survives restarts. On large
+    The rows already written are remembered in the stream's state store by a digest of the
+    full row (NULL equal to NULL), which lives in the checkpoint and survives restarts. On large
     histories, run the session with the RocksDB state store provider so this state spills
     to local disk instead of executor memory.
     """
-    units = _read_stream(spark, landing, "units", fmt, max_files).dropDuplicates()
+    units = _read_stream(spark, landing, "units", fmt, max_files)
+    units = units.withColumn("_row", row_digest(units.columns)).dropDuplicates(["_row"]).drop("_row")
     writer = units.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
     writer = _trigger(writer, available_now, interval)
     return writer.start(target)
@@ -93,7 +97,7 @@ def run_units_dedup_ingest(spark: SparkSession, landing: str, target: str, check
 
 def _overwrite_each_batch(target: str, fmt: str = "parquet"):
     def write(batch: DataFrame, _epoch: int) -> None:
-        batch.write.format(fmt).mode("overwrite").save(target)
+        sink_format(batch, target, fmt)
 
     return write
 
@@ -136,7 +140,7 @@ def start_speeding_charges_by_make(
     """
     charges = _read_stream(spark, landing, "charges", fmt, max_files)
     speed = charges.where(F.upper(F.col("CHARGE")).contains("SPEED")).select(*UNIT_KEY)
-    makes = units.select(*UNIT_KEY, "VEH_MAKE_ID").distinct()
+    makes = units.select(*UNIT_KEY, "VEH_MAKE_ID").distinct().checkpoint()  # read by every micro-batch
     counts = speed.join(makes, UNIT_KEY, "inner").groupBy("VEH_MAKE_ID").agg(F.count(F.lit(1)).alias("n"))
     writer = (
         counts.writeStream.outputMode("complete")

@@ -31,14 +31,14 @@ def brute_force_clusters(edges):
     members = {}
     for _, crash in edges:
         members.setdefault(find(("c", crash)), set()).add(crash)
-    return {c: (min(m), len(m)) for m in members.values() for c in m}
+    return {c: min(m) for m in members.values() for c in m}
 
 
 def test_chain_of_shared_vins_is_one_cluster(spark):
     u = [unit(crash=5, VIN=VIN_A), unit(crash=3, VIN=VIN_A), unit(crash=3, unit_nbr=2, VIN=VIN_B),
          unit(crash=9, VIN=VIN_B), unit(crash=7, VIN=VIN_C), unit(crash=8, VIN="UNKNOWN"), unit(crash=8, VIN="0")]
-    got = {r["CRASH_ID"]: (r["cluster_id"], r["n_crashes"]) for r in vehicle_crash_clusters(tables(spark, units=u)).collect()}
-    assert got == {5: (3, 3), 3: (3, 3), 9: (3, 3), 7: (7, 1)}
+    got = {r["CRASH_ID"]: r["cluster_id"] for r in vehicle_crash_clusters(tables(spark, units=u)).collect()}
+    assert got == {5: 3, 3: 3, 9: 3, 7: 7}
 
 
 def test_clusters_match_union_find_on_table(spark):
@@ -47,7 +47,7 @@ def test_clusters_match_union_find_on_table(spark):
         f"SELECT DISTINCT VIN, CRASH_ID FROM '{root}/units.parquet' "
         "WHERE regexp_full_match(VIN, '[0-9A-HJ-NPR-Z]{17}')"
     ).fetchall()
-    got = {r["CRASH_ID"]: (r["cluster_id"], r["n_crashes"]) for r in queries.vehicle_crash_clusters(spark, root).collect()}
+    got = {r["CRASH_ID"]: r["cluster_id"] for r in queries.vehicle_crash_clusters(spark, root).collect()}
     assert got == brute_force_clusters(edges)
 
 

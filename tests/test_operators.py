@@ -65,7 +65,7 @@ def test_normalise_text_folds_case_and_spacing(spark):
 
 @pytest.mark.parametrize(
     "text,expected",
-    [("75067", "75067"), ("4410", "04410"), ("31840-0917", "31840"), ("318400917", "31840"), ("00000", None),
+    [("75067", "75067"), ("4410", "04410"), ("31840-0917", "31840"), ("318400917", None), ("31840 0917", None), ("00000", None),
      ("ABCDE", None), (None, None), (" 75067 ", "75067")],
 )
 def test_zip5(spark, text, expected):
@@ -204,15 +204,3 @@ def test_building_an_analysis_runs_no_job(spark):
     asked.speeding_makes_by_driver(tables)
     coded.injury_makes_3rd_to_5th(tables)
     assert len(tracker.getJobIdsForGroup(None)) == before
-
-
-def test_scale_settings_grow_with_input():
-    from crashlens.runtime import scale_settings
-
-    small = scale_settings(50 * 1024**2, 8)
-    big = scale_settings(100 * 1024**4, 8000)
-    assert int(small["spark.sql.shuffle.partitions"]) == 16
-    assert int(big["spark.sql.shuffle.partitions"]) == 100_000
-    assert int(scale_settings(2 * 1024**4, 100)["spark.sql.shuffle.partitions"]) == 2048
-    assert big["spark.sql.files.maxPartitionBytes"] == str(512 * 1024**2)
-    assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"

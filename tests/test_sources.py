@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from crashlens.runtime import list_data_files
 from crashlens.schemas import TABLE_NAMES, schema_of
@@ -131,3 +132,29 @@ def test_load_tables_reads_all_six_and_names_missing_path(spark, scratch):
         load_tables(spark, paths, "parquet")
     with pytest.raises(ValueError, match="unknown file format"):
         load_tables(spark, paths, "xlsx")
+
+
+def test_failed_replacement_leaves_the_earlier_copy(spark, scratch):
+    path = f"{scratch}/table"
+    for fmt in ("parquet", "csv"):
+        sink_format(spark.range(50), path, fmt)
+        broken = spark.range(50).select(F.when(F.col("id") < 40, F.col("id")).otherwise(F.raise_error(F.lit("broken row")).cast("long")).alias("id"))
+        with pytest.raises(ValueError, match="broken row"):
+            sink_format(broken, path, fmt)
+        assert spark.read.format(fmt).option("header", "true").load(path).count() == 50
+        assert os.listdir(scratch) == ["table"]
+
+
+@pytest.mark.parametrize("fmt", ["parquet", "orc", "csv", "json"])
+def test_values_of_another_type_become_null_in_every_format(spark, scratch, fmt):
+    rows = spark.createDataFrame([("1", 7, "2", "SPEEDING", "A"), ("2", 8, "x", None, None)], "CRASH_ID string, UNIT_NBR long, PRSN_NBR string, CHARGE string, CITATION_NBR string")
+    sink_format(rows, f"{scratch}/charges", fmt)
+    got = scan_format(spark, f"{scratch}/charges", fmt, "charges")
+    assert sorted(map(tuple, got.collect())) == [(1, 7, 2, "SPEEDING", "A"), (2, 8, None, None, None)]
+
+
+@pytest.mark.parametrize("fmt", ["parquet", "orc", "csv"])
+def test_missing_column_is_named(spark, scratch, fmt):
+    sink_format(spark.range(3).select(F.col("id").alias("CRASH_ID")), f"{scratch}/damages", fmt)
+    with pytest.raises(ValueError, match="DAMAGED_PROPERTY"):
+        scan_format(spark, f"{scratch}/damages", fmt, "damages")

@@ -93,3 +93,26 @@ def test_continuous_charge_ingest_picks_up_new_files(spark, scratch):
         query.stop()
     got = spark.read.schema(src.schema).parquet(target)
     assert multiset(got) == multiset(src)
+
+
+def test_late_files_reach_every_stream(spark, scratch):
+    """A file dated a month before the newest one seen is read like any other."""
+    charges = table(spark, "charges", charges_rows())
+    units = table(spark, "units", [unit(crash=c, unit_nbr=u, VEH_MAKE_ID="X") for c in range(1, 7) for u in (1, 2, 3)])
+    persons = table(spark, "persons", [person(crash=c, PRSN_INJRY_SEV_ID="KILLED", DRVR_LIC_STATE_ID="Texas") for c in range(1, 7)])
+    streams = {
+        "charges": (charges, "csv", lambda *to: jobs.run_charge_ingest(spark, *to).count(), charges.count()),
+        "units": (units, "parquet", lambda *to: jobs.run_units_dedup_ingest(spark, *to).count(), units.count()),
+        "deaths": (persons, "parquet", lambda *to: jobs.run_deaths_by_state(spark, *to).first()["n_killed"], 6),
+        "speeding": (charges, "csv", lambda land, *to: jobs.run_speeding_charges_by_make(spark, land, units, *to).first()["n"], 13),
+    }
+    for name, (src, fmt, run, expected) in streams.items():
+        folders = [os.path.join(scratch, name, x) for x in ("landing", "target", "ckpt")]
+        land(src.where("CRASH_ID <= 3"), folders[0], fmt)
+        run(*folders)
+        before = set(os.listdir(folders[0]))
+        land(src.where("CRASH_ID > 3"), folders[0], fmt)
+        month_ago = os.path.getmtime(folders[0]) - 30 * 86400
+        for file in set(os.listdir(folders[0])) - before:
+            os.utime(os.path.join(folders[0], file), (month_ago, month_ago))
+        assert run(*folders) == expected, name
