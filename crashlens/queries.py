@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crashlens.plans import approx, asked, clusters, coded, etl, outcomes, profiling, report, risk_model
+from crashlens.plans import approx, asked, clusters, coded, etl, outcomes, profiling, report, risk_model, studies
 from crashlens.runtime import job_output_dir
 from crashlens.schemas import TABLE_NAMES
 from crashlens.sources.readers import open_tables, scan_format, table_paths
@@ -413,3 +413,47 @@ def deaths_by_hour_of_day(spark: SparkSession, root: str) -> DataFrame:
 def bac_level_outcomes(spark: SparkSession, root: str) -> DataFrame:
     """Per blood-alcohol band of tested persons: distinct persons, those killed, and the rate."""
     return outcomes.bac_level_outcomes(_tables(spark, root, "persons"))
+
+
+def ejection_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """Ejection and deaths of people by restraint use."""
+    return studies.ejection_outcomes(_tables(spark, root, "persons"))
+
+
+def driver_drug_results(spark: SparkSession, root: str) -> DataFrame:
+    """Drivers by drug category and drug test result, with alcohol results and deaths."""
+    return studies.driver_drug_results(_tables(spark, root, "persons"))
+
+
+def transporter_workload(spark: SparkSession, root: str) -> DataFrame:
+    """Vehicles and crashes by transporter, with its main destination."""
+    return studies.transporter_workload(_tables(spark, root, "units"))
+
+
+def offences_charged_together(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of offences charged to one person, with their lift over chance."""
+    return studies.offences_charged_together(_tables(spark, root, "charges"))
+
+
+def collision_partner_deaths(spark: SparkSession, root: str) -> DataFrame:
+    """Deaths by own and partner's body style in two-vehicle crashes."""
+    return studies.collision_partner_deaths(_tables(spark, root, "units", "persons"))
+
+
+def adjusted_death_odds(spark: SparkSession, root: str) -> DataFrame:
+    """Adjusted odds ratios of death for four risk factors."""
+    return studies.adjusted_death_odds(_tables(spark, root, "persons"))
+
+
+def person_public_release(spark: SparkSession, root: str) -> DataFrame:
+    """The publishable person table, written to the job's output folder and read back."""
+    out = job_output_dir(spark, "person_public_release")
+    sink_format(studies.person_public_release(_tables(spark, root, "persons")), out, "parquet")
+    return spark.read.parquet(out)
+
+
+def unit_case_files(spark: SparkSession, root: str) -> DataFrame:
+    """Nested case files of all vehicles, written to the job's output folder and read back."""
+    out = job_output_dir(spark, "unit_case_files")
+    sink_format(studies.unit_case_files(_tables(spark, root, "units", "persons", "charges", "endorsements", "restrictions")), out, "parquet")
+    return spark.read.parquet(out)

@@ -5,11 +5,11 @@ from __future__ import annotations
 import pytest
 
 from crashlens import operator_queries, queries
-from crashlens.plans import asked, coded, etl, outcomes, profiling
+from crashlens.plans import asked, coded, etl, outcomes, profiling, studies
 
 from .conftest import data_dir, duck, normalise, sql_rows
 
-MODULES = [coded, asked, profiling, outcomes, etl]
+MODULES = [coded, asked, profiling, outcomes, etl, studies]
 CASES = sorted(
     (name[: -len("_SQL")].lower(), getattr(mod, name))
     for mod in MODULES
