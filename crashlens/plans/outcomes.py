@@ -130,14 +130,12 @@ FROM e LEFT JOIN f ON e.CRASH_ID = f.CRASH_ID GROUP BY e.FIRST_HARM_EVT_INV_ID
 
 
 def _unit_attribute_share(units: DataFrame, attribute: str, cond: Column, count_name: str, flag_name: str) -> DataFrame:
-    # Units carrying each attribute value, and those among them flagged on any of their rows.
-    # The unit key may hold a NULL unit number, which is still one unit: join null-safely.
-    unit_flag = units.groupBy(*UNIT_KEY).agg(F.max(_flag(cond)).alias(flag_name))
-    flag = unit_flag.select(*[F.col(k).alias(f"_{k}") for k in UNIT_KEY], flag_name)
-    carried = units.select(attribute, *UNIT_KEY).distinct()
-    on = [carried[k].eqNullSafe(flag[f"_{k}"]) for k in UNIT_KEY]
+    # One row per unit with its flag and its distinct values, NULL among them, so units are read and grouped once.
+    per_unit = units.groupBy(*UNIT_KEY).agg(
+        F.max(_flag(cond)).alias(flag_name), F.collect_set(F.struct(attribute)).alias("_values")
+    )
     return (
-        carried.join(flag, on, "inner")
+        per_unit.select(flag_name, F.inline("_values"))
         .groupBy(attribute)
         .agg(F.count(F.lit(1)).alias(count_name), F.sum(flag_name).cast("long").alias(flag_name))
     )

@@ -61,7 +61,7 @@ def null_profile(tables: Tables, names: Sequence[str] | None = None) -> DataFram
         cols = df.columns
         counts = df.agg(
             F.count(F.lit(1)).alias("_rows"),
-            *[F.count_if(F.col(c).isNull()).alias(f"_null_{i}") for i, c in enumerate(cols)],
+            *[(F.count(F.lit(1)) - F.count(c)).alias(f"_null_{i}") for i, c in enumerate(cols)],
         )
         packed = F.array(
             *[F.struct(F.lit(c).alias("column_name"), F.col(f"_null_{i}").alias("n_null")) for i, c in enumerate(cols)]

@@ -14,11 +14,10 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -89,24 +88,21 @@ def person_features(tables: Tables) -> DataFrame:
 
 
 def _pipeline(categories: Sequence[str], numeric: Sequence[str]) -> Pipeline:
-    idx = [f"{c}__idx" for c in categories]
-    vec = [f"{c}__vec" for c in categories]
+    # Labels are hashed, so no dictionary of them has to be gathered.
     return Pipeline(
         stages=[
-            StringIndexer(inputCols=list(categories), outputCols=idx, handleInvalid="keep"),
-            OneHotEncoder(inputCols=idx, outputCols=vec, handleInvalid="keep"),
-            VectorAssembler(inputCols=vec + list(numeric), outputCol="features"),
+            FeatureHasher(inputCols=list(categories), outputCol="labels", numFeatures=1 << 14),
+            VectorAssembler(inputCols=["labels", *numeric], outputCol="features"),
             LogisticRegression(featuresCol="features", labelCol="label", regParam=0.001, maxIter=40),
         ]
     )
 
 
 def fatality_risk_model(tables: Tables) -> DataFrame:
-    """Scores of held-out persons: ``CRASH_ID, UNIT_NBR, PRSN_NBR, label, score``."""
-    # The feature rows are built once (a distinct over persons and a join with per-unit
-    # features) and reused by the indexer, every optimiser pass and the scoring; on loss of
-    # an executor the missing blocks are recomputed from lineage.
-    rows = person_features(tables).persist(StorageLevel.MEMORY_AND_DISK)
+    """Scores of held-out persons: ``CRASH_ID, UNIT_NBR, PRSN_NBR, label, score``. Needs a checkpoint folder."""
+    # The feature rows are built once (a distinct over persons and a join with per-unit features) and
+    # read by every optimiser pass and the scoring.
+    rows = person_features(tables).checkpoint()
     held_out = (F.col("CRASH_ID") % HOLDOUT_MODULUS) == 0
     numeric = ["f_age", "f_age2", "f_age_missing", "f_year", "f_motorcycle", "f_alcohol", "f_speed"]
     model = _pipeline(PERSON_CATEGORIES + UNIT_CATEGORIES, numeric).fit(rows.where(~held_out))
