@@ -103,10 +103,10 @@ def offences_charged_together(tables: Tables) -> DataFrame:
     after = F.transform("all", lambda a: F.transform(F.filter("all", lambda b: b > a), lambda b: F.struct(a.alias("offence_a"), b.alias("offence_b"))))
     pairs = people.select(F.inline(F.flatten(after))).groupBy("offence_a", "offence_b").agg(F.count("*").alias("n_persons"))
     single = people.select(F.explode("all").alias("offence")).groupBy("offence").agg(F.count("*").alias("n"))
-    total = people.agg(F.count("*").alias("n_all"))  # one row
+    total = people.agg(F.count("*")).scalar()
     a, b = single.toDF("offence_a", "n_a"), single.toDF("offence_b", "n_b")
-    found = pairs.join(a, "offence_a").join(b, "offence_b").join(F.broadcast(total))
-    lift = F.col("n_persons").cast("double") * F.col("n_all") / (F.col("n_a").cast("double") * F.col("n_b"))
+    found = pairs.join(a, "offence_a").join(b, "offence_b")
+    lift = F.col("n_persons").cast("double") * total / (F.col("n_a").cast("double") * F.col("n_b"))
     return found.select("offence_a", "offence_b", "n_persons", "n_a", "n_b", lift.alias("lift"))
 
 
