@@ -42,6 +42,7 @@ def count_pairs(
     by: Sequence[str] = (),
     weights: Mapping[int, Column] | None = None,
     name: str = "n",
+    exact: bool = False,
 ) -> DataFrame:
     """Count row combinations, one row from each side, that agree on ``on``, per ``by``.
 
@@ -51,7 +52,8 @@ def count_pairs(
     side. ``weights`` maps a side's position to a column whose (NULL-skipping) sum replaces
     that side's row count, so the result is the sum of that weight over all combinations;
     it is NULL when every combination's weight is NULL, as a plain ``sum`` would be.
-    Repeated rows each count. Returns ``by`` columns plus ``name`` (a long).
+    Repeated rows each count. Returns ``by`` columns plus ``name``, a long, or with ``exact`` a
+    ``decimal(38,0)``: combinations of three tables can exceed a long.
     """
     weights = dict(weights or {})
     on = list(on)
@@ -69,5 +71,6 @@ def count_pairs(
     if missing:
         raise ValueError(f"grouping columns {missing} are on no side")
     joined = reduce(lambda a, b: a.join(b, on, "inner"), aggregated)
-    product = reduce(mul, [F.col(f"_w{i}") for i in range(len(sides))])
+    weight_type = "decimal(20,0)" if exact else "long"
+    product = reduce(mul, [F.col(f"_w{i}").cast(weight_type) for i in range(len(sides))])
     return joined.groupBy(*by).agg(F.sum(product).alias(name))

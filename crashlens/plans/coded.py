@@ -277,7 +277,8 @@ def speeding_makes(tables: Tables, k: int = 5, n_colors: int = 10, n_states: int
     unit colour among the commonest, plate state among the alphabetically last codes.
 
     The colour and state sets are derived from all units in the same plan and broadcast
-    (their sizes are bounded by ``n_colors`` and ``n_states``); nothing is collected.
+    (their sizes are bounded by ``n_colors`` and ``n_states``); nothing is collected. Makes are ranked
+    by exact counts; ``n`` is NULL where a count exceeds a long.
     """
     units = tables["units"]
     colors = top_vehicle_colors(tables, n_colors)
@@ -287,9 +288,9 @@ def speeding_makes(tables: Tables, k: int = 5, n_colors: int = 10, n_states: int
     charges = tables["charges"].where(F.col("CHARGE").contains("SPEED")).select("CRASH_ID")
     persons = tables["persons"].where(F.col("DRVR_LIC_TYPE_ID").isin(LICENSED)).select("CRASH_ID")
     triples = count_pairs(
-        [chosen.select("CRASH_ID", "VEH_MAKE_ID"), charges, persons], on=["CRASH_ID"], by=["VEH_MAKE_ID"]
+        [chosen.select("CRASH_ID", "VEH_MAKE_ID"), charges, persons], on=["CRASH_ID"], by=["VEH_MAKE_ID"], exact=True
     )
-    return top_k_by_measure(triples, "n", "VEH_MAKE_ID", k)
+    return top_k_by_measure(triples, "n", "VEH_MAKE_ID", k).withColumn("n", F.col("n").try_cast("long"))
 
 
 SPEEDING_MAKES_SQL = f"""

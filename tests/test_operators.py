@@ -204,3 +204,9 @@ def test_building_an_analysis_runs_no_job(spark):
     asked.speeding_makes_by_driver(tables)
     coded.injury_makes_3rd_to_5th(tables)
     assert len(tracker.getJobIdsForGroup(None)) == before
+
+
+def test_pair_counts_beyond_long_stay_exact(spark):
+    side = spark.createDataFrame([(1, "x", 3 * 10**9), (1, "y", 2 * 10**9)], "k int, v string, w long")
+    found = count_pairs([side, side.drop("v"), side.drop("v")], on=["k"], by=["v"], weights={i: F.col("w") for i in range(3)}, exact=True)
+    assert {r.v: int(r.n) for r in found.collect()} == {"x": 3 * 10**9 * (5 * 10**9) ** 2, "y": 2 * 10**9 * (5 * 10**9) ** 2}
