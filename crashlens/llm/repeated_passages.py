@@ -8,8 +8,8 @@ What is in one document alone drops out after each round:
 1. Strings of 32 bytes. Every string of 50 bytes holds one that is the least of the 19 in it, and equal strings agree
    on which one, so only those least ones are sorted: one position in ten.
 2. For those in several documents, all of the text in which they are the least. If an earlier document has it too,
-   every string of 50 bytes in it is repeated.
-3. Elsewhere, each string of 50 bytes for itself.
+   every string of 50 bytes in it is repeated. If no document has another text there, nothing is left to compare.
+3. Elsewhere, which is at the ends of passages, each string of 50 bytes for itself.
 
 Exact copies of a text are set apart first: nothing is left of them.
 """
@@ -31,7 +31,7 @@ from crashlens.llm.tables import checkpointed, read_table, without
 LENGTH = 50
 SLICE_BYTES = 3 << 20
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
-CLAIMS = "part int, names binary, docs binary, known boolean"
+CLAIMS = "part int, names binary, docs binary, contexts binary, known boolean"
 ANSWERS = "bucket int, names binary, docs binary, later binary"
 
 
@@ -98,9 +98,11 @@ def _packed(key: np.ndarray, parts: int, *columns: np.ndarray) -> Iterator[tuple
         yield int(part), [c[rows].tobytes() for c in columns]
 
 
-def _claims(names: np.ndarray, docs: np.ndarray, parts: int, known: bool = False) -> pa.Table:
-    rows = [(part, *data, known) for part, data in _packed((names % np.uint64(parts)).astype(np.int64), parts, names, docs)]
-    return pa.table(list(zip(*rows, strict=True)) or [[]] * 4, schema=pa.schema([("part", pa.int32()), ("names", pa.binary()), ("docs", pa.binary()), ("known", pa.bool_())]))
+def _claims(names: np.ndarray, docs: np.ndarray, parts: int, contexts: np.ndarray | None = None, known: bool = False) -> pa.Table:
+    contexts = np.empty((len(names), 0)) if contexts is None else contexts
+    rows = [(part, *data, known) for part, data in _packed((names % np.uint64(parts)).astype(np.int64), parts, names, docs, contexts)]
+    kinds = [("part", pa.int32()), ("names", pa.binary()), ("docs", pa.binary()), ("contexts", pa.binary()), ("known", pa.bool_())]
+    return pa.table(list(zip(*rows, strict=True)) or [[]] * 5, schema=pa.schema(kinds))
 
 
 def _joined(table: pa.Table, column: str, kind: type) -> np.ndarray:
@@ -110,20 +112,26 @@ def _joined(table: pa.Table, column: str, kind: type) -> np.ndarray:
 def _answer(claims: DataFrame, parts: int, keep: str) -> DataFrame:
     """Sort the claims and tell each document, by bucket, which of its names are in an earlier document.
 
-    `keep`: "all" names, "shared" ones that several documents have, or only those in an earlier one ("later").
+    `keep`: "shared" names that several documents have, "later" ones that an earlier document has, or "contexts": those
+    that an earlier document has around the same name, and others if there are several around it.
     """
 
     def sort(table: pa.Table) -> pa.Table:
         known, new = table.filter(table.column("known")), table.filter(pc.invert(table.column("known")))
         names, docs = _joined(new, "names", np.uint64), _joined(new, "docs", np.int64)
-        order = np.lexsort((docs, names))
-        names, docs = names[order], docs[order]
-        starts = np.flatnonzero(np.concatenate(([True], names[1:] != names[:-1]))[: len(names)])
+        contexts = _joined(new, "contexts", np.uint64) if keep == "contexts" else names
+        order = np.lexsort((docs, contexts, names))
+        names, docs, contexts = names[order], docs[order], contexts[order]
+        starts = np.flatnonzero(np.concatenate(([True], (names[1:] != names[:-1]) | (contexts[1:] != contexts[:-1])))[: len(names)])
         sizes = np.diff(np.append(starts, len(names)))
-        least = np.repeat(docs[starts], sizes)
-        most = np.repeat(docs[np.cumsum(sizes) - 1], sizes)
+        least, most = np.repeat(docs[starts], sizes), np.repeat(docs[np.cumsum(sizes) - 1], sizes)
         later = docs > least
-        kept = {"all": least <= most, "shared": least < most, "later": later}[keep]
+        around = names[starts]  # one for each context
+        several = np.zeros(len(starts), bool)
+        several[1:] = around[1:] == around[:-1]
+        several[:-1] |= several[1:]
+        kept = {"shared": least < most, "later": later, "contexts": later | np.repeat(several, sizes)}[keep]
+        names = contexts
         names, docs, later = names[kept], docs[kept], later[kept]
         names, docs = np.append(names, _joined(known, "names", np.uint64)), np.append(docs, _joined(known, "docs", np.int64))
         later = np.append(later, np.ones(len(names) - len(later), bool))
@@ -170,7 +178,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 
     def contexts(blocks: Blocks, earlier: Known, others: Known, _: pa.RecordBatch | None) -> pa.Table:
         shared = earlier.has(blocks.anchors, blocks.docs) | others.has(blocks.anchors, blocks.docs)
-        return _claims(blocks.contexts[shared], blocks.docs[shared], parts)
+        return _claims(blocks.anchors[shared], blocks.docs[shared], parts, blocks.contexts[shared])
 
     def windows(blocks: Blocks, earlier: Known, others: Known, _: pa.RecordBatch | None) -> pa.Table:
         whole = earlier.has(blocks.contexts, blocks.docs)
@@ -194,7 +202,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 
     pairs = texts.select("doc_id", "text").mapInArrow(anchors, CLAIMS)
     pairs = _with_texts(texts, _answer(pairs, parts, "shared"), contexts, CLAIMS)
-    pairs = _with_texts(texts, _answer(pairs, parts, "all"), windows, CLAIMS)
+    pairs = _with_texts(texts, _answer(pairs, parts, "contexts"), windows, CLAIMS)
     left = _with_texts(texts, _answer(pairs, parts, "later"), cut, "doc_id long, n_bytes long, spans array<struct<start:long,end:long>>, kept binary")
     span = F.array(F.struct(F.lit(0).cast("long").alias("start"), F.col("n").cast("long").alias("end")))
     return left.union(copies.select("doc_id", F.col("n").cast("long"), span, F.lit(b"")))
