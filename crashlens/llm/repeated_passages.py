@@ -98,9 +98,14 @@ def _packed(key: np.ndarray, parts: int, *columns: np.ndarray) -> Iterator[tuple
         yield int(part), [c[rows].tobytes() for c in columns]
 
 
-def _claims(names: np.ndarray, docs: np.ndarray, parts: int, contexts: np.ndarray | None = None, known: bool = False) -> pa.Table:
+def short(names: np.ndarray) -> np.ndarray:
+    """Half of each name. Enough to tell most strings apart within a part, where the next round compares whole names."""
+    return (names >> np.uint64(32)).astype(np.uint32)
+
+
+def _claims(names: np.ndarray, docs: np.ndarray, parts: int, contexts: np.ndarray | None = None, known: bool = False, halved: bool = False) -> pa.Table:
     contexts = np.empty((len(names), 0)) if contexts is None else contexts
-    rows = [(part, *data, known) for part, data in _packed((names % np.uint64(parts)).astype(np.int64), parts, names, docs, contexts)]
+    rows = [(part, *data, known) for part, data in _packed((names % np.uint64(parts)).astype(np.int64), parts, short(names) if halved else names, docs, contexts)]
     kinds = [("part", pa.int32()), ("names", pa.binary()), ("docs", pa.binary()), ("contexts", pa.binary()), ("known", pa.bool_())]
     return pa.table(list(zip(*rows, strict=True)) or [[]] * 5, schema=pa.schema(kinds))
 
@@ -112,13 +117,14 @@ def _joined(table: pa.Table, column: str, kind: type) -> np.ndarray:
 def _answer(claims: DataFrame, parts: int, keep: str) -> DataFrame:
     """Sort the claims and tell each document, by bucket, which of its names are in an earlier document.
 
-    `keep`: "shared" names that several documents have, "later" ones that an earlier document has, or "contexts": those
+    `keep`: "shared" names (halved ones) that several documents have, "later" ones that an earlier document has, or "contexts": those
     that an earlier document has around the same name, and others if there are several around it.
     """
 
     def sort(table: pa.Table) -> pa.Table:
         known, new = table.filter(table.column("known")), table.filter(pc.invert(table.column("known")))
-        names, docs = _joined(new, "names", np.uint64), _joined(new, "docs", np.int64)
+        names = _joined(new, "names", np.uint32 if keep == "shared" else np.uint64).astype(np.uint64)
+        docs = _joined(new, "docs", np.int64)
         contexts = _joined(new, "contexts", np.uint64) if keep == "contexts" else names
         order = np.lexsort((docs, contexts, names))
         names, docs, contexts = names[order], docs[order], contexts[order]
@@ -164,7 +170,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     `doc_id` is an integer that no two rows share; rows without one are left out, and of rows that do share one each is
     compared with other documents alone. NULL is an empty text. Other columns are ignored, and no rows give no rows.
     """
-    parts = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     digests = checkpointed(docs.select("doc_id", F.md5(F.col("text").cast("binary")).alias("digest"), F.octet_length("text").alias("n")).where(F.col("n") >= LENGTH))
     firsts = checkpointed(digests.groupBy("digest").agg(F.min("doc_id").alias("first")))
@@ -174,10 +180,11 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in slices(whole, "text", SLICE_BYTES)):
             blocks = Blocks(batch.column("text"), batch.column("doc_id").to_numpy())
-            yield from _claims(blocks.anchors, blocks.docs, parts).to_batches()
+            yield from _claims(blocks.anchors, blocks.docs, parts, halved=True).to_batches()
 
     def contexts(blocks: Blocks, earlier: Known, others: Known, _: pa.RecordBatch | None) -> pa.Table:
-        shared = earlier.has(blocks.anchors, blocks.docs) | others.has(blocks.anchors, blocks.docs)
+        halves = short(blocks.anchors).astype(np.uint64)
+        shared = earlier.has(halves, blocks.docs) | others.has(halves, blocks.docs)
         return _claims(blocks.anchors[shared], blocks.docs[shared], parts, blocks.contexts[shared])
 
     def windows(blocks: Blocks, earlier: Known, others: Known, _: pa.RecordBatch | None) -> pa.Table:
