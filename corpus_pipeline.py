@@ -12,15 +12,20 @@ from pyspark.sql import functions as F
 from crashlens.llm.decontamination import contaminated_words
 from crashlens.llm.near_duplicates import near_duplicate_classes
 from crashlens.llm.packing import pack_documents
-from crashlens.llm.quality_rules import judge
+from crashlens.llm.quality_rules import good_texts
 from crashlens.llm.secret_scan import mask_secrets
 from crashlens.llm.tables import read_table, shared_folder, without
 from crashlens.runtime import remove_own_path
 
 
+def with_length(docs: DataFrame) -> DataFrame:
+    """The documents with n_chars as their texts have it now."""
+    return docs.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
+
+
 def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that pass the quality rules."""
-    return without(docs, judge(docs).where(~F.col("kept")))
+    """Documents that pass the quality rules, without the boilerplate lines in their texts."""
+    return with_length(good_texts(docs))
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -35,7 +40,7 @@ def unseen_by_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def without_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, with credentials masked in their texts."""
-    return docs.withColumn("text", mask_secrets(docs["text"])).withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
+    return with_length(docs.withColumn("text", mask_secrets(docs["text"])))
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -21,6 +21,7 @@ from crashlens.llm.tables import checkpointed, read_table, small_if_counted
 SPACES = r"[\x20\x09-\x0D]+"
 SPACE_CHARACTERS = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
+FEATURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -72,38 +73,72 @@ def text_features(text: Column) -> dict[str, Column]:
     }
 
 
-def normalised_lines(text: Column) -> Column:
-    """The distinct lines of a text as (hash, characters): lower case, digits alike, white space as one blank."""
+def normalised(text: Column) -> Column:
+    """The lines of a text in lower case, digits alike, white space as one blank."""
     plain = F.translate(F.lower(F.coalesce(text, F.lit(""))), "123456789\t\x0b\x0c\r", "000000000    ")
-    lines = F.transform(F.split(plain, "\n"), lambda x: F.trim(F.regexp_replace(x, "  +", " ")))
-    kept = F.filter(F.array_distinct(lines), lambda x: x != "")
+    return F.transform(F.split(plain, "\n"), lambda x: F.trim(F.regexp_replace(x, "  +", " ")))
+
+
+def hashed_lines(text: Column) -> Column:
+    """The distinct normalised lines of a text as (hash, characters), without empty ones."""
+    kept = F.filter(F.array_distinct(normalised(text)), lambda x: x != "")
     return F.transform(kept, lambda x: F.struct(F.xxhash64(x).alias("line"), F.char_length(x).alias("chars")))
 
 
-def judge(docs: DataFrame, line_limit: int = 20, most_boilerplate: float = 0.7) -> DataFrame:
-    """One row per document: doc_id, the counts of `text_features`, n_boilerplate (characters), base_failed and kept.
+def without_lines(text: Column, lines: Column) -> Column:
+    """A text without the lines whose normalised form has its hash in the array `lines`."""
+    hashes = F.transform(normalised(text), lambda x: F.xxhash64(x))
+    return F.array_join(let(hashes, lambda h: F.filter(F.split(text, "\n"), lambda _, i: ~F.array_contains(lines, F.get(h, i)))), "\n")
 
-    Needs doc_id, text and source; a NULL source is a source of its own. More than the share `most_boilerplate` of a
-    text's distinct lines as boilerplate rejects it. NULL and empty texts have no words and fail. Repeated rows are
-    judged each. Other columns are ignored, and no rows give no rows.
-    """
-    read = docs.select("doc_id", F.coalesce("source", F.lit("")).alias("source"), *(c.alias(k) for k, c in text_features(docs["text"]).items()), normalised_lines(docs["text"]).alias("lines"))
-    read = checkpointed(read.withColumn("row", F.monotonically_increasing_id()))
+
+def boilerplate_of(texts: DataFrame, line_limit: int) -> DataFrame:
+    """For each distinct (_source, _digest) of `texts` with boilerplate: its hashed lines, their characters and those of all lines."""
+    read = checkpointed(texts.select("_source", "_digest", hashed_lines(F.col("text")).alias("lines")).withColumn("row", F.monotonically_increasing_id()))
     chars = F.aggregate("lines", F.lit(0).cast("long"), lambda n, x: n + x["chars"])
-    lines = read.select("row", "source", chars.alias("all_chars"), F.explode("lines").alias("l")).select("row", "source", "all_chars", "l.*")
-    common = small_if_counted(lines.groupBy("source", "line").count().filter(F.col("count") > line_limit).select("source", "line"))
-    found = checkpointed(lines.join(common, ["source", "line"]))  # few lines are common
+    lines = read.select("row", "_source", "_digest", chars.alias("all_chars"), F.explode("lines").alias("l")).select("row", "_source", "_digest", "all_chars", "l.*")
+    common = small_if_counted(lines.groupBy("_source", "line").count().filter(F.col("count") > line_limit).select("_source", "line"))
+    found = checkpointed(lines.join(common, ["_source", "line"]))  # few lines are common
     shares = found.groupBy("row").agg((F.sum("chars") > F.max("all_chars") / 2).alias("mostly_common"))
     others = found.join(shares.filter(~F.col("mostly_common")), "row", "left_semi")
-    boilerplate = small_if_counted(others.groupBy("source", "line").count().filter(F.col("count") > line_limit).select("source", "line"))
-    removed = found.join(boilerplate, ["source", "line"], "left_semi").groupBy("row").agg(F.sum("chars").alias("n_boilerplate"), F.max("all_chars").alias("all_chars"))
-    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    depleted = F.coalesce(F.col("n_boilerplate") > most_boilerplate * F.col("all_chars"), F.lit(False))
-    judged = read.drop("lines", "source").join(removed, "row", "left").withColumns({"base_failed": failed, "kept": ~failed & ~depleted})
-    return judged.withColumn("n_boilerplate", F.coalesce("n_boilerplate", F.lit(0))).drop("row", "all_chars")
+    boilerplate = small_if_counted(others.groupBy("_source", "line").count().filter(F.col("count") > line_limit).select("_source", "line"))
+    removed = found.join(boilerplate, ["_source", "line"], "left_semi").groupBy("row", "_source", "_digest")
+    removed = removed.agg(F.collect_list("line").alias("_lines"), F.sum("chars").alias("_chars"), F.max("all_chars").alias("_all_chars"))
+    return removed.drop("row").dropDuplicates(["_source", "_digest"])
+
+
+def cleaned(docs: DataFrame, line_limit: int = 20, most_boilerplate: float = 0.7) -> DataFrame:
+    """The rows of `docs` with boilerplate lines taken out of `text`, and a struct `_quality` that says what `judge` says."""
+    keyed = docs.withColumns({"_source": F.coalesce("source", F.lit("")), "_digest": F.md5(F.coalesce("text", F.lit("")).cast("binary"))})
+    both = keyed.join(small_if_counted(boilerplate_of(keyed, line_limit)), ["_source", "_digest"], "left")
+    features = F.struct(*(c.alias(k) for k, c in text_features(F.col("text")).items()))
+    depleted = F.coalesce(F.col("_chars") > most_boilerplate * F.col("_all_chars"), F.lit(False))
+
+    def verdict(x: Column) -> Column:
+        failed = (x["n_words"] < 50) | (100 * x["n_repeat_words"] > 50 * x["n_words"])
+        more = {"n_boilerplate": F.coalesce("_chars", F.lit(0)), "base_failed": failed, "kept": ~failed & ~depleted}
+        return F.struct(*(x[k].alias(k) for k in FEATURES), *(c.alias(k) for k, c in more.items()))
+
+    text = F.when(F.col("_lines").isNull(), F.col("text")).otherwise(without_lines(F.col("text"), F.col("_lines")))
+    return both.select(*(text.alias(c) if c == "text" else F.col(c) for c in docs.columns), let(features, verdict).alias("_quality"))
+
+
+def judge(docs: DataFrame, line_limit: int = 20, most_boilerplate: float = 0.7) -> DataFrame:
+    """One row per document: doc_id, the counts of `text_features`, n_boilerplate (characters), base_failed, kept, and
+    text, which lacks the boilerplate lines.
+
+    Needs doc_id, text and source; a NULL source is a source of its own. More than the share `most_boilerplate` of a
+    text's distinct lines as boilerplate rejects it. Counts are those of the whole text. NULL and empty texts have no
+    words and fail. Repeated rows are judged each. Other columns are ignored, and no rows give no rows.
+    """
+    return cleaned(docs.select("doc_id", "text", "source"), line_limit, most_boilerplate).select("doc_id", "_quality.*", "text")
+
+
+def good_texts(docs: DataFrame) -> DataFrame:
+    """The rows of `docs` that `judge` keeps, each by its own text, without their boilerplate lines."""
+    return cleaned(docs).where("_quality.kept").select(docs.columns)
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
-    """Which documents are worth training on, with the counts that decide it."""
-    columns = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "n_boilerplate"]
+    """Which documents are worth training on, with the counts that decide it and the text to train on."""
+    columns = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "n_boilerplate", "text"]
     return judge(read_table(spark, folder, "documents")).select(columns)

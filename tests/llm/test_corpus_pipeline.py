@@ -27,6 +27,14 @@ def test_each_stage_does_its_work(spark):
     assert ids(corpus_pipeline.run(spark, folder)) == ids(clean)
 
 
+def test_boilerplate_is_not_passed_on(spark):
+    line = "Subscribe to our letter for more"
+    rows = [(i, " ".join(f"w{i}x{k}" for k in range(60)) + "\n" + line, "en", "a", 0) for i in range(30)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    good = corpus_pipeline.good_documents(spark, docs, "").collect()
+    assert len(good) == 30 and all(line not in r.text and r.n_chars == len(r.text) for r in good)
+
+
 @pytest.mark.parametrize("rows", ["odd", "none"])
 def test_odd_rows_pass_every_stage(spark, rows):
     folder = data_dir("sf0.001")

@@ -68,5 +68,16 @@ def test_boilerplate_goes_and_copies_stay(spark):
     assert {r.doc_id for r in rows if not r.kept} == {3000, 3001}
 
 
+def test_boilerplate_lines_leave_the_text(spark):
+    """A line that many articles of a source carry is taken out, however it is spaced or numbered; the rest stays as it is."""
+    rng = random.Random(2)
+    own = [[sentence(rng, 30), "", "  " + sentence(rng, 30)] for _ in range(30)]
+    docs = [(i, "\n".join([x[0], f"Page {10 + i} of  90\t, all rights reserved", *x[1:]]), "a", None) for i, x in enumerate(own)]
+    rows = judge(spark.createDataFrame([*docs, (30, docs[0][1], "b", None)], SCHEMA)).collect()
+    texts = {r.doc_id: r.text for r in rows}
+    assert all(r.kept for r in rows) and texts[30] == docs[0][1]
+    assert [texts[i] for i in range(30)] == ["\n".join(x) for x in own]
+
+
 def test_no_rows(spark):
     assert judge(spark.createDataFrame([], SCHEMA)).collect() == []
