@@ -3,8 +3,11 @@
 Rules on a text alone: at least 50 words, and no more than half of them in three-word windows that the text
 repeats. Across documents, normalised lines are hashed and the documents with each are counted by source. A line in
 more than `line_limit` of them is common. Copies of one long text make all its lines common, though nothing is wrong
-with the text; so a common line is boilerplate only if more than `line_limit` documents carry it that consist of other
-lines for the most part. Boilerplate is taken out, and a document left with too little is rejected.
+with the text; so a common line is boilerplate only if more than `line_limit` documents carry it whose other lines
+differ. Where common lines are most of a document, it may be a page of a template or an edited copy. Pages of a
+template carry the same common lines and add text of their own; copies lack the lines that were edited, and have
+variants of them instead. Only the former count. Boilerplate is taken out, and a document left with too little is
+rejected.
 
 Everything here is built-in Spark functions.
 """
@@ -91,18 +94,43 @@ def without_lines(text: Column, lines: Column) -> Column:
     return F.array_join(let(hashes, lambda h: F.filter(F.split(text, "\n"), lambda _, i: ~F.array_contains(lines, F.get(h, i)))), "\n")
 
 
+def edited_copies(texts: DataFrame, pages: DataFrame, line_limit: int) -> DataFrame:
+    """Those of `pages` (_source, _digest, carried lines) whose other lines are variants of common text themselves: at
+    least half of their three-word windows stand in more than `line_limit` of the pages."""
+    hashes = F.transform(normalised(F.col("text")), lambda x: F.when(~F.array_contains("lines", F.xxhash64(x)), x))
+    words = words_of(F.array_join(hashes, " "))
+    starts = F.sequence(F.lit(1), F.greatest(F.size("words") - 2, F.lit(1)))
+    windows = F.array_distinct(F.transform(starts, lambda i: F.xxhash64(F.slice("words", i, 3))))
+    joined = texts.join(small_if_counted(pages.select("_source", "_digest", "lines")), ["_source", "_digest"])
+    rest = checkpointed(joined.select("_source", "_digest", words.alias("words")).select("_source", "_digest", F.explode(windows).alias("window")).distinct())
+    common = small_if_counted(rest.groupBy("_source", "window").count().filter(F.col("count") > line_limit).select("_source", "window", F.lit(1).alias("hit")))
+    shares = rest.join(common, ["_source", "window"], "left").groupBy("_source", "_digest").agg(F.count("hit").alias("hits"), F.count("*").alias("n"))
+    return shares.filter(2 * F.col("hits") >= F.col("n")).select("_source", "_digest")
+
+
 def boilerplate_of(texts: DataFrame, line_limit: int) -> DataFrame:
     """For each distinct (_source, _digest) of `texts` with boilerplate: its hashed lines, their characters and those of all lines."""
     read = checkpointed(texts.select("_source", "_digest", hashed_lines(F.col("text")).alias("lines")).withColumn("row", F.monotonically_increasing_id()))
-    chars = F.aggregate("lines", F.lit(0).cast("long"), lambda n, x: n + x["chars"])
-    lines = read.select("row", "_source", "_digest", chars.alias("all_chars"), F.explode("lines").alias("l")).select("row", "_source", "_digest", "all_chars", "l.*")
+    sums = F.aggregate(
+        "lines",
+        F.struct(F.lit(0).cast("long").alias("chars"), F.lit(0).cast("long").alias("mark")),
+        lambda a, x: F.struct((a["chars"] + x["chars"]).alias("chars"), a["mark"].bitwiseXOR(x["line"]).alias("mark")),
+    )
+    lines = read.select("row", "_source", "_digest", sums.alias("all"), F.explode("lines").alias("l")).select("row", "_source", "_digest", "all", "l.*")
     common = small_if_counted(lines.groupBy("_source", "line").count().filter(F.col("count") > line_limit).select("_source", "line"))
     found = checkpointed(lines.join(common, ["_source", "line"]))  # few lines are common
-    shares = found.groupBy("row").agg((F.sum("chars") > F.max("all_chars") / 2).alias("mostly_common"))
-    others = found.join(shares.filter(~F.col("mostly_common")), "row", "left_semi")
-    boilerplate = small_if_counted(others.groupBy("_source", "line").count().filter(F.col("count") > line_limit).select("_source", "line"))
+    # One row for each distinct text: the common lines it carries, and marks that are equal for equal sets of lines.
+    carried = found.groupBy("_source", "_digest", "row").agg(F.collect_list("line").alias("lines"), F.sum("chars").alias("chars"), F.bit_xor("line").alias("template"), F.first("all").alias("all"))
+    carried = checkpointed(carried.drop("row").dropDuplicates(["_source", "_digest"]).withColumn("own", F.col("all.mark").bitwiseXOR(F.col("template"))))
+    mostly_common = F.col("chars") > F.col("all.chars") / 2
+    pages = carried.filter(mostly_common & (F.col("own") != 0))
+    pages = checkpointed(pages.join(edited_copies(texts, pages, line_limit), ["_source", "_digest"], "left_anti"))
+    templates = pages.groupBy("_source", "template").agg(F.count_distinct("own").alias("n")).filter(F.col("n") > line_limit)
+    telling = carried.filter(~mostly_common).unionByName(pages.join(templates.drop("n"), ["_source", "template"], "left_semi").select(carried.columns))
+    counts = telling.select("_source", "own", F.explode("lines").alias("line")).groupBy("_source", "line").agg(F.count_distinct("own").alias("n"))
+    boilerplate = small_if_counted(counts.filter(F.col("n") > line_limit).select("_source", "line"))
     removed = found.join(boilerplate, ["_source", "line"], "left_semi").groupBy("row", "_source", "_digest")
-    removed = removed.agg(F.collect_list("line").alias("_lines"), F.sum("chars").alias("_chars"), F.max("all_chars").alias("_all_chars"))
+    removed = removed.agg(F.collect_list("line").alias("_lines"), F.sum("chars").alias("_chars"), F.first("all.chars").alias("_all_chars"))
     return removed.drop("row").dropDuplicates(["_source", "_digest"])
 
 

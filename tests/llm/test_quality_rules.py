@@ -79,5 +79,25 @@ def test_boilerplate_lines_leave_the_text(spark):
     assert [texts[i] for i in range(30)] == ["\n".join(x) for x in own]
 
 
+def test_template_pages_go_and_edited_copies_stay(spark):
+    """Pages that are 60 to 95 % template are rejected though no article carries their lines, if too little is left;
+    copies of an article with a word changed anywhere are kept whole."""
+    rng = random.Random(5)
+    template = [sentence(rng, 20) for _ in range(6)]
+    pages = [(i, "\n".join([*template[:3], sentence(rng, 6 + i % 70), *template[3:]]), "a", None) for i in range(300)]
+    article = [sentence(rng, 30).split(" ") for _ in range(3)]
+    copies = []
+    for i in range(300):
+        edited = [list(x) for x in article]
+        edited[i % 3][rng.randrange(30)] = sentence(rng, 1)
+        copies.append((1000 + i, "\n".join(" ".join(x) for x in edited), "a", None))
+    rows = {r.doc_id: r for r in judge(spark.createDataFrame(pages + copies, SCHEMA)).collect()}
+    for i, text, _, _ in pages:
+        assert rows[i].text == text.split("\n")[3]
+        assert rows[i].kept == (len(text) - 6 - len(rows[i].text) <= 0.7 * (len(text) - 6))
+    assert sum(not rows[i].kept for i in range(300)) > 150
+    assert all(rows[i].kept and rows[i].text == text for i, text, _, _ in copies)
+
+
 def test_no_rows(spark):
     assert judge(spark.createDataFrame([], SCHEMA)).collect() == []
