@@ -14,7 +14,7 @@ from crashlens.llm.near_duplicates import near_duplicate_classes
 from crashlens.llm.packing import pack_documents
 from crashlens.llm.quality_rules import good_texts
 from crashlens.llm.secret_scan import mask_secrets
-from crashlens.llm.tables import read_table, shared_folder, without
+from crashlens.llm.tables import checkpointed, read_table, shared_folder, small_if_counted, with_row_key, without
 from crashlens.runtime import remove_own_path
 
 
@@ -29,13 +29,25 @@ def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near duplicates, that with the smallest doc_id."""
-    return without(docs, near_duplicate_classes(docs).where("doc_id != class_id"))
+    """One document of each group of near duplicates, that with the smallest doc_id. Rows without one come last."""
+    keyed = with_row_key(docs)
+    classes = checkpointed(near_duplicate_classes(keyed.select(F.col("_row").alias("doc_id"), "text")).toDF("_row", "class"))
+    copied = classes.groupBy("class").count().where("count > 1").select("class")
+    members = checkpointed(classes.join(copied, "class").groupBy("_row", "class").agg(F.count("*").alias("n")))
+    ids = keyed.select("_row", "doc_id").join(small_if_counted(members), "_row")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row", "n"))
+    firsts = checkpointed(ids.groupBy("class").agg(first.alias("first")).select("first._row", "first.n"))
+    repeated = firsts.where("n > 1")
+    others = members.join(firsts.where("n = 1"), "_row", "left_anti")
+    once = keyed.join(small_if_counted(repeated.select("_row")), "_row", "left_semi").dropDuplicates(["_row"])
+    return without(keyed, others, "_row").unionByName(once).select(docs.columns)
 
 
 def unseen_by_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without any passage of a benchmark item."""
-    return without(docs, contaminated_words(docs, read_table(spark, folder, "benchmark")).where("n_hit > 0"))
+    keyed = with_row_key(docs)
+    hits = contaminated_words(keyed.select(F.col("_row").alias("doc_id"), "text"), read_table(spark, folder, "benchmark")).where("n_hit > 0")
+    return without(keyed, hits.withColumnRenamed("doc_id", "_row"), "_row").select(docs.columns)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

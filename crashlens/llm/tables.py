@@ -57,6 +57,11 @@ def small_if_counted(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if rows.count() <= MOST_BROADCAST else rows
 
 
-def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows of `docs` whose doc_id is not among `ids`. Rows without a doc_id stay."""
-    return docs.join(small_if_counted(ids.select("doc_id").distinct()), "doc_id", "left_anti").select(docs.columns)
+def with_row_key(docs: DataFrame) -> DataFrame:
+    """Add `_row`, a hash of doc_id and text. Rows share it only if they are equal in both, whatever ids repeat or lack."""
+    return docs.withColumn("_row", F.xxhash64(F.coalesce(F.col("doc_id").cast("string"), F.lit("none")), F.coalesce("text", F.lit(""))))
+
+
+def without(docs: DataFrame, ids: DataFrame, key: str = "doc_id") -> DataFrame:
+    """The rows of `docs` whose `key` is not among `ids`. Rows without a key stay."""
+    return docs.join(small_if_counted(ids.select(key).distinct()), key, "left_anti").select(docs.columns)
