@@ -7,12 +7,14 @@ neighbours, and the threshold that best parts them in two clusters decides which
 A region is the text of one container, or of a whole marked article, and is kept or left as a whole.
 
 Elements that say themselves what they are (navigation, forms, comments, adverts...) never take part, and text
-that a page marks as its article counts as denser.
+that a page marks as its article counts as denser. Blocks known only by their names, and forms, may also be wrapped
+around a whole page: one that holds the only marked article, or else most of the text, is read like any other.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -24,7 +26,7 @@ from pyspark.sql import functions as F
 from crashlens.llm.tables import read_table
 
 #: Elements whose content is not shown as text, or is a control.
-UNSEEN = {"script", "style", "noscript", "template", "head", "svg", "math", "iframe", "object", "canvas", "audio", "video", "select", "button", "textarea", "form", "dialog", "menu"}
+UNSEEN = {"script", "style", "noscript", "template", "head", "svg", "math", "iframe", "object", "canvas", "audio", "video", "select", "button", "textarea", "dialog", "menu"}
 #: Elements around an article.
 AROUND = {"nav", "header", "footer", "aside"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
@@ -46,24 +48,27 @@ OTHER_PARTS = re.compile(
     r"pagination|pager|search|complementary|contentinfo|navigation|hidden)(?:$|[\s_-])",
     re.IGNORECASE,
 )
+#: Names of layouts, which say what stands beside an element's content.
+LAYOUTS = re.compile(r"(?<![^\s_-])(?:has|no|with|without)[_-][^\s_-]+", re.IGNORECASE)
 ARTICLE_PARTS = re.compile(r"(?:^|[\s_-])(?:article|post|entry|story)[_-]?(?:body|content|text)(?:$|\s)", re.IGNORECASE)
 
 
 class _Lines(HTMLParser):
-    """Collects the lines of a page: text, density, region, and whether it is a heading."""
+    """Collects the lines of a page: text, density, region, whether it is a heading, whether it is in a marked article,
+    and the numbers of the blocks around it that are left out unless they wrap the page."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, float, int, bool]] = []
-        self.open = [("", False, False, 0)]  # tag; whether hidden, in a marked article; region
+        self.lines: list[tuple[str, float, int, bool, bool, tuple[int, ...]]] = []
+        self.open = [("", False, False, 0, ())]  # tag; whether hidden, in a marked article; region; blocks
         self.parts: list[str] = []
-        self.tags = self.linked = self.links = self.regions = self.headings = 0
+        self.tags = self.linked = self.links = self.regions = self.headings = self.blocks = 0
 
     def end_line(self) -> None:
         if text := " ".join("".join(self.parts).split()):
-            _, _, marked, region = self.open[-1]
+            _, _, marked, region, blocks = self.open[-1]
             density = max(0, len(text) - self.linked) / max(1, self.tags) * (MARKED if marked else 1)
-            self.lines.append((text, density, region, self.headings > 0))
+            self.lines.append((text, density, region, self.headings > 0, marked, blocks))
         self.parts, self.tags, self.linked = [], 0, 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -78,18 +83,23 @@ class _Lines(HTMLParser):
             self._close({"head"})
         if tag in ENDS_ITSELF:
             self._close(ENDS_ITSELF[tag], stop={"ul", "ol", "dl", "table", *CONTAINERS})
-        _, hidden, inside, region = self.open[-1]
+        _, hidden, inside, region, blocks = self.open[-1]
         values = dict(attrs)
         names = " ".join(values.get(k) or "" for k in ("class", "id", "role"))
         marked = tag in ("article", "main") or values.get("itemprop") == "articleBody" or bool(ARTICLE_PARTS.search(names))
         hidden = hidden or tag in UNSEEN or "hidden" in values or values.get("aria-hidden") == "true"
         hidden = hidden or tag in AROUND and not (tag == "header" and inside)
-        hidden = hidden or tag not in ("html", "body") and not marked and bool(OTHER_PARTS.search(names))
+        if tag == "form" or tag not in ("html", "body") and not marked and OTHER_PARTS.search(LAYOUTS.sub("", names)):
+            if tag in INLINE:
+                hidden = True
+            elif not hidden:
+                self.blocks += 1
+                blocks = (*blocks, self.blocks)
         if not inside and (marked or tag in CONTAINERS):
             region = self.regions = self.regions + 1
         self.links += tag == "a"
         self.headings += tag in HEADINGS
-        self.open.append((tag, hidden, inside or marked, region))
+        self.open.append((tag, hidden, inside or marked, region, blocks))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -119,6 +129,26 @@ class _Lines(HTMLParser):
             self.linked += len(data) * bool(self.links)
 
 
+def seen_lines(lines: list[tuple[str, float, int, bool, bool, tuple[int, ...]]]) -> list[tuple[str, float, int, bool]]:
+    """The lines outside all left-out blocks. Blocks are opened from the outside until a marked article is seen."""
+    opened: set[int] = set()
+    total = sum(len(x[0]) for x in lines)
+    while True:
+        around = [next((b for b in x[5] if b not in opened), 0) for x in lines]
+        if any(x[4] and not b for x, b in zip(lines, around, strict=True)):
+            break
+        wraps = {b for x, b in zip(lines, around, strict=True) if x[4]}
+        if not wraps:
+            sizes: Counter[int] = Counter()
+            for x, b in zip(lines, around, strict=True):
+                sizes[b] += len(x[0])
+            wraps = {b for b, n in sizes.items() if b and 2 * n > total}
+        if not wraps:
+            break
+        opened |= wraps
+    return [x[:4] for x, b in zip(lines, around, strict=True) if not b]
+
+
 def smoothed(density: np.ndarray, width: float) -> np.ndarray:
     """Means of neighbouring lines under a Gaussian of `width` lines."""
     reach = int(3 * width)
@@ -148,9 +178,10 @@ def main_text(html: str, width: float = 1.0, apart: float = 4.0) -> str:
     page.feed(html)
     page.close()
     page.end_line()
-    if not page.lines:
+    lines = seen_lines(page.lines)
+    if not lines:
         return ""
-    texts, densities, regions, _ = zip(*page.lines, strict=True)
+    texts, densities, regions, _ = zip(*lines, strict=True)
     level = np.log1p(smoothed(np.array(densities), width))
     _, region = np.unique(regions, return_inverse=True)
     sizes = np.array([len(x) for x in texts])
@@ -158,7 +189,7 @@ def main_text(html: str, width: float = 1.0, apart: float = 4.0) -> str:
     dense = score >= min(two_clusters(level), score.max() - np.log(apart))
     kept = [dense[r] for r in region]
     for i in range(len(texts) - 2, -1, -1):  # a heading goes with what it stands above
-        kept[i] = kept[i] or page.lines[i][3] and kept[i + 1]
+        kept[i] = kept[i] or lines[i][3] and kept[i + 1]
     return "\n\n".join(text for text, keep in zip(texts, kept, strict=True) if keep)
 
 

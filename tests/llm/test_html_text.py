@@ -59,6 +59,16 @@ def test_layouts(body, other):
     assert main_text(page(body.format(text, other.format(text)))) == expected
 
 
+@pytest.mark.parametrize("wrapper", ['<div class="content has-sidebar">', '<div class="site no-sidebar">', '<form action="/page.aspx">', '<div class="widget">'])
+@pytest.mark.parametrize("article", ["article", "div"])
+def test_wrapped_pages(wrapper, article):
+    """A block around the whole page is read; comments and adverts in it are still left out."""
+    text = LONG * 3
+    others = f'<div class="ad">{LONG}</div><section id="comments"><article><p>{LONG}</p></article></section>' if article == "article" else f'<div class="ad">{LONG}</div>'
+    body = f"{wrapper}<{article}><h1>Flood</h1><p>{text}</p></{article}>{others}</{wrapper[1:].split()[0]}>"
+    assert main_text(page(body)) == "Flood\n\n" + text.strip()
+
+
 def test_odd_pages(spark):
     pages = [None, "", "plain &amp; simple\n text", "<p>a<br>b&nbsp;c &lt;d&gt;</p>", "<div>" * 3000 + "deep", "<article><p>open", "<p>" + "x " * 200_000]
     expected = ["", "", "plain & simple text", "a b c <d>", "deep", "open", ("x " * 200_000).strip()]
