@@ -11,6 +11,11 @@ import xxhash
 from crashlens.llm.chunks import distinct_chunks, text_bytes
 
 AROUND_WORDS = string.punctuation + string.whitespace
+#: White space as `str.split` has it: characters of one byte, and the bytes of longer ones as a number.
+SPACES = [c for c in map(chr, range(0x3001)) if c.isspace()]
+SHORT = np.isin(np.arange(256), [ord(c) for c in SPACES if c < "\x80"])
+LONG = np.array([int.from_bytes(c.encode()) for c in SPACES if c >= "\x80"])
+LEADS = np.isin(np.arange(256), [c.encode()[0] for c in SPACES if c >= "\x80"])
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -21,7 +26,13 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 def _word_starts(data: np.ndarray) -> np.ndarray:
-    return (data == 0x20) | (data == 0x0A)
+    marks = SHORT[data]
+    at = np.flatnonzero(LEADS[data])
+    code = np.zeros(len(at), np.int64)
+    for k in range(3):
+        code = np.where((k < 2) | (data[at] >= 0xE0), code << 8 | data[np.minimum(at + k, len(data) - 1)], code)
+    marks[at[np.isin(code, LONG)]] = True
+    return marks
 
 
 def _word_hash(chunk: str) -> int:

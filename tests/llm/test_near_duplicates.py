@@ -15,7 +15,7 @@ from tests.conftest import data_dir
 
 
 def bag(text):
-    words = [w for x in (text or "").replace("\n", " ").split(" ") if (w := " ".join(x.lower().split()).strip(AROUND_WORDS))]
+    words = [w for x in (text or "").split() if (w := x.lower().strip(AROUND_WORDS))]
     return Counter(tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))) if words else Counter()
 
 
@@ -53,6 +53,15 @@ def test_documents(spark):
     assert sum(found[i] != expected[i] for i in texts) <= len(texts) // 500
 
 
+def test_any_white_space_parts_words():
+    spaces = [c for c in map(chr, range(0x110000)) if c.isspace()]
+    words = [f"é{i}本" for i in range(len(spaces) + 1)]
+    texts = pa.array(["".join(w + c for w, c in zip(words, [*spaces, ""], strict=True)), " ".join(words), "\u00a0", "à\u3000"])
+    text, shingle, _ = shingle_counts(texts)
+    assert len(words) - 4 == (text == 0).sum() and (shingle[text == 0] == shingle[text == 1]).all()
+    assert (text == 2).sum() == 0 and (text == 3).sum() == 1
+
+
 def test_slots_agree_as_often_as_texts_are_alike():
     rng = random.Random(3)
     base = [rng.choice("abcdefghijklmnop") for _ in range(60)] + ["x"] * 40
