@@ -51,12 +51,18 @@ def matrix(packed: pa.Array, length: int) -> np.ndarray:
     return np.frombuffer(data, np.int64, (offsets[-1] - offsets[0]) // 8, offsets[0]).reshape(-1, length) if len(packed) else np.empty((0, length), np.int64)
 
 
+def in_few_tasks(rows: DataFrame, count: int, length: int) -> DataFrame:
+    """`count` packed vectors in tasks of 16 MB, for tables that are gone over many times."""
+    return rows.coalesce(1 + count * length // (2 << 20))
+
+
 def summed(rows: DataFrame, length: int, shape: tuple[int, ...], each: Callable[[np.ndarray], np.ndarray], kind: str) -> np.ndarray:
     """The sum of `each(vectors)`, an array of fixed shape, over all packed vectors of the table.
 
     Every task adds up its own vectors, and Spark adds up the tasks entry by entry, so the caller gets one array
     whatever the number of rows. `kind` is "long" or "double".
     """
+    adders = 1 + int(np.prod(shape)) // 100_000
     number = np.int64 if kind == "long" else np.float64
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -66,7 +72,8 @@ def summed(rows: DataFrame, length: int, shape: tuple[int, ...], each: Callable[
         at = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total.reshape(-1)[at])], ["at", "value"])
 
-    found = rows.select("x").mapInArrow(run, f"at long, value {kind}").groupBy("at").agg(F.sum("value").alias("value")).toArrow()
+    found = rows.select("x").mapInArrow(run, f"at long, value {kind}").repartition(adders, "at")
+    found = found.groupBy("at").agg(F.sum("value").alias("value")).toArrow()
     total = np.zeros(shape, number)
     total.reshape(-1)[found.column("at").to_numpy()] = found.column("value").to_numpy()
     return total

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from crashlens.llm.tables import checkpointed, read_table
-from crashlens.llm.vectors import integer_vectors, matrix, summed, usual_length
+from crashlens.llm.vectors import in_few_tasks, integer_vectors, matrix, summed, usual_length
 
 #: Passes for one polynomial, at most, and how far it may pull the block's vectors apart: more would lose digits.
 DEGREE, STRETCH = 12, 18.0
@@ -96,6 +96,7 @@ def whiten(rows: DataFrame, id_column: str = "vec_id", column: str = "embedding"
     vectors = integer_vectors(rows, id_column, column, length, SCALE, LARGEST)
     fit = checkpointed(vectors.select("x").dropDuplicates(["x"]))
     n = fit.count()
+    fit = in_few_tasks(fit, n, length)
     sums = summed(fit, length, (length,), lambda x: (x + SHIFT).sum(0), "long") if n else np.zeros(length, np.int64)
 
     def centred(x: np.ndarray) -> np.ndarray:
