@@ -7,9 +7,7 @@ into one of the signature's slots, and the earliest point takes the slot. Weight
 2-4, 4-8..., so a shingle costs one process for each doubling of its count. Two signatures agree in a slot with
 just the probability that the texts are alike.
 
-Texts that agree in a band of slots are candidates. Chains of candidates form families, within which every text is
-compared exactly, in blocks of bounded size; only the links that connect a group leave a block. Exact copies are one
-text throughout.
+Texts that agree in a band of slots are candidates, which are then compared exactly. Exact copies are one text throughout.
 """
 
 from __future__ import annotations
@@ -18,34 +16,43 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from crashlens.llm.chunks import slices
+from crashlens.llm.linking import linked_classes, text_name, thinned
 from crashlens.llm.shingles import mix, shingle_counts
-from crashlens.llm.tables import checkpointed, read_table, small_if_counted
-from crashlens.operators.components import connected_components
+from crashlens.llm.tables import checkpointed, read_table
 
 #: 32 bands of 8 slots miss one pair in 350 at a similarity of 0.8 and one in 20,000 at 0.85.
 BANDS, WIDTH = 32, 8
-#: Bytes of text from each side that one block compares.
-BLOCK_BYTES = 4 << 20
+#: Bytes of text that get signatures at a time, and shingles whose points are drawn at a time.
+SLICE_BYTES, AT_ONCE = 2 << 20, 1 << 15
 
 
 def signatures(text: np.ndarray, shingle: np.ndarray, count: np.ndarray, texts: int, slots: int) -> np.ndarray:
     """The earliest time in each slot for each text, infinite for texts without shingles."""
+    found, weight = np.full((texts, slots), np.inf), np.bincount(text, count, texts)
+    # Enough points to fill all slots, but for one text in 150; those see more of the same processes.
+    horizon = slots * (np.log(slots) + 5) / np.maximum(weight, 1)
+    while len(text):
+        for start in range(0, len(text), AT_ONCE):
+            part = slice(start, start + AT_ONCE)
+            _draw(found, text[part], shingle[part], count[part], horizon)
+        open_slots = np.isinf(found).any(1)[text]
+        text, shingle, count, horizon = text[open_slots], shingle[open_slots], count[open_slots], 2 * horizon
+    return found
+
+
+def _draw(found: np.ndarray, text: np.ndarray, shingle: np.ndarray, count: np.ndarray, horizon: np.ndarray) -> None:
+    """Enter the points of some shingles up to the horizon of each text."""
+    slots = found.shape[1]
     levels = np.where(count > 1, np.ceil(np.log2(np.maximum(count, 2))), 0).astype(np.int64) + 1
     owner = np.repeat(np.arange(len(text)), levels)
     level = np.arange(len(owner)) - np.repeat(np.cumsum(levels) - levels, levels)
     low = np.where(level > 0, 2.0 ** (level - 1), 0.0)
     width = np.where(level > 0, low, 1.0)
     seed = mix(shingle[owner] + level.astype(np.uint64) * np.uint64(0xD1342543DE82EF95))
-    weight = np.bincount(text, count, texts)
-    # Enough points to fill all slots, but for one text in 150; those see more of the same processes.
-    horizon = slots * (np.log(slots) + 5) / np.maximum(weight, 1)
-    found = np.full((texts, slots), np.inf)
     flat, doc = found.reshape(-1), text[owner]
     first, draws, now = 0, 4, np.zeros(len(owner))
     alive = np.arange(len(owner))
@@ -62,99 +69,48 @@ def signatures(text: np.ndarray, shingle: np.ndarray, count: np.ndarray, texts:
         now[alive] = times[:, -1]
         first, draws = first + draws, min(2 * draws, 64)
         alive = alive[now[alive] < horizon[doc[alive]]]
-        if not len(alive) and (open_slots := np.isinf(found).any(1) & (weight > 0)).any():
-            horizon = np.where(open_slots, 2 * horizon, 0)
-            again = np.flatnonzero(open_slots[doc])
-            now[again] = 0
-            first, draws, alive = 0, 4, again
-    return found
 
 
-def text_bands(docs: DataFrame) -> DataFrame:
-    """doc_id, digest (equal for equal texts), n_bytes and the hashed bands of its signature. NULL is an empty text,
-    which has no bands."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (part for whole in batches for part in slices(whole, "text", 4 << 20)):
-            texts = batch.column("text")
-            text, shingle, count = shingle_counts(texts)
-            times = signatures(text, shingle, count, len(texts), BANDS * WIDTH)
-            bits = times.view(np.uint64).reshape(len(texts), BANDS, WIDTH)
-            keys = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), bits.shape[:2])
-            for k in range(WIDTH):
-                keys = mix(keys * np.uint64(0x9E3779B97F4A7C15) + bits[:, :, k])
-            ends = np.concatenate(([0], np.cumsum(np.isfinite(times[:, 0])))) * BANDS
-            keys = keys[np.isfinite(times[:, 0])].reshape(-1).view(np.int64)
-            data = [(x or "").encode() for x in texts.to_pylist()]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array([xxhash.xxh128_digest(x) for x in data], pa.binary()), pa.array([len(x) for x in data], pa.int64()), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(keys))],
-                ["doc_id", "digest", "n_bytes", "bands"],
-            )
-
-    rows = docs.select("doc_id", "text")
-    schema = T.StructType([rows.schema["doc_id"]]).add("digest", "binary").add("n_bytes", "long").add("bands", T.ArrayType(T.LongType()))
-    return rows.mapInArrow(run, schema)
-
-
-def connecting_links(texts: pa.Array, least: float) -> list[tuple[int, int]]:
-    """Pairs of texts with a similarity of `least` or more, as many as it takes to connect each group of them."""
+def band_keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The number of the text and the key, for every band of every signature. Texts without words have none."""
+    times = signatures(*shingle_counts(texts), len(texts), BANDS * WIDTH)
+    bits = times.view(np.uint64).reshape(len(texts), BANDS, WIDTH)
+    keys = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), bits.shape[:2])
+    for k in range(WIDTH):
+        keys = mix(keys * np.uint64(0x9E3779B97F4A7C15) + bits[:, :, k])
+    filled = np.flatnonzero(np.isfinite(times[:, 0]))
+    return np.repeat(filled, BANDS), keys[filled].reshape(-1).view(np.int64)
+
+
+def counted_shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bag of each text as a set: the k-th occurrence of a shingle is an element of its own."""
     text, shingle, count = shingle_counts(texts)
-    # The k-th occurrence of a shingle is an element of its own, so that shared elements are shared counts.
-    text = np.repeat(text, count)
-    nth = np.arange(len(text)) - np.repeat(np.cumsum(count) - count, count)
-    element = np.unique(mix(np.repeat(shingle, count) + nth.astype(np.uint64)), return_inverse=True)[1]
-    size = np.bincount(text, minlength=len(texts))
-    order = np.argsort(element, kind="stable")
-    holders, starts = text[order], np.searchsorted(element[order], np.arange(element.max(initial=-1) + 2))
-    own = np.searchsorted(text, np.arange(len(texts) + 1))
-    waiting, links = np.ones(len(texts), bool), []
-    for root in range(len(texts)):
-        group = [root] if waiting[root] else []
-        waiting[root] = False
-        while group and waiting.any():
-            x = group.pop()
-            elements = element[own[x] : own[x + 1]]
-            lengths = starts[elements + 1] - starts[elements]
-            at = np.repeat(starts[elements] - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
-            shared = np.bincount(holders[at], minlength=len(texts))
-            near = np.flatnonzero(waiting & (shared > 0) & (shared >= least * (size[x] + size - shared) - 1e-9))
-            waiting[near] = False
-            links += [(x, int(y)) for y in near]
-            group += near.tolist()
-    return links
+    nth = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+    return np.repeat(text, count), mix(np.repeat(shingle, count) + nth.astype(np.uint64))
 
 
 def near_duplicate_classes(docs: DataFrame, least: float = 0.8) -> DataFrame:
     """One row per document: doc_id and class_id, the smallest doc_id among all it is linked to.
 
     Two texts are linked if the similarity of their five-word shingles is `least` or more; links of links count.
-    `doc_id` is an integer; rows without one are left out. Empty and NULL texts are copies of each other. Repeated
-    rows give a row each, other columns are ignored, and no rows give no rows. Texts are read whole.
+    `doc_id` is an integer; rows without one are left out, and texts that share one are texts of their own. Empty and NULL texts are copies of
+    each other. Repeated rows give a row each, other columns are ignored, and no rows give no rows. Texts are read whole.
     """
-    read = checkpointed(text_bands(docs.where("doc_id is not null")))
-    firsts = checkpointed(read.groupBy("digest").agg(F.min("doc_id").alias("first")))
-    texts = read.join(firsts, "digest").where("doc_id = first").dropDuplicates(["doc_id"])
-    banded = checkpointed(texts.select("doc_id", F.explode("bands").alias("band")))
-    hubs = checkpointed(banded.groupBy("band").agg(F.min("doc_id").alias("hub"), F.count("*").alias("n")).where("n > 1"))
-    candidates = banded.join(hubs, "band").where("doc_id != hub").select(F.col("doc_id").alias("a"), F.col("hub").alias("b"))
-    families = connected_components(candidates).toDF("doc_id", "family")
-
-    sized = checkpointed(families.join(texts.select("doc_id", "n_bytes"), "doc_id"))
-    parts = sized.groupBy("family").agg(F.ceil(F.sum("n_bytes") / BLOCK_BYTES).cast("int").alias("parts"))
-    members = small_if_counted(sized.join(parts, "family").select("doc_id", "family", "parts", F.pmod(F.xxhash64("doc_id"), "parts").cast("int").alias("part")))
-    # Every two parts of a family meet in one block.
-    others = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda o: F.struct(F.least("part", o).alias("x"), F.greatest("part", o).alias("y")))
-    blocks = docs.select("doc_id", "text").join(members, "doc_id").select("doc_id", "text", "family", F.explode(others).alias("block"))
-
-    def compare(block: pa.Table) -> pa.Table:
-        ids = block.column("doc_id").to_pylist()
-        links = connecting_links(block.column("text").combine_chunks(), least)
-        return pa.table({"a": pa.array([ids[x] for x, _ in links], pa.int64()), "b": pa.array([ids[y] for _, y in links], pa.int64())})
-
-    links = blocks.groupBy("family", "block").applyInArrow(compare, "a long, b long")
-    classes = small_if_counted(connected_components(links).toDF("first", "class_id"))
-    labelled = read.select("doc_id", "digest").join(firsts, "digest").join(classes, "first", "left")
-    return labelled.select("doc_id", F.coalesce("class_id", "first").alias("class_id"))
+
+    def make_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (part for whole in batches for part in slices(whole, "text", SLICE_BYTES)):
+            text, keys = band_keys(batch.column("text"))
+            keys, names = thinned(keys, batch.column("name").to_numpy()[text])
+            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(names)], ["key", "name"])
+
+    docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    sized = docs.select("doc_id", text_name().alias("name"), F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"))
+    sized = checkpointed(sized)
+    keys = docs.select(text_name().alias("name"), "text").mapInArrow(make_keys, "key long, name long")
+    classes = linked_classes(docs, sized, keys, counted_shingles, least)
+    firsts = sized.groupBy("name").agg(F.min("doc_id").alias("first"))
+    labelled = sized.select("doc_id", "name").join(firsts, "name").join(classes, "name", "left")
+    return labelled.select("doc_id", F.coalesce("class", "first").alias("class_id"))
 
 
 def document_classes(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import string
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -40,14 +41,20 @@ def _word_hash(chunk: str) -> int:
     return xxhash.xxh64_intdigest(word) | 1 if word else 0
 
 
-def shingle_counts(texts: pa.Array, length: int = 5) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def shingle_counts(
+    texts: pa.Array,
+    length: int = 5,
+    starts_word: Callable[[np.ndarray], np.ndarray] = _word_starts,
+    word_hash: Callable[[str], int] = _word_hash,
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Distinct shingles of each text: the text's number, the shingle's hash and how often it occurs, in text order.
 
     Words are parted by white space; case and punctuation around them don't count. A text of fewer words, but not
-    none, is one shingle.
+    none, is one shingle. Other rules for words: `starts_word` marks the bytes before which text is cut, and `word_hash`
+    names what it gets, 0 for no word.
     """
-    chunks, codes, cuts = distinct_chunks(*text_bytes(texts), _word_starts)
-    words = np.fromiter(map(_word_hash, chunks.to_pylist()), np.uint64, len(chunks))[codes]
+    chunks, codes, cuts = distinct_chunks(*text_bytes(texts), starts_word)
+    words = np.fromiter(map(word_hash, chunks.to_pylist()), np.uint64, len(chunks))[codes]
     kept = words > 0
     cuts = np.concatenate(([0], np.cumsum(kept)))[cuts]
     words = np.append(words[kept], np.zeros(length, np.uint64))

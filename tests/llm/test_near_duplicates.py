@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow as pa
 
-from crashlens.llm import near_duplicates
+from crashlens.llm import linking
 from crashlens.llm.near_duplicates import document_classes, near_duplicate_classes, signatures
 from crashlens.llm.shingles import AROUND_WORDS, shingle_counts
 from tests.conftest import data_dir
@@ -75,7 +75,7 @@ def test_slots_agree_as_often_as_texts_are_alike():
 
 def test_large_family_in_blocks(spark, monkeypatch):
     """Near copies of one text in many small blocks, exact copies, short, empty, NULL and unrelated texts."""
-    monkeypatch.setattr(near_duplicates, "BLOCK_BYTES", 20_000)
+    monkeypatch.setattr(linking, "BLOCK_BYTES", 20_000)
     rng = random.Random(8)
 
     def word():
@@ -98,3 +98,10 @@ def test_repeated_rows_and_no_rows(spark):
     docs = spark.createDataFrame([(2, "a b c"), (2, "a b c"), (1, "a b c"), (None, "a b c")], "doc_id long, text string")
     assert sorted((r.doc_id, r.class_id) for r in near_duplicate_classes(docs).collect()) == [(1, 1), (2, 1), (2, 1)]
     assert near_duplicate_classes(docs.limit(0)).collect() == []
+
+
+def test_texts_that_share_an_id_keep_their_links(spark):
+    base = " ".join(f"w{i}" for i in range(60))
+    rows = [(5, "another text altogether, with words of its own"), (5, base), (3, base + " more"), (9, base + " end")]
+    found = sorted(tuple(r) for r in near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect())
+    assert found == [(3, 3), (5, 3), (5, 5), (9, 3)]
