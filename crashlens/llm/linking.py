@@ -12,7 +12,7 @@ family have been compared exactly, and no link that changes a class is left out,
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +28,9 @@ BLOCK_BYTES = 1 << 20
 #: One in so many texts of a large family meets all others first.
 PIVOTS = 100
 
+#: Links that one task joins up by itself.
+LINKS_PER_TASK = 1 << 20
+
 #: From an array of texts: the number of the text and the element, for each element of each text, in text order.
 Elements = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
@@ -54,6 +57,28 @@ def thinned(keys: np.ndarray, names: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return np.concatenate((keys[new], *own)), np.concatenate((names[new], pairs[:, 1], hubs))
 
 
+def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links (a, b) that connect what the given ones connect, each node once, with the smallest node it is connected to."""
+    ends = [np.column_stack([c.to_numpy() for c in batch.columns]) for batch in batches]
+    if ends:
+        nodes, at = np.unique(np.concatenate(ends), return_inverse=True)
+        at, least = at.reshape(-1, 2), np.arange(len(nodes))
+        while (least[at[:, 0]] != least[at[:, 1]]).any():
+            both = least[at]
+            for side in (0, 1):
+                np.minimum.at(least, both[:, side], both.min(1))
+            while (least[least] != least).any():
+                least = least[least]
+        yield pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(nodes[least])], ["a", "b"])
+
+
+def components(links: DataFrame) -> DataFrame:
+    """(node, component) for all ends of the links (a, b). Most links are joined up within tasks before Spark connects those."""
+    links = checkpointed(links)
+    tasks = 1 + links.count() // LINKS_PER_TASK
+    return connected_components(links.coalesce(tasks).mapInArrow(_stars, "a long, b long"))
+
+
 def connecting_links(own: list[np.ndarray], asks: np.ndarray, least: float) -> list[tuple[int, int]]:
     """Links between sets of which one asks, as many as it takes to connect each class.
 
@@ -118,7 +143,7 @@ def linked_classes(docs: DataFrame, sized: DataFrame, keys: DataFrame, elements:
     """
     hub = F.min("name").over(Window.partitionBy("key"))
     candidates = keys.withColumn("hub", hub).where("hub < name").select(F.col("name").alias("a"), F.col("hub").alias("b")).distinct()
-    families = connected_components(candidates).toDF("name", "family")
+    families = components(candidates).toDF("name", "family")
     firsts = sized.groupBy("name").agg(F.min("doc_id").alias("first"), F.max("n_bytes").alias("n_bytes"))
     members = checkpointed(families.join(firsts, "name"))
     total = members.groupBy("family").agg((1 + F.floor(F.sum("n_bytes") / BLOCK_BYTES)).alias("parts"))
@@ -134,7 +159,7 @@ def linked_classes(docs: DataFrame, sized: DataFrame, keys: DataFrame, elements:
     links = checkpointed(_links(texts, small.union(shares).union(pivots), elements, least))
 
     if not large.isEmpty():
-        classes = large.join(connected_components(links).toDF("name", "class"), "name", "left").withColumn("class", F.coalesce("class", "name"))
+        classes = large.join(components(links).toDF("name", "class"), "name", "left").withColumn("class", F.coalesce("class", "name"))
         classes = checkpointed(classes)
         counts = classes.groupBy("family", "class").count()
         largest = counts.groupBy("family").agg(F.max(F.struct("count", "class"))["class"].alias("largest"))
@@ -146,6 +171,6 @@ def linked_classes(docs: DataFrame, sized: DataFrame, keys: DataFrame, elements:
         others = others.select("name", "first", "family", F.lit(False), "family", _numbers(F.col("rows")).alias("y"), "z")
         links = links.union(_links(texts, asking.union(others), elements, least))
 
-    found = checkpointed(connected_components(links).toDF("name", "component"))
+    found = checkpointed(components(links).toDF("name", "component"))
     named = found.join(firsts, "name").groupBy("component").agg(F.min("first").alias("class"))
     return found.join(named, "component").select("name", "class")

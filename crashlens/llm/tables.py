@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import uuid
+from functools import reduce
+from operator import add
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -47,18 +50,29 @@ def number_within(rows: DataFrame, keys: list[str], order: list[str], name: str)
     return dealt.withColumn("_at", within).join(starts, [*keys, "_part"]).withColumn(name, F.col("_start") + F.col("_at")).drop("_part", "_at", "_start")
 
 
-#: Rows of a narrow table that are sent to every task. A table with more is joined by a shuffle.
-MOST_BROADCAST = 200_000
+#: Rows and bytes of a table that is sent to every task. A table with more of either is joined by a shuffle.
+MOST_BROADCAST, MOST_BYTES = 200_000, 32 << 20
+
+
+def _stored_bytes(name: str, kind: T.DataType) -> Column:
+    """About how much a value takes: 8 bytes for a number, 8 for each entry of an array, and the length of a text."""
+    if isinstance(kind, (T.StringType, T.BinaryType)):
+        return F.coalesce(F.octet_length(name), F.lit(0)) + 8
+    if isinstance(kind, T.ArrayType):
+        return 8 * F.coalesce(F.size(name), F.lit(0)) + 8
+    return F.lit(8)
 
 
 def small_if_counted(rows: DataFrame) -> DataFrame:
-    """The rows, computed and counted; marked for broadcast if there are at most `MOST_BROADCAST`."""
+    """The rows, computed and measured; marked for broadcast if they are within `MOST_BROADCAST` and `MOST_BYTES`."""
     rows = checkpointed(rows)
-    return F.broadcast(rows) if rows.count() <= MOST_BROADCAST else rows
+    width = reduce(add, (_stored_bytes(field.name, field.dataType) for field in rows.schema))
+    count, size = rows.agg(F.count("*"), F.coalesce(F.sum(width), F.lit(0))).first()
+    return F.broadcast(rows) if count <= MOST_BROADCAST and size <= MOST_BYTES else rows
 
 
 def with_row_key(docs: DataFrame) -> DataFrame:
-    """Add `_row`, a hash of doc_id and text. Rows share it only if they are equal in both, whatever ids repeat or lack."""
+    """Add `_row`, a hash of doc_id and text. Rows that are equal in both share it, whatever ids repeat or lack; among a billion others two do with a chance of 3%."""
     return docs.withColumn("_row", F.xxhash64(F.coalesce(F.col("doc_id").cast("string"), F.lit("none")), F.coalesce("text", F.lit(""))))
 
 
