@@ -4,12 +4,15 @@ Documents are handled in blocks: those of an old shard whose texts hash alike, s
 How many bytes go from which old shard to which new one is a minimum-cost flow between the two sets of shards,
 where staying is free. Blocks then fill those flows, and only shards that gain or lose a block are written anew.
 
-The driver sees the size of each block, and there are at most `BLOCKS` for each old shard.
+The driver sees the size of each block, and their number is bounded.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Iterable
+from functools import reduce
+from operator import or_
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,8 +20,9 @@ from pyspark.sql import functions as F
 
 from crashlens.llm.tables import checkpointed, number_within, read_table
 
-BLOCKS = 2048
-#: Parts by document of a block that is larger than a shard and so can't stay whole.
+#: Blocks for each old shard, and for all of them together.
+BLOCKS, MOST_BLOCKS = 2048, 1 << 17
+#: Parts of a block that is larger than a shard and so can't stay whole.
 PARTS = 256
 
 
@@ -98,24 +102,33 @@ def reshard(docs: DataFrame, shares: list[float]) -> DataFrame:
     """Add `shard`: where each document belongs once shard k holds the share `shares[k]` of all bytes.
 
     `docs` needs doc_id, size, old_shard (NULL: not in any yet) and text_hash. Documents with equal hashes in one
-    old shard stay together unless they are more than a shard holds. No rows give no rows.
+    old shard stay together; only a text whose copies are more than a shard holds is dealt by doc_id. No rows give no rows.
     """
-    keyed = docs.withColumn("_block", F.pmod("text_hash", F.lit(BLOCKS)).cast("int"))
-    sizes = {(r["old_shard"], r["_block"]): r["n"] for r in keyed.groupBy("old_shard", "_block").agg(F.sum("size").alias("n")).collect()}
+
+    def sizes_by(rows: DataFrame, key: str) -> dict[tuple[int | None, int], int]:
+        return {(r["old_shard"], r[key]): r["n"] for r in rows.groupBy("old_shard", key).agg(F.sum("size").alias("n")).collect()}
+
+    def among(keys: Iterable[tuple[int | None, int]], column: str) -> Column:
+        return reduce(or_, (F.col("old_shard").eqNullSafe(F.lit(old)) & (F.col(column) == key) for old, key in keys), F.lit(False))
+
+    blocks = max(1, min(BLOCKS, MOST_BLOCKS // max(1, docs.select("old_shard").distinct().count())))
+    keyed = docs.withColumn("_block", F.pmod("text_hash", F.lit(blocks)).cast("int"))
+    sizes = sizes_by(keyed, "_block")
     capacities = [int(sum(sizes.values()) * x / sum(shares)) + 1 for x in shares]
-    split = [key for key, n in sizes.items() if n > min(capacities)]  # fewer than there are shards, by their size
-    is_split = F.lit(False)
-    for old, block in split:
-        is_split = is_split | F.col("old_shard").eqNullSafe(F.lit(old)) & (F.col("_block") == block)
-    keyed = keyed.withColumn("_part", F.when(is_split, F.pmod(F.xxhash64("doc_id"), F.lit(PARTS)).cast("int")).otherwise(0))
-    blocks = [(old, block * PARTS, n) for (old, block), n in sizes.items() if (old, block) not in split]
-    if split:
-        parts = keyed.filter(is_split).groupBy("old_shard", "_block", "_part").agg(F.sum("size").alias("n")).collect()
-        blocks += [(r["old_shard"], r["_block"] * PARTS + r["_part"], r["n"]) for r in parts]
-    new = [(old, key, shard) for (old, key, _), shard in zip(blocks, assign_blocks(blocks, capacities), strict=True)]
-    places = docs.sparkSession.createDataFrame(new, "_old int, _key int, shard int")
-    same = F.col("old_shard").eqNullSafe(F.col("_old")) & (F.col("_block") * PARTS + F.col("_part") == F.col("_key"))
-    return keyed.join(F.broadcast(places), same).drop("_old", "_key", "_block", "_part")
+    # Of blocks and texts larger than a shard there are fewer than shards.
+    large = [key for key, n in sizes.items() if n > min(capacities)]
+    if large:
+        texts = keyed.where(among(large, "_block")).groupBy("old_shard", "text_hash").agg(F.sum("size").alias("n"))
+        copied = [(r["old_shard"], r["text_hash"]) for r in texts.where(F.col("n") > min(capacities)).collect()]
+        by_text = blocks + F.col("_block") * PARTS + F.pmod(F.shiftright("text_hash", 16), F.lit(PARTS))
+        by_id = -1 - F.pmod(F.xxhash64("doc_id"), F.lit(PARTS))
+        dealt = F.when(among(copied, "text_hash"), by_id).when(among(large, "_block"), by_text).otherwise(F.col("_block"))
+        keyed = keyed.withColumn("_block", dealt.cast("int"))
+        sizes = sizes_by(keyed, "_block")
+    found = assign_blocks([(old, key, n) for (old, key), n in sizes.items()], capacities)
+    places = docs.sparkSession.createDataFrame([(*key, shard) for key, shard in zip(sizes, found, strict=True)], "_old int, _key int, shard int")
+    same = F.col("old_shard").eqNullSafe(F.col("_old")) & (F.col("_block") == F.col("_key"))
+    return keyed.join(F.broadcast(places), same).drop("_old", "_key", "_block")
 
 
 def write_affected(docs: DataFrame, folder: str) -> None:
@@ -126,8 +139,8 @@ def write_affected(docs: DataFrame, folder: str) -> None:
 
 
 def document_shards(spark: SparkSession, folder: str, old_shards: int = 6, new_shards: int = 8) -> DataFrame:
-    """Where documents go when 6 shards, filled by a hash of the text, become 8 of equal size."""
-    text, key = F.coalesce("text", F.lit("")), F.xxhash64("text")
+    """Where documents go when 6 shards, filled by a hash of the text, become 8 of equal size. NULL is an empty text."""
+    text, key = F.coalesce("text", F.lit("")), F.xxhash64(F.coalesce("text", F.lit("")))
     docs = read_table(spark, folder, "documents").select(
         "doc_id",
         text_size(F.col("text")).alias("size"),

@@ -7,14 +7,15 @@ encoding by a character, and only prefixes that a vocabulary piece can still rea
 transition on a character carries the number of tokens by which the count changes. States are made
 when a text first reaches them.
 
-No piece continues past the end of a word into the next white space, so every chunk (white space with
-the word after it) takes the machine from its start state to a state that behaves like it. Its state
-map is then one number, its token count. Maps of all chunks of a batch are composed by a prefix sum.
+Text is cut into chunks between characters that no piece has side by side, as at the end of a word or before a comma.
+Nothing merges across such a cut, so every chunk takes the machine from its start state to a state that behaves like
+it. Its state map is then one number, its token count. Maps of all chunks of a batch are composed by a prefix sum.
 """
 
 from __future__ import annotations
 
 import os
+from bisect import bisect_left
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -44,17 +45,48 @@ class CountingTransducer:
         special = (model.is_control, model.is_unknown, model.is_byte, model.is_unused)
         ids = [i for i in range(model.get_piece_size()) if not any(f(i) for f in special)]
         self.rank = {model.id_to_piece(i): -model.get_score(i) for i in ids}
-        if any(SPACE in piece.lstrip(SPACE) for piece in self.rank):
-            raise ValueError("the vocabulary has pieces that run across a word's end")
         self.right: dict[str, list[tuple[str, float]]] = {}
         self.left: dict[str, list[tuple[str, float]]] = {}
         for piece in sorted(self.rank, key=len):
             self._add(piece)
         self.prefixes = {piece[:n] for piece in self.right for n in range(1, len(piece) + 1)}
+        self.joined = np.zeros((256, 256), bool)
+        for piece in self.rank:
+            data = np.frombuffer(piece.replace(SPACE, " ").encode(), np.uint8)
+            self.joined[data[:-1], data[1:]] = True
+        self.alike = self._alike()
         self.apart: dict[tuple[str, str], bool] = {}
         self.known: dict[str, int] = {}
         self._reset()
 
+    def _alike(self) -> dict[str, str]:
+        """For each piece one that merges with what follows in just the same cases, "" if nothing does.
+
+        A symbol at a piece's end can take part in those merges that rank before the one that made it vanish.
+        """
+        merges: dict[str, list[float]] = {}
+        seconds = set()
+        for piece, rank in self.rank.items():
+            for n in range(1, len(piece)):
+                if piece[:n] in self.right and piece[n:] in self.left:
+                    merges.setdefault(piece[:n], []).append(rank)
+                    seconds.add(piece[n:])
+        for ranks in merges.values():
+            ranks.sort()
+        first: dict[tuple[tuple[str, int], ...], str] = {(): ""}
+        open_merges = {p: tuple((a, n) for a, until in ends if (n := bisect_left(merges.get(a, []), until))) for p, ends in self.right.items()}
+        # Symbols that merge with nothing need no look later.
+        self.right = {p: [(a, until) for a, until in ends if bisect_left(merges.get(a, []), until)] for p, ends in self.right.items()}
+        self.left = {p: [(b, until) for b, until in ends if b in seconds] for p, ends in self.left.items()}
+        return {piece: first.setdefault(key, piece) for piece, key in open_merges.items()}
+
+    def starts_chunk(self, data: np.ndarray) -> np.ndarray:
+        """The bytes that begin a character and that no piece has after the byte before them."""
+        marks = np.ones(len(data), bool)
+        pairs = data[:-1].astype(np.uint16) << 8 | data[1:]
+        marks[1:] = ~self.joined.reshape(-1)[pairs] & (data[1:] & 0xC0 != 0x80)
+        return marks
+
     def _reset(self) -> None:
         start = (("", "", 0),)
         self.states: list[tuple[tuple[str, str, int], ...]] = [start]
@@ -92,12 +124,12 @@ class CountingTransducer:
 
     def _move(self, state: int, char: str) -> tuple[int, int]:
         """The next state and the change of the token count. A state lists, for every prefix that a piece may
-        still start from, the text read since, the last piece before it and the tokens counted since."""
+        still start from, the text read since, a piece like the last one before it and the tokens counted since."""
         live = self.states[state]
         for since, before, tokens in live:
             piece = since + char
             if piece in self.right and self._stay_apart(before, piece):
-                change, last = 1 - tokens, piece
+                change, last = 1 - tokens, self.alike[piece]
                 break
         else:  # not in the vocabulary: one token for each byte
             change, last = len(char.encode()), ""
@@ -111,7 +143,7 @@ class CountingTransducer:
         return found
 
     def tokens(self, chunk: str) -> int:
-        """Tokens of a chunk that begins at a word boundary, remembered for the next time."""
+        """Tokens of a chunk, remembered for the next time."""
         if (n := self.known.get(chunk)) is None:
             if len(self.known) > MOST_CHUNKS:
                 self.known.clear()
@@ -134,12 +166,6 @@ def compiled(model_file: str) -> CountingTransducer:
     return CountingTransducer(model_file)
 
 
-def _word_starts(data: np.ndarray) -> np.ndarray:
-    blank = data == 0x20
-    blank[1:] &= ~blank[:-1].copy()
-    return blank
-
-
 def count_tokens(
     docs: DataFrame, model_file: str | None = None, limit: int = 4096, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
@@ -159,7 +185,7 @@ def count_tokens(
             sizes = np.diff(offsets)
             texts = pa.Array.from_buffers(pa.large_string(), len(sizes), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
             data, offsets = text_bytes(_escaped(texts))
-            chunks, codes, cuts = distinct_chunks(data, offsets, _word_starts)
+            chunks, codes, cuts = distinct_chunks(data, offsets, machine.starts_chunk)
             counts = np.fromiter(map(machine.tokens, chunks.to_pylist()), np.int64, len(chunks))
             composed = np.concatenate(([0], np.cumsum(counts[codes])))
             tokens = composed[cuts[1:]] - composed[cuts[:-1]]

@@ -68,3 +68,14 @@ def test_copies_that_exceed_a_shard_are_split(spark, scratch):
 def test_no_rows(spark):
     docs = spark.createDataFrame([], "doc_id long, size long, old_shard int, text_hash long")
     assert reshard(docs, [1, 1]).collect() == []
+
+
+def test_equal_texts_stay_together_beside_a_text_larger_than_a_shard(spark, tmp_path):
+    rows = [(i, "copied" * 20) for i in range(900)] + [(1000 + i, f"text {i % 150}") for i in range(600)] + [(2000 + i, None if i % 2 else "") for i in range(40)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    shards: dict[str, set[int]] = {}
+    texts = dict(rows)
+    for r in document_shards(spark, str(tmp_path)).collect():
+        shards.setdefault(texts[r.doc_id] or "", set()).add(r.shard)
+    assert len(shards.pop("copied" * 20)) > 1
+    assert len(shards) == 151 and all(len(found) == 1 for found in shards.values())
