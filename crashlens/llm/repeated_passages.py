@@ -21,17 +21,18 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlens.llm.chunks import slices, text_bytes
 from crashlens.llm.shingles import mix
-from crashlens.llm.tables import checkpointed, read_table, without
+from crashlens.llm.tables import checkpointed, read_table, with_row_key, without
 
 LENGTH = 50
 SLICE_BYTES = 3 << 20
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 CLAIMS = "part int, names binary, docs binary, contexts binary, known boolean"
+SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 ANSWERS = "bucket int, names binary, docs binary, later binary"
 
 
@@ -103,6 +104,13 @@ def short(names: np.ndarray) -> np.ndarray:
     return (names >> np.uint64(32)).astype(np.uint32)
 
 
+def folded(doc: np.ndarray | Column) -> np.ndarray | Column:
+    """A number that spreads ids in even steps over buckets, the same in numpy and in Spark."""
+    if isinstance(doc, np.ndarray):
+        return doc ^ (doc >> 7) ^ (doc >> 16) ^ (doc >> 29)
+    return doc.bitwiseXOR(F.shiftright(doc, 7)).bitwiseXOR(F.shiftright(doc, 16)).bitwiseXOR(F.shiftright(doc, 29))
+
+
 def _claims(names: np.ndarray, docs: np.ndarray, parts: int, contexts: np.ndarray | None = None, known: bool = False, halved: bool = False) -> pa.Table:
     contexts = np.empty((len(names), 0)) if contexts is None else contexts
     rows = [(part, *data, known) for part, data in _packed((names % np.uint64(parts)).astype(np.int64), parts, short(names) if halved else names, docs, contexts)]
@@ -141,24 +149,28 @@ def _answer(claims: DataFrame, parts: int, keep: str) -> DataFrame:
         names, docs, later = names[kept], docs[kept], later[kept]
         names, docs = np.append(names, _joined(known, "names", np.uint64)), np.append(docs, _joined(known, "docs", np.int64))
         later = np.append(later, np.ones(len(names) - len(later), bool))
-        rows = [(bucket, *data) for bucket, data in _packed(docs % parts, parts, names, docs, later)]
+        rows = [(bucket, *data) for bucket, data in _packed(folded(docs) % parts, parts, names, docs, later)]
         return pa.table(list(zip(*rows, strict=True)) or [[]] * 4, schema=pa.schema([("bucket", pa.int32()), ("names", pa.binary()), ("docs", pa.binary()), ("later", pa.binary())]))
 
     return claims.groupBy("part").applyInArrow(sort, ANSWERS)
 
 
 def _with_texts(texts: DataFrame, answers: DataFrame, use: Callable[[Blocks, Known, Known, pa.RecordBatch], pa.Table], schema: str) -> DataFrame:
-    """`use` on the texts of each bucket, with the names answered for it: those that came earlier, and the others."""
+    """`use` on the texts of each bucket, with the names answered for it: those that came earlier, and the others.
+
+    Texts without an answer share nothing. They come last, and their strings aren't named.
+    """
 
     def run(rows: pa.Table, found: pa.Table) -> pa.Table:
         names, docs, later = _joined(found, "names", np.uint64), _joined(found, "docs", np.int64), _joined(found, "later", bool)
         earlier, others = Known(names[later], docs[later]), Known(names[~later], docs[~later])
+        sharing, nothing = pc.is_in(rows.column("doc_id"), pa.array(np.unique(docs))), Blocks(pa.array([], pa.string()), np.empty(0, np.int64))
         done = [
             use(Blocks(part.column("text"), part.column("doc_id").to_numpy()), earlier, others, part)
-            for batch in rows.combine_chunks().to_batches()
+            for batch in rows.filter(sharing).combine_chunks().to_batches()
             for part in slices(batch, "text", SLICE_BYTES)
         ]
-        return pa.concat_tables(done) if done else use(Blocks(pa.array([], pa.string()), np.empty(0, np.int64)), earlier, others, None)
+        return pa.concat_tables([*done, use(nothing, earlier, others, rows.filter(pc.invert(sharing)))])
 
     return texts.groupBy("bucket").cogroup(answers.groupBy("bucket")).applyInArrow(run, schema)
 
@@ -172,27 +184,28 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     """
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    digests = checkpointed(docs.select("doc_id", F.md5(F.col("text").cast("binary")).alias("digest"), F.octet_length("text").alias("n")).where(F.col("n") >= LENGTH))
+    docs = with_row_key(docs)
+    digests = checkpointed(docs.select("doc_id", "_row", F.md5(F.col("text").cast("binary")).alias("digest"), F.octet_length("text").alias("n")).where(F.col("n") >= LENGTH))
     firsts = checkpointed(digests.groupBy("digest").agg(F.min("doc_id").alias("first")))
-    copies = checkpointed(digests.join(firsts, "digest").where("doc_id > first").select("doc_id", "n"))
-    texts = without(docs, copies).withColumn("bucket", F.pmod("doc_id", F.lit(parts)).cast("int"))
+    copies = checkpointed(digests.join(firsts, "digest").where("doc_id > first").select("doc_id", "_row", "n"))
+    texts = without(docs, copies, "_row").withColumn("bucket", F.pmod(folded(F.col("doc_id")), F.lit(parts)).cast("int"))
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in slices(whole, "text", SLICE_BYTES)):
             blocks = Blocks(batch.column("text"), batch.column("doc_id").to_numpy())
             yield from _claims(blocks.anchors, blocks.docs, parts, halved=True).to_batches()
 
-    def contexts(blocks: Blocks, earlier: Known, others: Known, _: pa.RecordBatch | None) -> pa.Table:
+    def contexts(blocks: Blocks, earlier: Known, others: Known, _: pa.RecordBatch | pa.Table) -> pa.Table:
         halves = short(blocks.anchors).astype(np.uint64)
         shared = earlier.has(halves, blocks.docs) | others.has(halves, blocks.docs)
         return _claims(blocks.anchors[shared], blocks.docs[shared], parts, blocks.contexts[shared])
 
-    def windows(blocks: Blocks, earlier: Known, others: Known, _: pa.RecordBatch | None) -> pa.Table:
+    def windows(blocks: Blocks, earlier: Known, others: Known, _: pa.RecordBatch | pa.Table) -> pa.Table:
         whole = earlier.has(blocks.contexts, blocks.docs)
         single = blocks.windows(np.flatnonzero(others.has(blocks.contexts, blocks.docs) & ~whole))
         return pa.concat_tables([_claims(blocks.contexts[whole], blocks.docs[whole], parts, known=True), _claims(blocks.names[single], blocks.window_docs[single], parts)])
 
-    def cut(blocks: Blocks, earlier: Known, others: Known, rows: pa.RecordBatch | None) -> pa.Table:
+    def cut(blocks: Blocks, earlier: Known, others: Known, rows: pa.RecordBatch | pa.Table) -> pa.Table:
         starts = np.zeros(len(blocks.data) + 1, np.int64)
         whole = blocks.windows(np.flatnonzero(earlier.has(blocks.contexts, blocks.docs)))
         starts[whole] = 1
@@ -201,11 +214,14 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         covered[LENGTH:] -= covered[:-LENGTH].copy()
         gone = covered > 0
         found = []
-        for doc, a, b in zip(rows.column("doc_id").to_pylist() if rows else [], blocks.offsets[:-1], blocks.offsets[1:], strict=False):
+        if not len(blocks.data):
+            texts = pc.cast(rows.column("text"), pa.binary())
+            none = pa.array([[]] * len(rows), SPANS)
+            return pa.table([rows.column("doc_id"), pc.cast(pc.binary_length(texts), pa.int64()), none, texts], ["doc_id", "n_bytes", "spans", "kept"])
+        for doc, a, b in zip(rows.column("doc_id").to_pylist(), blocks.offsets[:-1], blocks.offsets[1:], strict=True):
             edges = np.flatnonzero(np.diff(gone[a:b].astype(np.int8), prepend=0, append=0)).reshape(-1, 2).tolist()
             found.append({"doc_id": doc, "n_bytes": b - a, "spans": [{"start": x, "end": y} for x, y in edges], "kept": blocks.data[a:b][~gone[a:b]].tobytes()})
-        spans = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
-        return pa.Table.from_pylist(found, pa.schema([("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("spans", spans), ("kept", pa.binary())]))
+        return pa.Table.from_pylist(found, pa.schema([("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("spans", SPANS), ("kept", pa.binary())]))
 
     pairs = texts.select("doc_id", "text").mapInArrow(anchors, CLAIMS)
     pairs = _with_texts(texts, _answer(pairs, parts, "shared"), contexts, CLAIMS)

@@ -5,7 +5,9 @@ from __future__ import annotations
 import hashlib
 import random
 
-from crashlens.llm.repeated_passages import document_repeats, remove_repeats
+import numpy as np
+
+from crashlens.llm.repeated_passages import document_repeats, folded, remove_repeats
 from tests.conftest import data_dir
 
 
@@ -54,3 +56,15 @@ def test_repeated_rows_and_no_rows(spark):
     docs = spark.createDataFrame([(2, "a" * 60), (2, "a" * 60), (1, "b"), (None, "a" * 60)], "doc_id long, text string")
     assert sorted((r.doc_id, len(r.spans)) for r in remove_repeats(docs).collect()) == [(1, 0), (2, 0), (2, 0)]
     assert remove_repeats(docs.limit(0)).collect() == []
+
+
+def test_shared_ids_and_ids_in_steps(spark):
+    """Of two rows with one id, one a copy, the other stays; ids in steps of 100 are spread over the buckets."""
+    passage = "a passage that both documents have, which is longer than fifty bytes"
+    rows = [(100 * i, f"{i} {passage} {i}") for i in range(1, 60)] + [(200, passage), (200, "something else"), (300, passage)]
+    found = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(found) == len(rows)
+    assert {bytes(r.kept) for r in found if r.doc_id == 200} >= {b"something else"}
+    assert all(len(r.kept) < 6 for r in found if r.doc_id == 300)
+    buckets = folded(np.arange(0, 100_000, 100)) % 200
+    assert len(np.unique(buckets)) > 150
