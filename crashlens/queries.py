@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crashlens.plans import approx, asked, clusters, coded, etl, outcomes, profiling, report, risk_model, studies
+from crashlens.plans import approx, asked, clusters, coded, etl, outcomes, patterns, places, profiling, report, risk_model, studies
 from crashlens.runtime import job_output_dir
 from crashlens.schemas import TABLE_NAMES
 from crashlens.sources.readers import open_tables, scan_format, table_paths
@@ -457,3 +457,44 @@ def unit_case_files(spark: SparkSession, root: str) -> DataFrame:
     out = job_output_dir(spark, "unit_case_files")
     sink_format(studies.unit_case_files(_tables(spark, root, "units", "persons", "charges", "endorsements", "restrictions")), out, "parquet")
     return spark.read.parquet(out)
+
+
+def severity_subtotals(spark: SparkSession, root: str) -> DataFrame:
+    """People and deaths by state, make and body style, with all subtotals."""
+    return patterns.severity_subtotals(_tables(spark, root, "units", "persons"))
+
+
+def matched_belt_effect(spark: SparkSession, root: str) -> DataFrame:
+    """Deaths of unbelted people against those of belted people of nearest age."""
+    return patterns.matched_belt_effect(_tables(spark, root, "persons"))
+
+
+def death_rate_intervals(spark: SparkSession, root: str) -> DataFrame:
+    """Death rates by person type and restraint use with confidence intervals."""
+    return patterns.death_rate_intervals(_tables(spark, root, "persons"))
+
+
+def risk_factor_sets(spark: SparkSession, root: str) -> DataFrame:
+    """Combinations of circumstances that are frequent among people killed."""
+    return patterns.risk_factor_sets(_tables(spark, root, "units", "persons"))
+
+
+def make_death_ratio(spark: SparkSession, root: str) -> DataFrame:
+    """Deaths by make against those to expect from people, belts and body styles."""
+    return patterns.make_death_ratio(_tables(spark, root, "units", "persons"))
+
+
+def _with_places(spark: SparkSession, root: str, *names: str) -> dict[str, DataFrame]:
+    """Crash tables by name, and the two tables of places beside them."""
+    extra = {name: spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet") for name in names if name not in TABLE_NAMES}
+    return extra | _tables(spark, root, *(name for name in names if name in TABLE_NAMES))
+
+
+def crash_hotspots(spark: SparkSession, root: str) -> DataFrame:
+    """Where severe crashes concentrate."""
+    return places.crash_hotspots(_with_places(spark, root, "persons", "crash_locations"))
+
+
+def transporter_distance(spark: SparkSession, root: str) -> DataFrame:
+    """How far each transporter takes the vehicles it removes."""
+    return places.transporter_distance(_with_places(spark, root, "units", "crash_locations", "tow_places"))

@@ -18,9 +18,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from crashlens.functions.scalar import row_digest
-from crashlens.schemas import UNIT_KEY, schema_of, text_schema_of
+from crashlens.schemas import PERSON_KEY, UNIT_KEY, schema_of, text_schema_of
 from crashlens.sources.readers import CSV_OPTIONS, check_format, conform
 from crashlens.sources.writers import sink_format
 
@@ -157,3 +158,30 @@ def run_speeding_charges_by_make(
     """Fold all charge files landed so far into the running counts and return them."""
     _available_now(start_speeding_charges_by_make(spark, landing, units, target, checkpoint, fmt))
     return spark.read.parquet(target)
+
+
+def start_charges_with_persons(
+    spark: SparkSession, charges_landing: str, persons_landing: str, target: str, checkpoint: str, fmt: str = "parquet",
+    available_now: bool = True, max_files: int | None = None, interval: str | None = None,
+) -> StreamingQuery:
+    """Append each charge with its person's type and licence to a Parquet table, whichever of the two arrives first.
+
+    Charges and persons that have not met yet are kept in the stream's state, in the checkpoint, for as long as it
+    takes: reports come in months apart. A person re-reported with another type or licence gives a row for each. As with
+    :func:`start_units_dedup_ingest`, use the RocksDB state store provider for large histories.
+    """
+    charges = _read_stream(spark, charges_landing, "charges", fmt, max_files)
+    persons = _read_stream(spark, persons_landing, "persons", fmt, max_files)
+    known = persons.select(*PERSON_KEY, "PRSN_TYPE_ID", "DRVR_LIC_TYPE_ID").dropna(subset=PERSON_KEY).dropDuplicates()
+    joined = charges.join(known, PERSON_KEY).select(*schema_of("charges").fieldNames(), "PRSN_TYPE_ID", "DRVR_LIC_TYPE_ID")
+    writer = joined.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
+    return _trigger(writer, available_now, interval).start(target)
+
+
+def run_charges_with_persons(
+    spark: SparkSession, charges_landing: str, persons_landing: str, target: str, checkpoint: str, fmt: str = "parquet"
+) -> DataFrame:
+    """Match all charge and person files landed so far and return the target table."""
+    _available_now(start_charges_with_persons(spark, charges_landing, persons_landing, target, checkpoint, fmt))
+    columns = [*schema_of("charges").fields, *(schema_of("persons")[c] for c in ("PRSN_TYPE_ID", "DRVR_LIC_TYPE_ID"))]
+    return spark.read.schema(StructType(columns)).parquet(target)

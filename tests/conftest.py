@@ -43,7 +43,7 @@ def scratch():
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    for t in TABLE_NAMES:
+    for t in [*TABLE_NAMES, "crash_locations", "tow_places"]:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{root}/{t}.parquet'")
     return con
 
