@@ -108,26 +108,32 @@ class Packing:
                 room = max(length, room - length) if room - length >= length else room
 
 
-def plan_packing(histogram: dict[int, int], capacity: int, grain: int = 16, step: float = 0.2, share: float = 0.5) -> np.ndarray:
+def plan_packing(histogram: dict[int, int], capacity: int, grain: int = 16, step: float = 0.2, shares: tuple[float, ...] = (1.0, 0.5, 0.2, 0.1, 0.0)) -> np.ndarray:
     """Rows (length, first, count, sequence, offset): of the documents of `length`, those numbered from `first`
     on go one each to the `count` sequences from `sequence` on, at `offset`.
 
-    The program sees lengths rounded up to multiples of `grain`. Its patterns are used for the share `share` of
-    their fractional number; the best fit needs short documents among the rest to close gaps.
+    The program sees lengths rounded up to multiples of `grain`. Its patterns are used for a share of their fractional
+    number, and best fit places the rest, which needs short documents to close gaps. All `shares` are tried, and the
+    plan with the fewest sequences is kept; 0 is best fit alone.
     """
-    packing = Packing(histogram, capacity)
     classes: dict[int, list[int]] = defaultdict(list)
-    for length in packing.left:
+    for length in sorted(histogram, reverse=True):
         if (size := -(-length // grain)) <= capacity // grain:  # longer ones fill a sequence alone
             classes[size].append(length)
     sizes = np.array(sorted(classes))
-    if len(sizes):
-        counts = np.array([sum(histogram[x] for x in classes[s]) for s in sizes])
-        patterns = fractional_patterns(sizes, counts, capacity // grain, step)
+    counts = np.array([sum(histogram[x] for x in classes[s]) for s in sizes])
+    patterns = fractional_patterns(sizes, counts, capacity // grain, step) if len(sizes) else {}
+    best, least = np.empty((0, 5), np.int64), np.inf
+    for share in shares:
+        packing = Packing(histogram, capacity)
         for pattern, times in sorted(patterns.items(), key=lambda x: -x[1]):
             kinds, each = np.unique(pattern, return_counts=True)
             whole = min(int(times * share), *(int(sum(packing.left[x] for x in classes[sizes[k]]) // n) for k, n in zip(kinds, each, strict=True)))
             if whole:
                 packing.use([classes[sizes[k]] for k in pattern], whole)
-    packing.best_fit()
-    return np.array(packing.rows, np.int64).reshape(-1, 5)
+        packing.best_fit()
+        plan = np.array(packing.rows, np.int64).reshape(-1, 5)
+        sequences = (plan[:, 3] + plan[:, 2]).max(initial=0)
+        if sequences < least:
+            best, least = plan, sequences
+    return best

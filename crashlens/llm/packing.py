@@ -24,8 +24,8 @@ from crashlens.llm.pack_plan import plan_packing
 from crashlens.llm.tables import checkpointed, number_within, read_table
 from crashlens.llm.vocabulary import END_OF_TEXT, RANKS_FILE, encoding
 
-#: Chunks whose ids a worker remembers; beyond that it starts afresh, with equal results.
-MOST_CHUNKS = 400_000
+#: Chunks whose ids a worker remembers, and the longest of them; beyond that it starts afresh, with equal results.
+MOST_CHUNKS, LONGEST_CHUNK = 200_000, 64
 
 
 @lru_cache(maxsize=1)
@@ -39,7 +39,9 @@ def _ids_of_chunk(ranks_file: str) -> Callable[[str], bytes]:
                 known.clear()
             plain = END_OF_TEXT not in chunk
             found = vocabulary.encode_ordinary(chunk) if plain else vocabulary.encode(chunk, allowed_special="all")
-            found = known[chunk] = array("I", found).tobytes()
+            found = array("I", found).tobytes()
+            if len(chunk) <= LONGEST_CHUNK:
+                known[chunk] = found
         return found
 
     return ids

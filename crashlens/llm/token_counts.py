@@ -30,9 +30,9 @@ from crashlens.llm.tables import read_table
 
 SPACE = "▁"  # stands for a blank inside pieces
 MODEL_FILE = "piece_bpe_32k.model"
-#: States and remembered chunks a worker keeps; beyond that it starts afresh, with equal results.
+#: States and remembered chunks a worker keeps, and the longest of these; beyond that it starts afresh, with equal results.
 MOST_STATES = 150_000
-MOST_CHUNKS = 300_000
+MOST_CHUNKS, LONGEST_CHUNK = 300_000, 64
 
 
 class CountingTransducer:
@@ -147,7 +147,9 @@ class CountingTransducer:
         if (n := self.known.get(chunk)) is None:
             if len(self.known) > MOST_CHUNKS:
                 self.known.clear()
-            n = self.known[chunk] = self.count(chunk.replace(" ", SPACE))
+            n = self.count(chunk.replace(" ", SPACE))
+            if len(chunk) <= LONGEST_CHUNK:
+                self.known[chunk] = n
         return n
 
     def count(self, chunk: str) -> int:

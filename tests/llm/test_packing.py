@@ -93,3 +93,11 @@ def test_plan_places_every_length_once(seed):
             assert offset == at
             at += length
         assert at <= capacity
+
+
+def test_never_more_sequences_than_best_fit():
+    rng = random.Random(6)
+    for _ in range(15):
+        histogram = {rng.randint(1, 100): rng.randint(1, 60) for _ in range(25)}
+        plan, plain = (plan_packing(histogram, 100, grain=4, **kind) for kind in ({}, {"shares": (0.0,)}))
+        assert (plan[:, 3] + plan[:, 2]).max() <= (plain[:, 3] + plain[:, 2]).max()
