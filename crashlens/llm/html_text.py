@@ -26,10 +26,12 @@ from pyspark.sql import functions as F
 from crashlens.llm.tables import read_table
 
 #: Elements whose content is not shown as text, or is a control.
-UNSEEN = {"script", "style", "noscript", "template", "head", "svg", "math", "iframe", "object", "canvas", "audio", "video", "select", "button", "textarea", "dialog", "menu"}
+UNSEEN = {"script", "style", "noscript", "template", "head", "svg", "annotation", "annotation-xml", "iframe", "object", "canvas", "audio", "video", "select", "button", "textarea", "dialog", "menu"}
 #: Elements around an article.
 AROUND = {"nav", "header", "footer", "aside"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
+#: Elements that hold several blocks. Inside an article only these can be something else, by their names.
+GROUPS = {"div", "dl", "fieldset", "form", "ol", "section", "table", "ul"}
 #: Elements that part a page into regions.
 CONTAINERS = {"article", "body", "div", "main", "section", "table"}
 #: Elements that may stand in a page's head. Any other ends it.
@@ -39,6 +41,8 @@ MARKED = 8
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 #: Elements inside a line of text; all others begin and end a line.
 INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "input", "ins", "kbd", "label", "mark", "q", "rp", "rt", "ruby", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
+#: Formulas stand inside a line, with all their elements.
+INLINE |= {"annotation", "annotation-xml", "math", "mfenced", "mfrac", "mi", "mn", "mo", "mover", "mroot", "mrow", "ms", "mspace", "msqrt", "mstyle", "msub", "msubsup", "msup", "mtable", "mtd", "mtext", "mtr", "munder", "munderover", "semantics"}
 #: A new one of these ends an open one of the same group, whose end tag may be left out.
 ENDS_ITSELF = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 #: Words of class, id and role that name what is not the article.
@@ -89,7 +93,8 @@ class _Lines(HTMLParser):
         marked = tag in ("article", "main") or values.get("itemprop") == "articleBody" or bool(ARTICLE_PARTS.search(names))
         hidden = hidden or tag in UNSEEN or "hidden" in values or values.get("aria-hidden") == "true"
         hidden = hidden or tag in AROUND and not (tag == "header" and inside)
-        if tag == "form" or tag not in ("html", "body") and not marked and OTHER_PARTS.search(LAYOUTS.sub("", names)):
+        named = not marked and (tag in GROUPS if inside else tag not in ("html", "body")) and OTHER_PARTS.search(LAYOUTS.sub("", names))
+        if tag == "form" or named:
             if tag in INLINE:
                 hidden = True
             elif not hidden:
@@ -103,7 +108,7 @@ class _Lines(HTMLParser):
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
-        if tag in ("svg", "math"):
+        if tag in ("svg", "math", "mspace"):
             self.handle_endtag(tag)
 
     def handle_endtag(self, tag: str) -> None:

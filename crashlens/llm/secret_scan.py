@@ -28,7 +28,9 @@ HEX = re.compile(r"[0-9a-f]{32,}")
 RUN = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}")
 #: Lengths in hex digits of MD5, SHA-1, SHA-224, SHA-256, SHA-384 and SHA-512.
 DIGEST_LENGTHS = (32, 40, 56, 64, 96, 128)
-HARMLESS = re.compile(r"[0-9_=/+-]+|[A-Za-z]?[a-z=/_+-]+|[A-Z=/_+-]+|[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}")
+HARMLESS = re.compile(r"[0-9_=/+-]+|[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}")
+#: Letters in one case may be long words, so they have to be a tenth harder to put into tokens.
+ONE_CASE = re.compile(r"[A-Za-z]?[a-z=/_+-]+|[A-Z=/_+-]+")
 ALL_HEX = re.compile(r"[0-9a-f]+|[0-9A-F]+")
 
 
@@ -44,17 +46,27 @@ def find_spans(text: str, ranks_file: str, most_per_token: float) -> list[tuple[
     known = sorted((start, end) for start, _, end in spans)
     at = 0
     for m in runs:
+        # What a run holds outside the spans of known form.
+        parts, start = [], m.start()
         while at < len(known) and known[at][1] <= m.start():
             at += 1
-        if at < len(known) and known[at][0] < m.end() or HARMLESS.fullmatch(m[0]):
-            continue
-        if len(m[0]) in DIGEST_LENGTHS and ALL_HEX.fullmatch(m[0]):
-            continue
-        if len(m[0]) <= most_per_token * len(encoding(ranks_file).encode_ordinary(m[0])):
-            spans.append((m.start(), 3, m.end()))
+        for a, b in known[at:]:
+            if a >= m.end():
+                break
+            parts.append((start, a))
+            start = max(start, b)
+        spans += [(a, 3, b) for a, b in [*parts, (start, m.end())] if b - a >= 20 and _is_random(text[a:b], ranks_file, most_per_token)]
     return sorted(spans)
 
 
+def _is_random(run: str, ranks_file: str, most_per_token: float) -> bool:
+    """Whether a run of key characters takes many tokens for its length, and is no digest or identifier."""
+    if HARMLESS.fullmatch(run) or len(run) in DIGEST_LENGTHS and ALL_HEX.fullmatch(run):
+        return False
+    most = most_per_token * (0.9 if ONE_CASE.fullmatch(run) else 1)
+    return len(run) <= most * len(encoding(ranks_file).encode_ordinary(run))
+
+
 def secret_spans(text: Column, ranks_file: str | None = None, most_per_token: float = 2.0) -> Column:
     """Array of (kind, start, end) of the secrets in a text column, by start and then kind.
 
@@ -63,7 +75,7 @@ def secret_spans(text: Column, ranks_file: str | None = None, most_per_token: fl
     `random` (a run of 20 or more key characters, apart from the spans above, with at most
     `most_per_token` characters for each token). `ranks_file` is a tiktoken vocabulary that every
     executor can read; it defaults to the 50k one in the folder TOKENIZER_DIR names there. A NULL or
-    empty text has no spans. Texts are read whole.
+    empty text has no spans, and repeated rows have the same. Texts are read whole.
     """
 
     @F.pandas_udf("array<struct<kind:string,start:int,end:int>>")

@@ -82,3 +82,9 @@ def test_smoothing_and_clusters():
     assert np.allclose(smoothed(np.full(7, 3.0), 1.5), 3.0)
     assert smoothed(np.array([0, 0, 9.0, 0, 0]), 1)[1] > 1
     assert 2 < two_clusters(np.array([1, 9, 2, 8.5, 1.5])) < 8.5
+
+
+def test_formulas_and_named_paragraphs_belong_to_the_article():
+    formula = "<math><mi>x</mi><mo>=</mo><mn>2</mn><annotation>x=2</annotation></math>"
+    body = f'<article><p>{LONG}</p><p class="search">We search where {formula} holds.</p><div class="notice"><p>Buy now.</p></div><blockquote id="side">Quoted.</blockquote></article>'
+    assert main_text(page(body)) == "\n\n".join([LONG.strip(), "We search where x=2 holds.", "Quoted."])

@@ -78,3 +78,12 @@ def test_edges(spark):
 def test_no_rows(spark):
     docs = rows(spark, []).limit(0)
     assert docs.select(secret_spans(docs["text"])).collect() == []
+
+
+def test_keys_in_one_case_and_beside_known_ones(spark):
+    """Keys of small letters, and one written behind its key id. All keys are made up."""
+    lower, behind = "qzkvjwxhtgpbfdqmxzrkvwjq", "Zk3vQ9xW7hTg5pBf2dQm8xZr4kVwJ1qLs6Yc"
+    found = spans_of(spark, [f"use {lower} here", f"AKIA{'Q7' * 8}/{behind} end", "unterscheidungsmerkmale internationalization"])
+    assert found[0].spans == f"random:4:{4 + len(lower)}"
+    assert found[1].spans == f"access:0:20,random:20:{21 + len(behind)}"
+    assert found[2].spans == ""
