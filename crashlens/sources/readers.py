@@ -9,6 +9,7 @@ an empty field is NULL.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,9 @@ FORMATS = ("csv", "parquet", "json", "orc")
 # field is doubled) and UTF-8 text.
 CSV_OPTIONS = {"quote": '"', "escape": '"', "encoding": "UTF-8"}
 
+# Values may hold line breaks, so a file is read as a whole. `splittable` turns this off.
+CSV_READ_OPTIONS = {**CSV_OPTIONS, "multiLine": "true"}
+
 
 def check_format(fmt: str) -> str:
     """Return the lower-case format name, or raise ``ValueError`` for an unknown one."""
@@ -60,17 +64,41 @@ def _load(spark: SparkSession, path: str, fmt: str, **options) -> DataFrame:
         raise ValueError(f"cannot read {fmt} input at {path!r}: {err}") from err
 
 
-def scan_csv(spark: SparkSession, path: str, table: str | None = None, schema: StructType | None = None) -> DataFrame:
+def _files_by_header(spark: SparkSession, files: list[str]) -> dict[str, list[str]]:
+    """The files of each first line. Only that line is read, by the storage classes that Spark itself uses."""
+    jvm, settings = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    codecs = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(settings)
+    found: dict[str, list[str]] = {}
+    for file in files:
+        path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(file))
+        stream, codec = path.getFileSystem(settings).open(path), codecs.getCodec(path)
+        text = codec.createInputStream(stream) if codec else stream
+        line = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(text, "UTF-8")).readLine()
+        stream.close()
+        if line is not None:  # an empty file has no header and no rows
+            found.setdefault(line, []).append(file)
+    return found
+
+
+def scan_csv(
+    spark: SparkSession, path: str, table: str | None = None, schema: StructType | None = None, splittable: bool = False
+) -> DataFrame:
     """Read CSV files with a header line into the declared schema of ``table`` (or ``schema``).
 
-    Fields are read as text and bound by header name, then typed. Every file of the folder
-    must carry the same header; a file whose header differs fails the read rather than
-    silently binding columns by position. With neither ``table`` nor ``schema`` every
-    column stays text. A missing path raises ``ValueError`` naming it.
+    Fields are read as text and bound by header name, then typed. Files of one folder may order their columns
+    differently: those with the same header are read together. With neither ``table`` nor ``schema`` every column stays text.
+    A missing path raises ``ValueError`` naming it.
+
+    Quoted values may hold line breaks, for which Spark reads each file in one task. Pass ``splittable=True`` for large
+    files known to have none, and Spark reads parts of a file in parallel.
     """
-    df = _load(spark, path, "csv", header="true", inferSchema="false", enforceSchema="false", **CSV_OPTIONS)
+    options = {"header": "true", "inferSchema": "false", "enforceSchema": "false", **(CSV_OPTIONS if splittable else CSV_READ_OPTIONS)}
+    df = _load(spark, path, "csv", **options)
+    files = df.inputFiles()
+    groups = list(_files_by_header(spark, files).values()) if len(files) > 1 else []
     target = schema if schema is not None else (schema_of(table) if table else None)
-    return conform(df, target) if target is not None else df
+    parts = [spark.read.options(**options).csv(group) for group in groups] if len(groups) > 1 else [df]
+    return reduce(DataFrame.unionByName, [conform(part, target) if target is not None else part for part in parts])
 
 
 def scan_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
@@ -80,7 +108,7 @@ def scan_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     numbers (losing leading zeros) and may read bare times as timestamps; prefer
     :func:`scan_csv` with a declared schema for the crash tables.
     """
-    return _load(spark, path, "csv", header="true", inferSchema="true", **CSV_OPTIONS)
+    return _load(spark, path, "csv", header="true", inferSchema="true", **CSV_READ_OPTIONS)
 
 
 def scan_format(spark: SparkSession, path: str, fmt: str, table: str | None = None) -> DataFrame:

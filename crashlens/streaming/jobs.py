@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 
 from crashlens.functions.scalar import row_digest
 from crashlens.schemas import PERSON_KEY, UNIT_KEY, schema_of, text_schema_of
-from crashlens.sources.readers import CSV_OPTIONS, check_format, conform
+from crashlens.sources.readers import CSV_READ_OPTIONS, check_format, conform
 from crashlens.sources.writers import sink_format
 
 
@@ -35,7 +35,7 @@ def _read_stream(spark: SparkSession, landing: str, table: str, fmt: str, max_fi
     if fmt == "csv":
         # Fields bound by header name: every file's header is checked against the declared
         # columns (enforceSchema off), then values are typed with try_cast.
-        raw = reader.schema(text_schema_of(table)).options(header="true", enforceSchema="false", **CSV_OPTIONS).load(landing)
+        raw = reader.schema(text_schema_of(table)).options(header="true", enforceSchema="false", **CSV_READ_OPTIONS).load(landing)
         return conform(raw, schema_of(table))
     if fmt == "json":
         return conform(reader.schema(text_schema_of(table)).load(landing), schema_of(table))

@@ -158,3 +158,23 @@ def test_missing_column_is_named(spark, scratch, fmt):
     sink_format(spark.range(3).select(F.col("id").alias("CRASH_ID")), f"{scratch}/damages", fmt)
     with pytest.raises(ValueError, match="DAMAGED_PROPERTY"):
         scan_format(spark, f"{scratch}/damages", fmt, "damages")
+
+
+def test_text_with_line_breaks_and_quotes_survives_csv(spark, scratch):
+    texts = ["line one\nline two", "a\r\nb", "c\rd", 'say "no", then', '"', "\n", " blank ", None, "plain"] * 3
+    rows = table(spark, "damages", [{"CRASH_ID": i, "DAMAGED_PROPERTY": t} for i, t in enumerate(texts)])
+    sink_format(rows.repartition(3), f"{scratch}/many", "csv")
+    sink_single_csv(rows, f"{scratch}/one")
+    for folder in ("many", "one"):
+        found = scan_csv(spark, f"{scratch}/{folder}", "damages").collect()
+        assert {r.CRASH_ID: r.DAMAGED_PROPERTY for r in found} == dict(enumerate(texts)) and len(found) == len(texts)
+
+
+def test_files_may_order_their_columns_differently(spark, scratch):
+    rows = table(spark, "charges", [{"CRASH_ID": i, "UNIT_NBR": 1, "CHARGE": f"c{i}"} for i in range(9)])
+    for number, columns in enumerate((rows.columns, rows.columns[::-1], rows.columns)):
+        part = rows.where(f"CRASH_ID % 3 = {number}").select(*columns)
+        part.write.mode("append").options(header="true", compression="gzip" if number == 1 else "none").csv(scratch)
+    found = scan_csv(spark, scratch, "charges")
+    assert found.columns == rows.columns
+    assert sorted((r.CRASH_ID, r.CHARGE) for r in found.collect()) == [(i, f"c{i}") for i in range(9)]
