@@ -183,10 +183,14 @@ def adjusted_death_odds(tables: Tables) -> DataFrame:
         cell(1, True).alias("a"), cell(1, False).alias("b"), cell(0, True).alias("c"), cell(0, False).alias("d")
     )
     n = F.expr("nullif(a + b + c + d, 0)")
-    return strata.groupBy("factor").agg(
+    found = strata.groupBy("factor").agg(
         F.sum(F.expr("a + b")).alias("n_exposed"), F.sum(F.expr("c + d")).alias("n_unexposed"),
         F.sum(F.col("a").cast("double") * F.col("d") / n).alias("up"), F.sum(F.col("b").cast("double") * F.col("c") / n).alias("down"),
-    ).select("factor", "n_exposed", "n_unexposed", F.expr("up / nullif(down, 0)").alias("odds_ratio"))
+    )
+    # Every factor has a row, also without people to judge it by.
+    names = p.sparkSession.createDataFrame([(name,) for name in factors], "factor string")
+    counts = [F.coalesce(c, F.lit(0)).alias(c) for c in ("n_exposed", "n_unexposed")]
+    return names.join(found, "factor", "left").select("factor", *counts, F.expr("up / nullif(down, 0)").alias("odds_ratio"))
 
 
 def person_public_release(tables: Tables, least: int = 5) -> DataFrame:

@@ -41,3 +41,8 @@ def test_case_files_gather_distinct_entries(spark):
     found = {r.CRASH_ID: r for r in studies.unit_case_files(data).collect()}
     assert [x.PRSN_NBR for x in found[1].people] == [1, 2] and [x.CHARGE for x in found[1].charges] == [None, "SPEEDING"]
     assert (found[1].vehicles, found[1].endorsements, found[2].UNIT_NBR, found[2].endorsements) == ([], [], None, ["A", "B"])
+
+
+def test_every_factor_has_odds_in_an_empty_table(spark):
+    found = studies.adjusted_death_odds(tables(spark)).collect()
+    assert sorted(map(tuple, found)) == [(factor, 0, 0, None) for factor in ("alcohol", "ejected", "no_belt", "no_helmet")]
