@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crashlens.plans import approx, asked, clusters, coded, etl, outcomes, patterns, places, profiling, report, risk_model, studies
+from crashlens.plans import approx, asked, clusters, coded, dependencies, etl, outcomes, patterns, places, profiling, release, report, risk_model, studies
 from crashlens.runtime import job_output_dir
 from crashlens.schemas import TABLE_NAMES
 from crashlens.sources.readers import open_tables, scan_format, table_paths
@@ -498,3 +498,19 @@ def crash_hotspots(spark: SparkSession, root: str) -> DataFrame:
 def transporter_distance(spark: SparkSession, root: str) -> DataFrame:
     """How far each transporter takes the vehicles it removes."""
     return places.transporter_distance(_with_places(spark, root, "units", "crash_locations", "tow_places"))
+
+
+def column_dependencies(spark: SparkSession, root: str) -> DataFrame:
+    """Columns of the vehicle records that nearly determine another; the records that break such a rule are written
+    to the job's output folder."""
+    units = _tables(spark, root, "units")["units"]
+    found = dependencies.find_dependencies(units)
+    sink_format(dependencies.breaking_rows(units, found), job_output_dir(spark, "column_dependencies"), "parquet")
+    return found
+
+
+def person_release_by_ranges(spark: SparkSession, root: str) -> DataFrame:
+    """The person table with ages and ZIP codes as shared ranges, written to the job's output folder and read back."""
+    out = job_output_dir(spark, "person_release_by_ranges")
+    sink_format(release.person_release_by_ranges(_tables(spark, root, "persons")["persons"]), out, "parquet")
+    return spark.read.parquet(out)

@@ -5,11 +5,11 @@ from __future__ import annotations
 import pytest
 
 from crashlens import operator_queries, queries
-from crashlens.plans import asked, coded, etl, outcomes, patterns, places, profiling, studies
+from crashlens.plans import asked, coded, dependencies, etl, outcomes, patterns, places, profiling, studies
 
 from .conftest import data_dir, duck, normalise, sql_rows
 
-MODULES = [coded, asked, profiling, outcomes, etl, studies, patterns, places]
+MODULES = [coded, asked, profiling, outcomes, etl, studies, patterns, places, dependencies]
 CASES = sorted(
     (name[: -len("_SQL")].lower(), getattr(mod, name))
     for mod in MODULES
