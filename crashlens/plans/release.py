@@ -15,7 +15,7 @@ from crashlens.schemas import PERSON_KEY
 #: People that every published range must cover.
 LEAST = 5
 #: People after which a strip of neighbouring ZIP codes is closed; each strip is divided by a task of its own.
-STRIP = 20_000
+STRIP = 5_000
 RANGES = "age int, zip int, age_from int, age_to int, zip_from int, zip_to int"
 
 
@@ -105,6 +105,8 @@ def person_release_by_ranges(persons: DataFrame, least: int = LEAST, strip: int
     def divided(part: pd.DataFrame) -> pd.DataFrame:
         return pd.concat(divide(part, least))
 
-    ranges = alike.groupBy("strip").applyInPandas(divided, RANGES)
+    # Dividing takes long for few bytes, so the number of tasks is set here instead of being derived from bytes.
+    tasks = int(persons.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = alike.repartition(tasks, "strip").groupBy("strip").applyInPandas(divided, RANGES)
     shown = [F.col("age_from"), F.col("age_to"), *[F.lpad(F.col(c).cast("string"), 5, "0").alias(c) for c in ("zip_from", "zip_to")]]
     return rows.select("age", "zip", *public).join(ranges, ["age", "zip"], "left").select(*shown, *public)
