@@ -30,6 +30,8 @@ from crashlens.llm.tables import checkpointed, read_table, with_row_key, without
 
 LENGTH = 50
 SLICE_BYTES = 3 << 20
+#: Bytes of text for each bucket, which one task reads whole.
+BUCKET_BYTES = 128 << 20
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 CLAIMS = "part int, names binary, docs binary, contexts binary, known boolean"
 SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
@@ -182,10 +184,11 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     `doc_id` is an integer that no two rows share; rows without one are left out, and of rows that do share one each is
     compared with other documents alone. NULL is an empty text. Other columns are ignored, and no rows give no rows.
     """
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     docs = with_row_key(docs)
     digests = checkpointed(docs.select("doc_id", "_row", F.md5(F.col("text").cast("binary")).alias("digest"), F.octet_length("text").alias("n")).where(F.col("n") >= LENGTH))
+    buckets = (digests.agg(F.sum("n")).first()[0] or 0) // BUCKET_BYTES
+    parts = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), buckets)
     firsts = checkpointed(digests.groupBy("digest").agg(F.min("doc_id").alias("first")))
     copies = checkpointed(digests.join(firsts, "digest").where("doc_id > first").select("doc_id", "_row", "n"))
     texts = without(docs, copies, "_row").withColumn("bucket", F.pmod(folded(F.col("doc_id")), F.lit(parts)).cast("int"))

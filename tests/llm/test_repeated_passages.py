@@ -7,6 +7,7 @@ import random
 
 import numpy as np
 
+from crashlens.llm import repeated_passages
 from crashlens.llm.repeated_passages import document_repeats, folded, remove_repeats
 from tests.conftest import data_dir
 
@@ -68,3 +69,12 @@ def test_shared_ids_and_ids_in_steps(spark):
     assert all(len(r.kept) < 6 for r in found if r.doc_id == 300)
     buckets = folded(np.arange(0, 100_000, 100)) % 200
     assert len(np.unique(buckets)) > 150
+
+
+def test_more_buckets_than_shuffle_partitions(spark, monkeypatch):
+    monkeypatch.setattr(repeated_passages, "BUCKET_BYTES", 300)
+    rng = random.Random(4)
+    pool = ["".join(rng.choices("abcdefgh ", k=80)) for _ in range(20)]
+    rows = {i: "".join(rng.choices(pool, k=2)) for i in range(100)}
+    found = {r.doc_id: bytes(r.kept) for r in remove_repeats(spark.createDataFrame(list(rows.items()), "doc_id long, text string")).collect()}
+    assert found == {doc: kept for doc, (*_, kept) in search(rows).items()}
