@@ -17,6 +17,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def large(rows: DataFrame) -> DataFrame:
+    """Mark a side of a join whose rows grow with the number of crashes, so that both sides are always shuffled.
+
+    Spark guesses sizes from compressed files, before rows are unpacked. It can take millions of rows for a small
+    table and send them whole through the driver's memory to every task.
+    """
+    return rows.hint("merge")
+
+
 def join_inner(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     """Many-to-many inner equi-join; the key columns appear once and NULL keys never match."""
     return left.join(right, list(on), "inner")
@@ -70,7 +79,7 @@ def count_pairs(
     missing = [c for c in by if c not in placed and c not in on]
     if missing:
         raise ValueError(f"grouping columns {missing} are on no side")
-    joined = reduce(lambda a, b: a.join(b, on, "inner"), aggregated)
+    joined = reduce(lambda a, b: a.join(large(b), on, "inner"), aggregated)
     weight_type = "decimal(20,0)" if exact else "long"
     product = reduce(mul, [F.col(f"_w{i}").cast(weight_type) for i in range(len(sides))])
     return joined.groupBy(*by).agg(F.sum(product).alias(name))

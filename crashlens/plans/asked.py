@@ -28,6 +28,7 @@ from crashlens.operators import (
     top_k_by_measure,
     top_one,
 )
+from crashlens.operators.joins import large
 from crashlens.plans.coded import top_vehicle_colors
 from crashlens.plans.sqltext import SQL_DAMAGE_LEVEL, SQL_SAFE_INT, sql_list
 from crashlens.schemas import BODY_STYLE_PLACEHOLDERS, ETHNICITY_PLACEHOLDERS, INSURED, LICENSED, UNIT_KEY
@@ -87,7 +88,7 @@ def fatal_no_airbag_makes_by_vehicle(tables: Tables, k: int = 5) -> DataFrame:
         .where(F.col("VEH_MAKE_ID") != "NA")
         .select("VEH_MAKE_ID", *UNIT)
         .distinct()
-        .join(fatal, "CRASH_ID", "left_semi")
+        .join(large(fatal), "CRASH_ID", "left_semi")
     )
     counts = units.groupBy("VEH_MAKE_ID").agg(F.count(F.lit(1)).alias("n"))
     return top_k_by_measure(counts, "n", "VEH_MAKE_ID", k)
@@ -115,7 +116,7 @@ def licensed_hit_and_run_vehicles(tables: Tables) -> DataFrame:
     """Number of hit-and-run units whose own driver holds a valid licence."""
     hnr = tables["units"].where(F.col("VEH_HNR_FL") == "Y").select(*UNIT).distinct()
     drivers = _licensed_drivers(tables["persons"]).select(*UNIT).distinct()
-    return hnr.join(drivers, UNIT, "left_semi").agg(F.count(F.lit(1)).alias("n"))
+    return hnr.join(large(drivers), UNIT, "left_semi").agg(F.count(F.lit(1)).alias("n"))
 
 
 LICENSED_HIT_AND_RUN_VEHICLES_SQL = f"""
@@ -133,7 +134,7 @@ def top_state_female_free_crashes(tables: Tables) -> DataFrame:
     # Reduce to distinct (state, crash) before the anti join, so a crash with thousands of
     # persons reaches the join as a handful of rows.
     pairs = persons.where(F.col("DRVR_LIC_STATE_ID") != "NA").select("DRVR_LIC_STATE_ID", "CRASH_ID").distinct()
-    free = pairs.join(with_female, "CRASH_ID", "left_anti")
+    free = pairs.join(large(with_female), "CRASH_ID", "left_anti")
     counts = free.groupBy("DRVR_LIC_STATE_ID").agg(F.count(F.lit(1)).alias("n"))
     return top_one(counts, "n", "DRVR_LIC_STATE_ID")
 
@@ -188,7 +189,7 @@ def top_ethnicity_by_own_body_style(tables: Tables) -> DataFrame:
     )
     # Both sides are distinct on (key, label), so each joined row is a distinct
     # (person, ethnicity, body style): counting rows counts distinct persons.
-    matched = persons.join(units, UNIT, "inner")
+    matched = persons.join(large(units), UNIT, "inner")
     counts = matched.groupBy("VEH_BODY_STYL_ID", "PRSN_ETHNICITY_ID").agg(F.count(F.lit(1)).alias("n"))
     return most_frequent_per_group(counts, "VEH_BODY_STYL_ID", "PRSN_ETHNICITY_ID")
 
@@ -225,7 +226,7 @@ def alcohol_zip_codes_by_crash(
         .where(starts_with_driver() & F.col("DRVR_ZIP").isNotNull())
         .select(*UNIT, "DRVR_ZIP")
         .distinct()
-        .join(flagged, UNIT, "left_semi")
+        .join(large(flagged), UNIT, "left_semi")
     )
     counts = count_distinct_rows(drivers, ["CRASH_ID"], by=["DRVR_ZIP"])
     return top_k_by_measure(counts, "n", "DRVR_ZIP", k)
@@ -259,7 +260,7 @@ def insured_severe_no_property_count(tables: Tables, min_level_exclusive: int =
         & (damage_level("VEH_DMAG_SCL_2_ID") > min_level_exclusive)
     )
     damaged = tables["damages"].where(F.col("DAMAGED_PROPERTY") != "NONE").select("CRASH_ID")
-    crashes = units.select("CRASH_ID").distinct().join(damaged.distinct(), "CRASH_ID", "left_anti")
+    crashes = units.select("CRASH_ID").distinct().join(large(damaged.distinct()), "CRASH_ID", "left_anti")
     return crashes.agg(F.count(F.lit(1)).alias("n"))
 
 
@@ -322,11 +323,11 @@ def speeding_makes_by_driver(tables: Tables, k: int = 5, n_colors: int = 10, n_s
     speed = tables["charges"].where(F.col("CHARGE").contains("SPEED")).select(*PERSON).distinct()
     drivers = (
         _licensed_drivers(tables["persons"]).select(*PERSON).distinct()
-        .join(speed, PERSON, "left_semi")
+        .join(large(speed), PERSON, "left_semi")
         .select(*UNIT)
         .distinct()
     )
-    counted = chosen.select(*UNIT, "VEH_MAKE_ID").distinct().join(drivers, UNIT, "left_semi")
+    counted = chosen.select(*UNIT, "VEH_MAKE_ID").distinct().join(large(drivers), UNIT, "left_semi")
     counts = counted.groupBy("VEH_MAKE_ID").agg(F.count(F.lit(1)).alias("n"))
     return top_k_by_measure(counts, "n", "VEH_MAKE_ID", k)
 

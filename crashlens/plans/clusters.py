@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from crashlens.functions.scalar import is_valid_vin
 from crashlens.operators.components import connected_components
+from crashlens.operators.joins import large
 
 Tables = Mapping[str, DataFrame]
 
@@ -24,5 +25,5 @@ def vehicle_crash_clusters(tables: Tables) -> DataFrame:
     """
     seen = tables["units"].where(is_valid_vin("VIN")).select("VIN", "CRASH_ID").distinct().checkpoint()
     first = seen.groupBy("VIN").agg(F.min("CRASH_ID").alias("first")).checkpoint()
-    links = seen.join(first, "VIN").select(F.col("CRASH_ID").alias("a"), F.col("first").alias("b"))
+    links = seen.join(large(first), "VIN").select(F.col("CRASH_ID").alias("a"), F.col("first").alias("b"))
     return connected_components(links).toDF("CRASH_ID", "cluster_id")

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlens.functions.scalar import is_valid_vin, zip5
+from crashlens.operators.joins import large
 from crashlens.schemas import PERSON_KEY, TABLE_COLUMNS, UNIT_KEY
 from crashlens.sources.readers import scan_csv, scan_format
 from crashlens.sources.writers import sink_format
@@ -49,7 +50,7 @@ def crash_summary(tables: Tables) -> DataFrame:
         .groupBy("CRASH_ID")
         .agg(F.count(F.lit(1)).alias("n_persons"), F.sum("_k").cast("long").alias("n_killed"))
     )
-    joined = units.join(persons, "CRASH_ID", "full_outer")
+    joined = units.join(large(persons), "CRASH_ID", "full_outer")
     return joined.select(
         "CRASH_ID",
         F.coalesce("n_units", F.lit(0)).cast("long").alias("n_units"),
@@ -85,7 +86,7 @@ def person_unit_wide(tables: Tables) -> DataFrame:
     """
     persons = tables["persons"]
     units = tables["units"].select(*UNIT_KEY, *WIDE_UNIT_COLUMNS).distinct()
-    joined = persons.join(units, UNIT_KEY, "left")
+    joined = persons.join(large(units), UNIT_KEY, "left")
     return joined.select(*TABLE_COLUMNS["persons"], *WIDE_UNIT_COLUMNS)
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from crashlens.functions.scalar import starts_with_driver
 from crashlens.operators import top_k_per_group
+from crashlens.operators.joins import large
 from crashlens.plans.sqltext import sql_list
 from crashlens.schemas import INSURED, PERSON_KEY, UNIT_KEY
 
@@ -52,7 +53,7 @@ def endorsement_mix_by_licence_class(tables: Tables) -> DataFrame:
     drivers = tables["persons"].where(starts_with_driver()).select(*UNIT_KEY, "DRVR_LIC_CLS_ID").distinct()
     # Both sides are distinct on (unit key, label), so each joined row is a distinct
     # (unit, class, endorsement).
-    matched = endorsements.join(drivers, UNIT_KEY, "inner")
+    matched = endorsements.join(large(drivers), UNIT_KEY, "inner")
     return matched.groupBy("DRVR_LIC_CLS_ID", "DRVR_LIC_ENDORS_ID").agg(F.count(F.lit(1)).alias("n_units"))
 
 
@@ -74,7 +75,7 @@ def restriction_injury_outcomes(tables: Tables) -> DataFrame:
     restrictions = tables["restrictions"].select("DRVR_LIC_RESTRIC_ID", *UNIT_KEY).distinct()
     severe = tables["persons"].where(F.col("PRSN_INJRY_SEV_ID").isin(SEVERE)).select(*UNIT_KEY).distinct()
     flagged = restrictions.join(
-        severe.withColumn("_severe", F.lit(1)), UNIT_KEY, "left"
+        large(severe.withColumn("_severe", F.lit(1))), UNIT_KEY, "left"
     )
     return flagged.groupBy("DRVR_LIC_RESTRIC_ID").agg(
         F.count(F.lit(1)).alias("n_units"), F.count("_severe").alias("n_severe")
@@ -96,7 +97,7 @@ def ethnicity_body_style_counts(tables: Tables) -> DataFrame:
     units = tables["units"].select(*UNIT_KEY, "VEH_BODY_STYL_ID").distinct()
     # Both sides are distinct on (key, label), so each joined row is a distinct
     # (person, body style, ethnicity).
-    matched = persons.join(units, UNIT_KEY, "inner")
+    matched = persons.join(large(units), UNIT_KEY, "inner")
     return matched.groupBy("VEH_BODY_STYL_ID", "PRSN_ETHNICITY_ID").agg(F.count(F.lit(1)).alias("n"))
 
 
@@ -113,7 +114,7 @@ def fatal_crashes_by_first_harm(tables: Tables) -> DataFrame:
     """Per first harmful event: distinct crashes, fatal crashes, and the fatal share."""
     events = tables["units"].select("FIRST_HARM_EVT_INV_ID", "CRASH_ID").distinct()
     fatal = tables["persons"].where(F.col("PRSN_INJRY_SEV_ID") == "KILLED").select("CRASH_ID").distinct()
-    flagged = events.join(fatal.withColumn("_fatal", F.lit(1)), "CRASH_ID", "left")
+    flagged = events.join(large(fatal.withColumn("_fatal", F.lit(1))), "CRASH_ID", "left")
     counts = flagged.groupBy("FIRST_HARM_EVT_INV_ID").agg(
         F.count(F.lit(1)).alias("n_crashes"), F.count("_fatal").alias("n_fatal")
     )
@@ -184,7 +185,7 @@ def killed_by_make_and_body_style(tables: Tables) -> DataFrame:
         F.max(_flag(F.col("PRSN_INJRY_SEV_ID") == "KILLED")).alias("_killed")
     )
     units = tables["units"].select(*UNIT_KEY, "VEH_MAKE_ID", "VEH_BODY_STYL_ID").distinct()
-    matched = persons.join(units, UNIT_KEY, "inner")
+    matched = persons.join(large(units), UNIT_KEY, "inner")
     return matched.groupBy("VEH_MAKE_ID", "VEH_BODY_STYL_ID").agg(
         F.count(F.lit(1)).alias("n_persons"), F.sum("_killed").cast("long").alias("n_killed")
     )
@@ -260,7 +261,7 @@ def helmet_outcomes_motorcycles(tables: Tables) -> DataFrame:
         tables["persons"]
         .select(*PERSON_KEY, "PRSN_HELMET_ID", "PRSN_INJRY_SEV_ID")
         .distinct()
-        .join(motorcycles, UNIT_KEY, "left_semi")
+        .join(large(motorcycles), UNIT_KEY, "left_semi")
     )
     counts = _entity_rates(
         riders, "PRSN_HELMET_ID", PERSON_KEY, {"n_killed": F.col("PRSN_INJRY_SEV_ID") == "KILLED"}, "n_persons"

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crashlens.functions.scalar import normalise_text
+from crashlens.operators.joins import large
 
 Tables = Mapping[str, DataFrame]
 
@@ -25,7 +26,7 @@ def crash_hotspots(tables: Tables) -> DataFrame:
     severe = tables["persons"].where("PRSN_INJRY_SEV_ID in ('KILLED', 'INCAPACITATING INJURY')").select("CRASH_ID", F.lit(1).alias("severe")).distinct()
     cell = [F.floor(F.col(c) * 100).cast("int").alias(name) for c, name in (("LATITUDE", "lat_cell"), ("LONGITUDE", "lon_cell"))]
     crashes = _positions(tables["crash_locations"], "CRASH_ID").select("CRASH_ID", *cell).distinct()
-    cells = crashes.join(severe, "CRASH_ID", "left").groupBy("lat_cell", "lon_cell").agg(F.count("*").alias("n_crashes"), F.count("severe").alias("n_severe"))
+    cells = crashes.join(large(severe), "CRASH_ID", "left").groupBy("lat_cell", "lon_cell").agg(F.count("*").alias("n_crashes"), F.count("severe").alias("n_severe"))
 
     near = F.array(F.lit(-1), F.lit(0), F.lit(1))
     around = cells.select("lat_cell", "lon_cell", "n_severe", F.explode(near).alias("north")).select("*", F.explode(near).alias("east"))
@@ -66,7 +67,7 @@ def transporter_distance(tables: Tables) -> DataFrame:
     north, east = F.radians(F.col("to_lat") - F.col("LATITUDE")) / 2, F.radians(F.col("to_lon") - F.col("LONGITUDE")) / 2
     bend = F.pow(F.sin(north), F.lit(2)) + F.cos(F.radians("LATITUDE")) * F.cos(F.radians("to_lat")) * F.pow(F.sin(east), F.lit(2))
     km = 2 * EARTH_KM * F.asin(F.sqrt(F.when(bend > 1, 1.0).otherwise(bend)))
-    ways = rows.join(places, "place", "left").join(_positions(tables["crash_locations"], "CRASH_ID"), "CRASH_ID", "left")
+    ways = rows.join(places, "place", "left").join(large(_positions(tables["crash_locations"], "CRASH_ID")), "CRASH_ID", "left")
     units = ways.groupBy("transporter", "CRASH_ID", "UNIT_NBR").agg(F.min(km).alias("km"))
     return units.groupBy("transporter").agg(F.count("*").alias("n_units"), F.count("km").alias("n_measured"), F.avg("km").alias("mean_km"), F.max("km").alias("max_km"))
 

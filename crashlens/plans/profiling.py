@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from crashlens.functions.scalar import damage_level, is_valid_vin, is_zip5, normalise_text, row_digest, safe_int
 from crashlens.operators import distinct_values
+from crashlens.operators.joins import large
 from crashlens.plans.sqltext import SQL_DAMAGE_LEVEL, SQL_SAFE_INT
 from crashlens.schemas import FACTOR_COLUMNS, PERSON_KEY, TABLE_COLUMNS, UNIT_KEY
 
@@ -171,7 +172,7 @@ def orphan_persons(tables: Tables) -> DataFrame:
     """Persons whose (CRASH_ID, UNIT_NBR) matches no units row, counted per person key."""
     # Count per person key first, so repeated rows reach the anti join as one row.
     per_key = tables["persons"].groupBy(*PERSON_KEY).agg(F.count(F.lit(1)).alias("n"))
-    return per_key.join(tables["units"].select(*UNIT_KEY).distinct(), UNIT_KEY, "left_anti")
+    return per_key.join(large(tables["units"].select(*UNIT_KEY).distinct()), UNIT_KEY, "left_anti")
 
 
 ORPHAN_PERSONS_SQL = """
@@ -184,7 +185,7 @@ GROUP BY CRASH_ID, UNIT_NBR, PRSN_NBR
 def orphan_charges(tables: Tables) -> DataFrame:
     """Charges whose person key matches no persons row, counted per person key."""
     per_key = tables["charges"].groupBy(*PERSON_KEY).agg(F.count(F.lit(1)).alias("n"))
-    return per_key.join(tables["persons"].select(*PERSON_KEY).distinct(), PERSON_KEY, "left_anti")
+    return per_key.join(large(tables["persons"].select(*PERSON_KEY).distinct()), PERSON_KEY, "left_anti")
 
 
 ORPHAN_CHARGES_SQL = """
@@ -253,7 +254,7 @@ def unit_deaths_below_persons_killed(tables: Tables) -> DataFrame:
     units = tables["units"].groupBy(*UNIT_KEY).agg(F.max("DEATH_CNT").alias("unit_deaths"))
     persons = tables["persons"].where((F.col("PRSN_INJRY_SEV_ID") == "KILLED") & F.col("PRSN_NBR").isNotNull())
     killed = persons.select(*PERSON_KEY).distinct().groupBy(*UNIT_KEY).agg(F.count(F.lit(1)).alias("killed"))
-    return units.join(killed, UNIT_KEY).where(F.col("unit_deaths").isNull() | (F.col("unit_deaths") < F.col("killed")))
+    return units.join(large(killed), UNIT_KEY).where(F.col("unit_deaths").isNull() | (F.col("unit_deaths") < F.col("killed")))
 
 
 UNIT_DEATHS_BELOW_PERSONS_KILLED_SQL = """

@@ -22,6 +22,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crashlens.operators.joins import large
 from crashlens.schemas import UNIT_KEY
 
 Tables = Mapping[str, DataFrame]
@@ -68,7 +69,7 @@ def person_features(tables: Tables) -> DataFrame:
     """Distinct persons rows with a label and the feature columns the model uses."""
     persons = tables["persons"].distinct().where(F.col("PRSN_INJRY_SEV_ID").isNotNull())
     units = _unit_features(tables["units"])
-    rows = persons.join(units, UNIT_KEY, "left")
+    rows = persons.join(large(units), UNIT_KEY, "left")
     age = F.col("PRSN_AGE")
     year = F.col("_year")
     return rows.select(

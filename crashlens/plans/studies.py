@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crashlens.functions.scalar import is_zip5, normalise_text, starts_with_driver
+from crashlens.operators.joins import large
 from crashlens.plans.outcomes import _entity_rates
 from crashlens.schemas import PERSON_KEY, UNIT_KEY
 
@@ -138,7 +139,7 @@ def collision_partner_deaths(tables: Tables) -> DataFrame:
 
     sides = ends.select("CRASH_ID", F.inline(F.array(side("a", "b"), side("b", "a"))))
     killed = tables["persons"].where("PRSN_INJRY_SEV_ID = 'KILLED'").select(*PERSON_KEY).distinct().groupBy(*UNIT_KEY).agg(F.count("*").alias("k"))
-    found = sides.join(killed, UNIT_KEY, "left").groupBy("body_style", "partner_style")
+    found = sides.join(large(killed), UNIT_KEY, "left").groupBy("body_style", "partner_style")
     counts = found.agg(F.count("*").alias("n_units"), F.coalesce(F.sum("k"), F.lit(0)).alias("n_killed"))
     return counts.withColumn("killed_per_unit", F.col("n_killed") / F.col("n_units"))
 
