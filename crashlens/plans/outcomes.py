@@ -353,7 +353,7 @@ def unlicensed_driver_share_by_plate_state(tables: Tables) -> DataFrame:
         F.max(_flag(F.col("DRVR_LIC_TYPE_ID") == "UNLICENSED")).alias("n_unlicensed")
     )
     states = tables["units"].select("VEH_LIC_STATE_ID", *UNIT_KEY).distinct()
-    counts = states.join(drivers, UNIT_KEY, "inner").groupBy("VEH_LIC_STATE_ID").agg(
+    counts = states.join(large(drivers), UNIT_KEY, "inner").groupBy("VEH_LIC_STATE_ID").agg(
         F.count(F.lit(1)).alias("n_units"), F.sum("n_unlicensed").cast("long").alias("n_unlicensed")
     )
     return counts.withColumn("share", _share("n_unlicensed", "n_units"))

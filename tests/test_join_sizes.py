@@ -13,8 +13,9 @@ from .builders import tables
     ("study", "joins"),
     [
         (outcomes.killed_by_make_and_body_style, 1),
+        (outcomes.unlicensed_driver_share_by_plate_state, 1),
     ],
-    ids=["killed"],
+    ids=["killed", "unlicensed"],
 )
 def test_both_sides_are_shuffled(spark, study, joins):
     plan = study(tables(spark))._jdf.queryExecution().executedPlan().toString()
