@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crashlens.functions.scalar import is_valid_vin
+from crashlens.operators.joins import large
 from crashlens.sources.versions import read_version, replace_version
 
 LENGTH = 17
@@ -24,7 +25,8 @@ def vin_repair(units: DataFrame) -> DataFrame:
 
     VINs are never compared in pairs. Two texts that differ in one character are equal without it, one that lost a character
     equals the other without it, and one that has a character too many is a valid VIN without it. So VINs meet by their
-    texts without one character. Invalid VINs that several valid ones explain, or none, are left out.
+    texts without one character, of which only a hash is shuffled; those that meet are then compared. Invalid VINs that several
+    valid ones explain, or none, are left out.
     """
     vins = units.where("VIN is not null").groupBy("VIN").agg(F.count("*").alias("n_rows"))
     valid = vins.where(is_valid_vin("VIN")).select(F.col("VIN").alias("suggested_vin"))
@@ -34,9 +36,11 @@ def vin_repair(units: DataFrame) -> DataFrame:
     too_many = F.transform(_variants(F.col("VIN"), LENGTH + 1), lambda v: F.struct(F.lit(0).alias("at"), v["rest"].alias("rest")))
     forms = F.when(F.col("length") == LENGTH, _variants(F.col("VIN"), LENGTH)).when(F.col("length") < LENGTH, left_out).otherwise(too_many)
     known = F.concat(_variants(F.col("suggested_vin"), LENGTH), F.array(F.struct(F.lit(0).alias("at"), F.col("suggested_vin").alias("rest"))))
-    pairs = wrong.select("VIN", F.inline(forms)).join(valid.select("suggested_vin", F.inline(known)), ["at", "rest"])
+    form = F.xxhash64("at", "rest").alias("form")
+    known_forms = valid.select("suggested_vin", F.inline(known)).select("suggested_vin", form)
+    pairs = wrong.select("VIN", F.inline(forms)).select("VIN", form).join(large(known_forms), "form").where(F.levenshtein("VIN", "suggested_vin") == 1)
     one = pairs.groupBy("VIN").agg(F.min("suggested_vin").alias("suggested_vin"), F.max("suggested_vin").alias("_last")).where("suggested_vin = _last")
-    return one.join(vins, "VIN").select("VIN", "suggested_vin", "n_rows")
+    return one.join(large(vins), "VIN").select("VIN", "suggested_vin", "n_rows")
 
 
 def state_summaries(units: DataFrame) -> DataFrame:

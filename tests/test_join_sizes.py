@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from crashlens.plans import outcomes
+from crashlens.plans import outcomes, vins
 
 from .builders import tables
 
@@ -14,8 +14,9 @@ from .builders import tables
     [
         (outcomes.killed_by_make_and_body_style, 1),
         (outcomes.unlicensed_driver_share_by_plate_state, 1),
+        (lambda t: vins.vin_repair(t["units"]), 2),
     ],
-    ids=["killed", "unlicensed"],
+    ids=["killed", "unlicensed", "vin_repair"],
 )
 def test_both_sides_are_shuffled(spark, study, joins):
     plan = study(tables(spark))._jdf.queryExecution().executedPlan().toString()
