@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from crashlens.operators.joins import large
 from crashlens.schemas import PERSON_KEY, UNIT_KEY
 
 Tables = Mapping[str, DataFrame]
@@ -146,8 +147,8 @@ def risk_factor_sets(tables: Tables, share: float = 0.01, least: int = 10) -> Da
     rows = tables["persons"].dropna(subset=PERSON_KEY)
     people = rows.groupBy(*PERSON_KEY).agg(F.max(_killed()).cast("long").alias("killed"))
     own = circumstances(rows, "persons", PERSON_KEY)
-    shared = people.join(circumstances(tables["units"], "units", UNIT_KEY), UNIT_KEY).select(*PERSON_KEY, "factor")
-    factors = own.union(shared).join(people, PERSON_KEY)
+    shared = people.join(large(circumstances(tables["units"], "units", UNIT_KEY)), UNIT_KEY).select(*PERSON_KEY, "factor")
+    factors = own.union(shared).join(large(people), PERSON_KEY)
     needed = F.greatest(F.lit(least), F.ceil(F.lit(share) * people.agg(F.sum("killed")).scalar()))
     frequent = factors.groupBy("factor").agg(F.sum("killed").alias("n")).where(F.col("n") >= needed).select("factor")
     baskets = factors.join(frequent, "factor").groupBy(*PERSON_KEY).agg(F.max("killed").alias("killed"), F.sort_array(F.collect_set("factor")).alias("all"))
@@ -185,7 +186,7 @@ def make_death_ratio(tables: Tables) -> DataFrame:
     group = F.when(age.between(1, 24), 1).when(age.between(25, 64), 2).when(age.between(65, 120), 3).otherwise(4)
     people = tables["persons"].where("PRSN_INJRY_SEV_ID != 'UNKNOWN'").select(*PERSON_KEY, "PRSN_INJRY_SEV_ID", "PRSN_TYPE_ID", "PRSN_REST_ID", group.alias("age_group")).distinct()
     vehicles = tables["units"].select(*UNIT_KEY, make.alias("make"), "VEH_BODY_STYL_ID").where("make not in ('', 'NA', 'UNKNOWN')").distinct()
-    cases = people.join(vehicles, UNIT_KEY).groupBy("make", *alike).agg(F.count("*").alias("n"), F.count_if(_killed()).alias("dead"))
+    cases = people.join(large(vehicles), UNIT_KEY).groupBy("make", *alike).agg(F.count("*").alias("n"), F.count_if(_killed()).alias("dead"))
     every = Window.partitionBy(*alike)
     cases = cases.withColumn("expected", F.col("n") * F.sum("dead").over(every) / F.sum("n").over(every))
     found = cases.groupBy("make").agg(F.sum("n").alias("n_cases"), F.sum("dead").alias("n_killed"), F.sum("expected").alias("expected"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from crashlens.plans import outcomes, vins
+from crashlens.plans import outcomes, patterns, vins
 
 from .builders import tables
 
@@ -15,8 +15,9 @@ from .builders import tables
         (outcomes.killed_by_make_and_body_style, 1),
         (outcomes.unlicensed_driver_share_by_plate_state, 1),
         (lambda t: vins.vin_repair(t["units"]), 2),
+        (patterns.risk_factor_sets, 2),
     ],
-    ids=["killed", "unlicensed", "vin_repair"],
+    ids=["killed", "unlicensed", "vin_repair", "risk_factor_sets"],
 )
 def test_both_sides_are_shuffled(spark, study, joins):
     plan = study(tables(spark))._jdf.queryExecution().executedPlan().toString()
