@@ -30,7 +30,7 @@ def severity_subtotals(tables: Tables) -> DataFrame:
     """
     columns = {"VEH_LIC_STATE_ID": "all_states", "VEH_MAKE_ID": "all_makes", "VEH_BODY_STYL_ID": "all_styles"}
     people = tables["persons"].groupBy(*PERSON_KEY).agg(F.max(_killed()).alias("killed"))
-    rows = people.join(tables["units"].select(*UNIT_KEY, *columns).distinct(), UNIT_KEY)
+    rows = people.join(large(tables["units"].select(*UNIT_KEY, *columns).distinct()), UNIT_KEY)
     sets = [[c for k, c in enumerate(columns) if n >> k & 1] + PERSON_KEY for n in range(8)]
     totals = [F.grouping(c).cast("boolean").alias(name) for c, name in columns.items()]
     single = rows.groupingSets([[F.col(c) for c in s] for s in sets], *columns, *PERSON_KEY).agg(F.max("killed").alias("killed"), *totals)

@@ -16,8 +16,9 @@ from .builders import tables
         (outcomes.unlicensed_driver_share_by_plate_state, 1),
         (lambda t: vins.vin_repair(t["units"]), 2),
         (patterns.risk_factor_sets, 2),
+        (patterns.severity_subtotals, 1),
     ],
-    ids=["killed", "unlicensed", "vin_repair", "risk_factor_sets"],
+    ids=["killed", "unlicensed", "vin_repair", "risk_factor_sets", "severity_subtotals"],
 )
 def test_both_sides_are_shuffled(spark, study, joins):
     plan = study(tables(spark))._jdf.queryExecution().executedPlan().toString()
