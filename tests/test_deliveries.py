@@ -72,3 +72,10 @@ def test_overlap_from_summaries_of_parts(spark, scratch):
     vins.add_to_summaries(scratch, units.where("CRASH_ID % 2 = 0"), first=True)
     found = vins.state_overlap(vins.add_to_summaries(scratch, units.where("CRASH_ID % 3 != 0 or CRASH_ID % 2 = 1")))
     assert normalise(found.collect()) == normalise(expected)
+
+
+def test_a_delivery_is_shuffled_once(spark):
+    units = table(spark, "units", [unit(1), unit(1), unit(2)])
+    history = deliveries.with_delivery(deliveries.with_delivery(None, units, 1).localCheckpoint(), units, 2)
+    assert history._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert sorted((r.CRASH_ID, r.valid_from, r.valid_to) for r in history.collect()) == [(1, 1, None), (2, 1, None)]
