@@ -98,8 +98,13 @@ FROM persons p LEFT JOIN u ON p.CRASH_ID = u.CRASH_ID AND p.UNIT_NBR = u.UNIT_NB
 
 
 def units_deduplicated(tables: Tables) -> DataFrame:
-    """Units without exact repeated rows (all columns, NULL equal to NULL); re-reports stay."""
-    return tables["units"].distinct()
+    """Units without exact repeated rows (all columns, NULL equal to NULL); re-reports stay.
+
+    Rows are shuffled before they are compared. Few repeat, so comparing them first would hold a whole part of the file
+    in a task's memory for nothing.
+    """
+    units = tables["units"]
+    return units.repartition(*units.columns).distinct()
 
 
 UNITS_DEDUPLICATED_SQL = "SELECT DISTINCT * FROM units"
