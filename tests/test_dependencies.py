@@ -37,3 +37,12 @@ def test_tables_without_rules(spark):
         assert _found(units) == {}
         broken = breaking_rows(units, find_dependencies(units))
         assert broken.columns == ["target", "column_1", "column_2", "usual_value", *units.columns] and broken.collect() == []
+
+
+def test_whole_records_are_not_shuffled_to_find_their_kinds(spark):
+    models = {"FOCUS": "FORD", "CIVIC": "HONDA"}
+    rows = [unit(crash, VEH_MOD_ID=model, VEH_MAKE_ID=make) for crash in range(12) for model, make in models.items()]
+    units = table(spark, "units", rows + [unit(99, VEH_MOD_ID="FOCUS", VEH_MAKE_ID="HONDA")] * 3)
+    broken = breaking_rows(units, spark.createDataFrame([("VEH_MAKE_ID", "VEH_MOD_ID", None)], "target string, column_1 string, column_2 string"))
+    assert "hashpartitioning(CRASH_ID" not in broken._jdf.queryExecution().executedPlan().toString()
+    assert [(r.CRASH_ID, r.usual_value) for r in broken.collect()] == [(99, "FORD")]
