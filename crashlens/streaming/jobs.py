@@ -3,8 +3,9 @@
 Every job keeps its progress in a checkpoint folder: the file source records which files
 it has taken, so a restart with the same checkpoint neither loses nor repeats a file.
 Sinks are exactly-once: the Parquet file sink commits each micro-batch through its own
-metadata log, and the running-count jobs rewrite their complete (small) result table per
-micro-batch, which is idempotent when a batch is replayed after a failure.
+metadata log, the running-count jobs rewrite their complete (small) result table per
+micro-batch, and the join of two streams writes a partition per micro-batch; both are
+idempotent when a batch is replayed after a failure.
 
 Each ``start_*`` function starts the stream and returns the ``StreamingQuery``: with
 ``available_now`` it processes what has landed and stops, otherwise it keeps running with
@@ -18,13 +19,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from crashlens.functions.scalar import row_digest
+from crashlens.operators.joins import large
+from crashlens.runtime import make_folder
 from crashlens.schemas import PERSON_KEY, UNIT_KEY, schema_of, text_schema_of
 from crashlens.sources.readers import CSV_READ_OPTIONS, check_format, conform
 from crashlens.sources.writers import sink_format
 
+#: What a charge learns from its person.
+PERSON_DETAILS = ("PRSN_TYPE_ID", "DRVR_LIC_TYPE_ID")
+
 
 def _read_stream(spark: SparkSession, landing: str, table: str, fmt: str, max_files: int | None) -> DataFrame:
     fmt = check_format(fmt)
@@ -160,22 +166,46 @@ def run_speeding_charges_by_make(
     return spark.read.parquet(target)
 
 
+def _match_with_kept(spark: SparkSession, target: str, kept: str):
+    columns = {"charges": schema_of("charges").fieldNames(), "persons": [*PERSON_KEY, *PERSON_DETAILS]}
+
+    def write(batch: DataFrame, epoch: int) -> None:
+        sides = {}
+        for side, names in columns.items():
+            rows = batch.where(F.col("_side") == side).select(*names)
+            rows.write.mode("overwrite").parquet(f"{kept}/{side}/batch={epoch}")
+            # Read with the caller's session: the stream's own cannot adapt the number of partitions to the rows.
+            sides[side] = spark.read.schema(StructType([*rows.schema.fields, StructField("batch", LongType())])).parquet(f"{kept}/{side}")
+        # Dealt out by the key of the join, persons are shuffled once for the grouping and the join.
+        known = sides["persons"].repartition(*PERSON_KEY).groupBy(*columns["persons"]).agg(F.min("batch").alias("_since"))
+        matches = sides["charges"].join(large(known), PERSON_KEY).where(F.greatest("batch", "_since") == epoch)
+        matches.select(*columns["charges"], *PERSON_DETAILS).write.mode("overwrite").parquet(f"{target}/batch={epoch}")
+
+    return write
+
+
 def start_charges_with_persons(
     spark: SparkSession, charges_landing: str, persons_landing: str, target: str, checkpoint: str, fmt: str = "parquet",
     available_now: bool = True, max_files: int | None = None, interval: str | None = None,
 ) -> StreamingQuery:
     """Append each charge with its person's type and licence to a Parquet table, whichever of the two arrives first.
 
-    Charges and persons that have not met yet are kept in the stream's state, in the checkpoint, for as long as it
-    takes: reports come in months apart. A person re-reported with another type or licence gives a row for each. As with
-    :func:`start_units_dedup_ingest`, use the RocksDB state store provider for large histories.
+    Charges and persons are kept as Parquet files in the checkpoint folder for as long as it takes: reports come in
+    months apart. Each micro-batch joins all of them and appends the matches in which one of its own rows takes part, so
+    few large micro-batches cost less than many small ones. A person re-reported with another type or licence gives a row
+    for each. The matches of a micro-batch are the partition ``batch`` of the target, which is written anew if the
+    micro-batch is repeated after a failure, so a target belongs to one checkpoint.
     """
     charges = _read_stream(spark, charges_landing, "charges", fmt, max_files)
-    persons = _read_stream(spark, persons_landing, "persons", fmt, max_files)
-    known = persons.select(*PERSON_KEY, "PRSN_TYPE_ID", "DRVR_LIC_TYPE_ID").dropna(subset=PERSON_KEY).dropDuplicates()
-    joined = charges.join(known, PERSON_KEY).select(*schema_of("charges").fieldNames(), "PRSN_TYPE_ID", "DRVR_LIC_TYPE_ID")
-    writer = joined.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
-    return _trigger(writer, available_now, interval).start(target)
+    persons = _read_stream(spark, persons_landing, "persons", fmt, max_files).select(*PERSON_KEY, *PERSON_DETAILS)
+    both = charges.withColumn("_side", F.lit("charges")).unionByName(persons.withColumn("_side", F.lit("persons")), allowMissingColumns=True)
+    make_folder(spark, target)
+    writer = (
+        both.dropna(subset=PERSON_KEY)
+        .writeStream.option("checkpointLocation", checkpoint)
+        .foreachBatch(_match_with_kept(spark, target, f"{checkpoint}/kept"))
+    )
+    return _trigger(writer, available_now, interval).start()
 
 
 def run_charges_with_persons(
@@ -183,5 +213,5 @@ def run_charges_with_persons(
 ) -> DataFrame:
     """Match all charge and person files landed so far and return the target table."""
     _available_now(start_charges_with_persons(spark, charges_landing, persons_landing, target, checkpoint, fmt))
-    columns = [*schema_of("charges").fields, *(schema_of("persons")[c] for c in ("PRSN_TYPE_ID", "DRVR_LIC_TYPE_ID"))]
-    return spark.read.schema(StructType(columns)).parquet(target)
+    columns = StructType([*schema_of("charges").fields, *(schema_of("persons")[c] for c in PERSON_DETAILS)])
+    return spark.read.schema(columns).parquet(target).select(*columns.fieldNames())

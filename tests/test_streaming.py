@@ -116,3 +116,63 @@ def test_late_files_reach_every_stream(spark, scratch):
         for file in set(os.listdir(folders[0])) - before:
             os.utime(os.path.join(folders[0], file), (month_ago, month_ago))
         assert run(*folders) == expected, name
+
+
+def charges_and_persons(spark):
+    """Charges and persons in two deliveries each: some meet at once, some later, and persons are reported again."""
+    keys = [(c, 1, p) for c in range(1, 7) for p in (1, 2)]
+    charges = [{"CRASH_ID": c, "UNIT_NBR": u, "PRSN_NBR": p, "CHARGE": "SPEEDING"} for c, u, p in keys]
+    charges += [charges[0], {"CRASH_ID": 1, "UNIT_NBR": None, "PRSN_NBR": 1, "CHARGE": "SPEEDING"}]
+    early = [person(crash=c, prsn=p) for c, _, p in keys[::2]] + [person(crash=1, prsn=None), person(crash=1, unit_nbr=None)]
+    late = [early[0], person(crash=1, PRSN_TYPE_ID="PEDESTRIAN"), *(person(crash=c, prsn=p) for c, _, p in keys[1:8:2])]
+    return [table(spark, "charges", charges[::2]), table(spark, "charges", charges[1::2])], [table(spark, "persons", early), table(spark, "persons", late)]
+
+
+def matched(charges, persons):
+    key = ["CRASH_ID", "UNIT_NBR", "PRSN_NBR"]
+    known = persons.select(*key, "PRSN_TYPE_ID", "DRVR_LIC_TYPE_ID").distinct()
+    return charges.join(known, key).select(*charges.columns, "PRSN_TYPE_ID", "DRVR_LIC_TYPE_ID")
+
+
+def test_charges_meet_their_persons_once_whichever_comes_first(spark, scratch):
+    charges, persons = charges_and_persons(spark)
+    expected = multiset(matched(charges[0].unionByName(charges[1]), persons[0].unionByName(persons[1])))
+    for name, rounds in {"together": [(0, 0), (1, 1)], "crossed": [(0, 1), (1, 0)], "apart": [(0, None), (1, None), (None, 1), (None, 0)]}.items():
+        folders = [os.path.join(scratch, name, x) for x in ("charges", "persons", "target", "ckpt")]
+        for folder in folders[:2]:
+            os.makedirs(folder)
+        assert jobs.run_charges_with_persons(spark, *folders).count() == 0  # nothing has landed yet
+        for c, p in rounds:
+            if c is not None:
+                land(charges[c], folders[0], "parquet")
+            if p is not None:
+                land(persons[p], folders[1], "parquet")
+            got = jobs.run_charges_with_persons(spark, *folders)
+        assert multiset(got) == expected, name
+
+
+def test_a_repeated_batch_appends_no_match_twice(spark, scratch):
+    charges, persons = charges_and_persons(spark)
+    folders = [os.path.join(scratch, x) for x in ("charges", "persons", "target", "ckpt")]
+    for part in range(2):
+        land(charges[part], folders[0], "parquet")
+        land(persons[part], folders[1], "parquet")
+        before = multiset(jobs.run_charges_with_persons(spark, *folders))
+    for name in ("1", ".1.crc"):  # as if the job had stopped just before the last batch was marked as done
+        os.remove(os.path.join(folders[3], "commits", name))
+    assert multiset(jobs.run_charges_with_persons(spark, *folders)) == before
+
+
+def test_what_the_join_of_streams_keeps_grows_with_its_rows_only(spark, scratch):
+    """A few rows need a few files, however many partitions a shuffle has."""
+    charges, persons = charges_and_persons(spark)
+    folders = [os.path.join(scratch, x) for x in ("charges", "persons", "target", "ckpt")]
+    land(charges[0], folders[0], "parquet")
+    land(persons[0], folders[1], "parquet")
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        jobs.run_charges_with_persons(spark, *folders)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    assert sum(len(files) for _, _, files in os.walk(folders[3])) < 40
